@@ -40,6 +40,6 @@ def similarity(a: Column, a_norm: Column, b: Column, b_norm: Column) -> Column:
 
     1 means the same direction, 0.5 orthogonal, 0 opposite.
     """
-    cosine = dot(a, b) / (a_norm * b_norm)
+    cosine = F.try_divide(dot(a, b), a_norm * b_norm)
     score = F.round((F.lit(1.0) + cosine) / 2, 6)
     return F.when((F.size(a) == F.size(b)) & ~F.isnan(score), score)

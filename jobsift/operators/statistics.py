@@ -355,7 +355,7 @@ def title_supply_demand(plan: DataFrame, latest_raw: DataFrame, resumes: DataFra
             F.coalesce(F.col("postings"), F.lit(0)).alias("postings"),
             F.coalesce(F.col("resumes"), F.lit(0)).alias("resumes"),
         )
-        .withColumn("per_resume", F.when(F.col("resumes") > 0, F.col("postings") / F.col("resumes")))
+        .withColumn("per_resume", F.when(F.col("resumes") > 0, F.try_divide(F.col("postings"), F.col("resumes"))))
     )
 
 

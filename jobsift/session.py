@@ -48,3 +48,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def ship_package_code() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Functions that run on Python workers (batch inference, generators) are
+    then pickled whole, so executors need not have the package installed.
+    """
+    import jobsift
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(jobsift)

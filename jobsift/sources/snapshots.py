@@ -80,6 +80,9 @@ def write_snapshot(
     spark = df.sparkSession
     attempt = uuid.uuid4().hex
     staged = df.where(F.col("run_date").isin(dates)).withColumn(ATTEMPT, F.lit(attempt))
+    # Rebalance on the folder columns: adaptive execution then writes few,
+    # evenly sized files per folder and splits a skewed folder over tasks.
+    staged = staged.hint("rebalance", "run_date", *partition_by)
     staged.write.mode("append").partitionBy("run_date", ATTEMPT, *partition_by).parquet(root)
     written = _read_root(spark, root, df.drop("run_date").schema)
     counts: dict[dt.date, int] = {d: 0 for d in dates}

@@ -26,8 +26,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry long texts; their scans are spread over the cluster.
+TEXT_TABLES = {RAW_POSTINGS, API_RESPONSES}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan that yields fewer tasks than the cluster has cores.
+
+    A file written as one row group is read by one task however large it is;
+    text cleaning over it would run on a single core.  Scans that already
+    have enough partitions (any large input) are left alone, so this adds no
+    shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # no RDD access (e.g. a remote session): leave as is
+        return df
+    return df.repartition(target) if current < target else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
