@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions import postings as pf
+from jobsift.plans import sql_fragments as sq
 from jobsift.operators import cleaning
 from jobsift.schemas import CLEAN_COLUMNS
 from jobsift.session import work_dir
@@ -115,6 +116,43 @@ def clean_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, root, schema).select(*CLEAN_COLUMNS)
 
 
-def union_title_feeds_of(feeds: list[DataFrame]) -> DataFrame:
-    """Append per-title feeds with differing field sets, matching columns by name."""
-    return cleaning.union_feeds(*feeds)
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+INCOMPLETE_POSTINGS_DROPPED_SQL = f"SELECT * FROM job_postings_raw WHERE {sq.COMPLETE}"
+
+STANDARD_FIELDS_SQL = """
+SELECT job_id AS id, employer_name AS companyName, job_title AS title, job_apply_link AS jobUrl,
+       job_posted_at_datetime_utc AS postedTime, job_description AS description,
+       search_title AS searchTitle, run_date
+FROM job_postings_raw"""
+
+LOCATION_TEXT_SQL = f"""
+SELECT job_id, job_city, job_state, job_country, {sq.LOCATION} AS location FROM job_postings_raw"""
+
+SALARY_TEXT_SQL = f"""
+SELECT job_id, job_min_salary, job_max_salary, {sq.SALARY} AS salary FROM job_postings_raw"""
+
+SALARY_BOUNDS_SQL = f"""
+WITH s AS (SELECT job_id, {sq.SALARY} AS salary FROM job_postings_raw),
+b AS (SELECT job_id, salary, TRY_CAST({sq.part('salary', 0)} AS DOUBLE) AS min_salary,
+             TRY_CAST({sq.part('salary', 1)} AS DOUBLE) AS max_salary FROM s)
+SELECT job_id, salary, min_salary, max_salary,
+       CAST({sq.midpoint_decimal('min_salary', 'max_salary')} AS DOUBLE) AS midpoint
+FROM b"""
+
+LOCATION_PARTS_SQL = f"""
+WITH l AS (SELECT job_id, {sq.LOCATION} AS location FROM job_postings_raw)
+SELECT job_id, location, {sq.part('location', 0)} AS city, {sq.part('location', 1)} AS state FROM l"""
+
+QUARANTINE_REASONS_SQL = f"""
+SELECT job_id, search_title, run_date,
+       list_filter([CASE WHEN NOT {sq.has_text('employer_name')} THEN 'employer_name' END,
+                    CASE WHEN NOT {sq.has_text('job_title')} THEN 'job_title' END,
+                    CASE WHEN NOT {sq.has_text('job_apply_link')} THEN 'job_apply_link' END,
+                    CASE WHEN NOT {sq.has_text('job_description')} THEN 'job_description' END],
+                   lambda x: x IS NOT NULL) AS reasons,
+       CAST((employer_name IS NULL)::INT + (job_title IS NULL)::INT + (job_apply_link IS NULL)::INT
+            + (job_description IS NULL)::INT AS INT) AS null_fields
+FROM job_postings_raw WHERE NOT ({sq.COMPLETE})"""
+
+CLEAN_POSTINGS_SQL = f"WITH {sq.VOCABULARY_CTE} {sq.CLEAN_POSTINGS_SELECT}"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import cleaning, statistics as st
+from jobsift.plans import sql_fragments as sq
 from jobsift.session import work_dir
 from jobsift.sources import tables
 from jobsift.sources.snapshots import read_snapshot, write_snapshot
@@ -137,3 +138,125 @@ def summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, root, stats.drop("run_date").schema).select(
         "run_date", "searchTitle", "total_jobs", "average_salary", "city", "state"
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+_CLEAN_RAW = f"(SELECT *, search_title AS searchTitle FROM job_postings_raw WHERE {sq.COMPLETE})"
+_MID = sq.midpoint_decimal("job_min_salary", "job_max_salary")
+
+JOBS_PER_TITLE_SQL = f"SELECT searchTitle, count(*) AS total_jobs FROM {_CLEAN_RAW} GROUP BY searchTitle"
+
+MEAN_SALARY_PER_TITLE_SQL = f"""
+SELECT searchTitle, {sq.mean_money(_MID)} AS average_salary, count({_MID}) AS salaried_rows
+FROM {_CLEAN_RAW} GROUP BY searchTitle"""
+
+POSITIONAL_CITIES_STATES_SQL = f"""
+WITH l AS (SELECT {sq.LOCATION} AS location FROM {_CLEAN_RAW})
+SELECT count(DISTINCT {sq.part('location', 0)}) AS city, count(DISTINCT {sq.part('location', 1)}) AS state FROM l"""
+
+RAW_CITIES_STATES_SQL = f"""
+SELECT count(DISTINCT nullif(job_city, '')) AS cities, count(DISTINCT nullif(job_state, '')) AS states,
+       count(DISTINCT CASE WHEN nullif(job_city, '') IS NOT NULL AND nullif(job_state, '') IS NOT NULL
+                           THEN [job_city, job_state] END) AS city_state_pairs
+FROM {_CLEAN_RAW}"""
+
+TOTAL_JOBS_PER_DATE_SQL = f"""
+SELECT run_date, count(*) AS total_jobs, count(DISTINCT searchTitle) AS titles FROM {_CLEAN_RAW} GROUP BY run_date"""
+
+SALARY_BY_TITLE_AND_PERIOD_SQL = f"""
+SELECT searchTitle, job_salary_period AS pay_period, count(*) AS rows, count({_MID}) AS salaried_rows,
+       {sq.mean_money(_MID)} AS average_midpoint, CAST(min({_MID}) AS DOUBLE) AS min_midpoint,
+       CAST(max({_MID}) AS DOUBLE) AS max_midpoint
+FROM {_CLEAN_RAW} GROUP BY searchTitle, job_salary_period"""
+
+YEARLY_SALARY_BY_STATE_SQL = f"""
+SELECT search_title, job_state AS state, count(*) AS rows, {sq.mean_money(_MID)} AS average_midpoint,
+       CAST(min({_MID}) AS DOUBLE) AS min_midpoint, CAST(max({_MID}) AS DOUBLE) AS max_midpoint
+FROM {_CLEAN_RAW}
+WHERE job_salary_period = 'YEAR' AND job_min_salary IS NOT NULL AND job_max_salary IS NOT NULL
+GROUP BY search_title, job_state"""
+
+TOP_EMPLOYERS_SQL = f"""
+WITH e AS (SELECT searchTitle, regexp_replace(employer_name, '^[{sq.WHITESPACE_CLASS}]+|[{sq.WHITESPACE_CLASS}]+$', '', 'g')
+                  AS employer, job_id FROM {_CLEAN_RAW}),
+p AS (SELECT searchTitle, employer, count(DISTINCT job_id) AS postings FROM e GROUP BY ALL),
+t AS (SELECT searchTitle, count(DISTINCT job_id) AS ids FROM e GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY searchTitle ORDER BY postings DESC, employer) AS rank FROM p)
+SELECT r.searchTitle, CAST(rank AS INT) AS rank, employer, postings, postings / ids AS share
+FROM r JOIN t USING (searchTitle) WHERE rank <= 10"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT run_date, date_diff('day', run_date, CAST(timezone('UTC', fetched_at) AS DATE)) AS delay
+           FROM job_postings_raw)
+SELECT run_date, count(*) AS rows, count(*) FILTER (WHERE delay > 0) AS late_rows,
+       CAST(coalesce(max(delay) FILTER (WHERE delay > 0), 0) AS INT) AS max_delay_days,
+       count(*) FILTER (WHERE delay > 0) / count(*) AS late_share
+FROM d GROUP BY run_date"""
+
+POSTING_AGE_BUCKETS_SQL = """
+WITH p AS (SELECT search_title, run_date,
+                  CASE WHEN regexp_matches(substr(job_posted_at_datetime_utc, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                       THEN TRY_CAST(substr(job_posted_at_datetime_utc, 1, 10) AS DATE) END AS posted
+           FROM job_postings_raw),
+a AS (SELECT search_title, posted, date_diff('day', posted, run_date) AS age FROM p)
+SELECT search_title,
+       CASE WHEN posted IS NULL THEN 'unknown' WHEN age < 0 THEN 'future' WHEN age <= 1 THEN '0-1'
+            WHEN age <= 7 THEN '2-7' WHEN age <= 30 THEN '8-30' ELSE '31+' END AS bucket,
+       count(*) AS rows
+FROM a GROUP BY ALL"""
+
+DAILY_VOLUME_SQL = f"""
+WITH first AS (SELECT job_id, min(run_date) AS first_date FROM job_postings_raw WHERE job_id IS NOT NULL GROUP BY job_id),
+g AS (SELECT run_date, search_title, count(*) AS raw_rows, count(*) FILTER (WHERE {sq.COMPLETE}) AS clean_rows,
+             count(DISTINCT job_id) AS distinct_jobs FROM job_postings_raw GROUP BY ALL),
+n AS (SELECT r.run_date, r.search_title, count(DISTINCT r.job_id) AS new_jobs
+      FROM job_postings_raw r JOIN first f ON f.job_id = r.job_id AND f.first_date = r.run_date GROUP BY ALL)
+SELECT g.run_date, g.search_title, raw_rows, clean_rows, distinct_jobs, coalesce(new_jobs, 0) AS new_jobs
+FROM g LEFT JOIN n ON n.run_date = g.run_date AND n.search_title IS NOT DISTINCT FROM g.search_title"""
+
+REPEATED_ROWS_SQL = """
+WITH rows AS (SELECT run_date, count(*) AS rows FROM job_postings_raw GROUP BY run_date),
+dist AS (SELECT run_date, count(*) AS n FROM (SELECT DISTINCT * FROM job_postings_raw) GROUP BY run_date),
+seen AS (SELECT DISTINCT job_id, run_date, job_description FROM job_postings_raw WHERE job_id IS NOT NULL),
+per_job AS (
+  SELECT s.run_date, s.job_id,
+         EXISTS (SELECT 1 FROM seen e WHERE e.job_id = s.job_id AND e.run_date < s.run_date) AS reseen,
+         bool_or(NOT EXISTS (SELECT 1 FROM seen e WHERE e.job_id = s.job_id AND e.run_date < s.run_date
+                               AND e.job_description IS NOT DISTINCT FROM s.job_description)) AS new_text
+  FROM seen s GROUP BY s.run_date, s.job_id),
+agg AS (SELECT run_date, count(*) FILTER (WHERE reseen) AS reseen_jobs,
+               count(*) FILTER (WHERE reseen AND new_text) AS changed_jobs FROM per_job GROUP BY run_date)
+SELECT rows.run_date, rows.rows, rows.rows - dist.n AS extra_copies,
+       coalesce(reseen_jobs, 0) AS reseen_jobs, coalesce(changed_jobs, 0) AS changed_jobs
+FROM rows JOIN dist USING (run_date) LEFT JOIN agg USING (run_date)"""
+
+TITLE_OVERLAP_SQL = """
+WITH jt AS (SELECT DISTINCT job_id, search_title FROM job_postings_raw
+            WHERE job_id IS NOT NULL AND search_title IS NOT NULL)
+SELECT a.search_title AS title_a, b.search_title AS title_b, count(*) AS shared_jobs
+FROM jt a JOIN jt b ON a.job_id = b.job_id AND a.search_title < b.search_title
+GROUP BY ALL"""
+
+SKILL_DEMAND_SQL = """
+WITH s AS (SELECT search_title, job_id, lower(trim(unnest(job_required_skills))) AS skill FROM job_postings_raw)
+SELECT search_title, skill, count(DISTINCT job_id) AS postings FROM s
+WHERE skill IS NOT NULL AND skill <> '' GROUP BY ALL"""
+
+SUPPLY_DEMAND_SQL = f"""
+WITH latest AS (SELECT max(run_date) AS day FROM job_postings_raw),
+sup AS (SELECT search_title, count(DISTINCT job_id) AS postings FROM job_postings_raw, latest
+        WHERE run_date = latest.day AND {sq.COMPLETE} GROUP BY ALL),
+dem AS (SELECT search_title, count(*) AS resumes FROM resumes GROUP BY ALL)
+SELECT p.search_title, p.active, coalesce(postings, 0) AS postings, coalesce(resumes, 0) AS resumes,
+       CASE WHEN coalesce(resumes, 0) > 0 THEN coalesce(postings, 0) / resumes END AS per_resume
+FROM search_plan p LEFT JOIN sup USING (search_title) LEFT JOIN dem USING (search_title)"""
+
+SUMMARY_STATISTICS_SQL = f"""
+WITH c AS (SELECT run_date, searchTitle, {sq.SALARY} AS salary, {sq.LOCATION} AS location FROM {_CLEAN_RAW}),
+p AS (SELECT *, TRY_CAST({sq.part('salary', 0)} AS DOUBLE) AS lo, TRY_CAST({sq.part('salary', 1)} AS DOUBLE) AS hi,
+             {sq.part('location', 0)} AS city, {sq.part('location', 1)} AS state FROM c),
+t AS (SELECT run_date, searchTitle, count(*) AS total_jobs,
+             {sq.mean_money(sq.midpoint_decimal('lo', 'hi'))} AS average_salary FROM p GROUP BY ALL),
+d AS (SELECT run_date, count(DISTINCT city) AS city, count(DISTINCT state) AS state FROM p GROUP BY ALL)
+SELECT t.run_date, searchTitle, total_jobs, average_salary, city, state FROM t JOIN d USING (run_date)"""
