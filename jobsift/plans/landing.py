@@ -36,3 +36,29 @@ def fetch_and_land_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = tables.read_table(spark, tables_dir, tables.API_RESPONSES)
     landed, _ = fetch_and_land(spark, responses, work_dir(spark, "landing"))
     return landed.select(*RAW_FIELD_NAMES, "run_date", "search_title", "page")
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+LANDING_KEYS_SQL = """
+SELECT run_date, search_title, strftime(run_date, '%Y-%m-%d') || '/' || replace(search_title, ' ', '') || '.json'
+       AS landing_key, count(*) AS requests
+FROM api_responses GROUP BY run_date, search_title"""
+
+_STRING = "CASE WHEN json_type(e, '$.{f}') = 'VARCHAR' THEN json_extract_string(e, '$.{f}') END AS {f}"
+_NUMBER = (
+    "CASE WHEN json_type(e, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+    "THEN CAST(json_extract(e, '$.{f}') AS DOUBLE) END AS {f}"
+)
+
+LANDED_POSTINGS_SQL = """
+WITH ok AS (
+  SELECT *, row_number() OVER (PARTITION BY run_date, search_title, page ORDER BY fetched_at, request_id) AS n
+  FROM api_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.status') = 'VARCHAR' AND json_extract_string(body, '$.status') = 'OK'
+    AND json_type(body, '$.data') = 'ARRAY'),
+e AS (SELECT run_date, search_title, page, unnest(json_extract(body, '$.data[*]')) AS e FROM ok WHERE n = 1)
+SELECT """ + ", ".join(
+    (_NUMBER if f in ("job_min_salary", "job_max_salary") else _STRING).format(f=f) for f in RAW_FIELD_NAMES
+) + ", run_date, search_title, page FROM e"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobsift.operators import catalog as cat
 from jobsift.operators import cleaning, statistics
 from jobsift.operators.text import Vocabulary
+from jobsift.plans import sql_fragments as sq
 from jobsift.schemas import CLEAN_COLUMNS
 from jobsift.session import work_dir
 from jobsift.sources import tables
@@ -114,3 +115,36 @@ def merge_posting_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat.refresh_catalog(catalog, raw, batch_dates=7)
     cat.refresh_catalog(catalog, raw)
     return catalog.read()
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+LATEST_TWO_DATES_CLEAN_SQL = f"""
+WITH {sq.VOCABULARY_CTE},
+d AS (SELECT DISTINCT run_date FROM job_postings_raw ORDER BY run_date DESC LIMIT 2),
+c AS ({sq.CLEAN_POSTINGS_SELECT})
+SELECT id, companyName, title, salary, jobUrl, location, postedTime, description, searchTitle, run_date
+FROM c WHERE run_date IN (SELECT run_date FROM d)"""
+
+POSTING_CATALOG_SQL = f"""
+WITH c AS (SELECT * FROM job_postings_raw WHERE job_id IS NOT NULL AND {sq.COMPLETE}),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY job_id
+                                ORDER BY run_date DESC, fetched_at DESC, job_description) AS n FROM c) WHERE n = 1),
+a AS (SELECT job_id, min(run_date) AS first_seen, max(run_date) AS last_seen,
+             CAST(count(DISTINCT run_date) AS INT) AS days_seen, CAST(count(DISTINCT job_description) AS INT) AS versions,
+             list_sort(list(DISTINCT search_title)) AS search_titles FROM c GROUP BY job_id)
+SELECT job_id, employer_name, job_title, job_apply_link, job_description, job_min_salary, job_max_salary,
+       first_seen, last_seen, days_seen, versions, search_titles
+FROM l JOIN a USING (job_id)"""
+
+REFRESH_MANIFEST_SQL = f"""
+WITH d AS (SELECT DISTINCT run_date FROM job_postings_raw),
+c AS (SELECT run_date, job_id, search_title FROM job_postings_raw WHERE {sq.COMPLETE}),
+v AS (SELECT job_id FROM posting_vectors WHERE model = 'enc-v2' AND embedding IS NOT NULL AND len(embedding) = 64)
+SELECT d.run_date, 'clean_postings' AS dataset, (SELECT count(*) FROM c WHERE c.run_date = d.run_date) AS rows FROM d
+UNION ALL
+SELECT d.run_date, 'embedded_postings',
+       (SELECT count(*) FROM c JOIN v USING (job_id) WHERE c.run_date = d.run_date) FROM d
+UNION ALL
+SELECT d.run_date, 'summary_statistics',
+       (SELECT count(DISTINCT search_title) FROM c WHERE c.run_date = d.run_date) FROM d"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobsift.operators import explain, index, search
 from jobsift.operators.cleaning import is_complete
 from jobsift.operators.text import Vocabulary
+from jobsift.plans import sql_fragments as sq
 from jobsift.session import ensure_checkpoint_dir, work_dir
 from jobsift.sources import tables
 
@@ -248,3 +249,84 @@ def indexed_search_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+TOP_K_PER_RESUME_SQL = f"WITH {sq.top_k_hits_ctes()} SELECT resume_id, rank, id, similarity_score FROM hits"
+
+MATCH_DETAILS_SQL = f"""
+WITH {sq.top_k_hits_ctes()}
+SELECT resume_id, rank, id, similarity_score, companyName, title, location, salary, jobUrl FROM hits"""
+
+CANDIDATE_PAIRS_SQL = f"""
+WITH {sq.LATEST_DAY_CTE}, {sq.candidates_cte('(SELECT day FROM latest)')}
+SELECT r.resume_id, c.id, c.searchTitle, c.location
+FROM resumes r JOIN cand c ON c.searchTitle = r.search_title
+                          AND (r.city IS NULL OR {sq.part('c.location', 0)} = r.city)"""
+
+SINGLE_QUERY_TOP_K_SQL = f"""
+WITH {sq.LATEST_DAY_CTE}, {sq.candidates_cte('(SELECT day FROM latest)')},
+pv AS (SELECT job_id AS id, embedding FROM posting_vectors WHERE model = 'enc-v2' AND {sq.usable('embedding')}),
+r AS (SELECT embedding FROM resume_vectors WHERE model = 'enc-v2' ORDER BY resume_id LIMIT 1),
+s AS (SELECT c.id, c.description, {sq.cosine_score('r.embedding', 'pv.embedding')} AS similarity_score
+      FROM cand c JOIN pv USING (id), r
+      WHERE c.searchTitle = '{DEFAULT_TITLE}' AND len(r.embedding) = len(pv.embedding)),
+o AS (SELECT *, CAST(row_number() OVER (ORDER BY similarity_score DESC, id, description) AS INT) AS rank
+      FROM s WHERE similarity_score IS NOT NULL AND NOT isnan(similarity_score))
+SELECT rank, id, similarity_score FROM o WHERE rank <= 3"""
+
+HIGH_SIMILARITY_PAIRS_SQL = f"""
+WITH pv AS (SELECT job_id AS id, embedding FROM posting_vectors WHERE model = 'enc-v2' AND {sq.usable('embedding')}),
+rv AS (SELECT resume_id, embedding FROM resume_vectors WHERE model = 'enc-v2' AND {sq.usable('embedding')}),
+ti AS (SELECT DISTINCT job_id AS id, search_title FROM job_postings_raw WHERE {sq.COMPLETE}),
+s AS (SELECT DISTINCT r.resume_id, ti.id, {sq.cosine_score('rv.embedding', 'pv.embedding')} AS score
+      FROM resumes r JOIN rv USING (resume_id) JOIN ti ON ti.search_title = r.search_title JOIN pv ON pv.id = ti.id
+      WHERE len(rv.embedding) = len(pv.embedding))
+SELECT resume_id, id, score FROM s WHERE score >= 0.85"""
+
+UNMATCHED_RESUMES_SQL = f"""
+WITH {sq.LATEST_DAY_CTE}, {sq.candidates_cte('(SELECT day FROM latest)')},
+pv AS (SELECT job_id AS id FROM posting_vectors
+       WHERE model = 'enc-v2' AND {sq.usable('embedding')} AND len(embedding) = {MODEL_DIMS}),
+rv AS (SELECT resume_id FROM resume_vectors
+       WHERE model = 'enc-v2' AND {sq.usable('embedding')} AND len(embedding) = {MODEL_DIMS}),
+ok AS (SELECT * FROM cand WHERE id IN (SELECT id FROM pv)),
+day_titles AS (SELECT DISTINCT search_title FROM job_postings_raw, latest
+               WHERE run_date = latest.day AND search_title IS NOT NULL),
+r AS (
+  SELECT resume_id, search_title,
+         CASE WHEN search_title IS NULL THEN 'no_title'
+              WHEN search_title NOT IN (SELECT search_title FROM day_titles) THEN 'unknown_title'
+              WHEN resume_id NOT IN (SELECT resume_id FROM rv) THEN 'no_vector'
+              WHEN city IS NOT NULL AND NOT EXISTS (
+                   SELECT 1 FROM ok WHERE ok.searchTitle = resumes.search_title
+                                      AND {sq.part('ok.location', 0)} = resumes.city) THEN 'no_city_match'
+              WHEN NOT EXISTS (SELECT 1 FROM ok WHERE ok.searchTitle = resumes.search_title) THEN 'no_candidates'
+         END AS reason
+  FROM resumes)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+MATCH_PROMPTS_SQL = f"""
+WITH {sq.explained_hits_ctes()}
+SELECT resume_id, rank, id,
+       'Resume:' || chr(10) || coalesce(resume_text, '') || chr(10) || chr(10) || 'Job description:' || chr(10)
+       || coalesce(clean_description, '') || chr(10) || chr(10)
+       || 'List two short bullet points naming keywords and skills found in both.' AS prompt
+FROM explained"""
+
+MATCH_EXPLANATIONS_SQL = f"""
+WITH {sq.explained_hits_ctes()}
+SELECT resume_id, rank, id, shared, coverage, {sq.MATCHING_POINTS} AS matching_points FROM explained"""
+
+RECOMMENDATIONS_SQL = f"""
+WITH {sq.explained_hits_ctes(MODEL_DIMS)}
+SELECT resume_id, rank, id, companyName, title, location, salary, jobUrl, similarity_score,
+       {sq.MATCHING_POINTS} AS matching_points
+FROM explained"""
+
+MATCH_REPORT_SQL = f"""
+WITH {sq.explained_hits_ctes(MODEL_DIMS)}
+SELECT resume_id, rank, companyName, title, round(similarity_score, 2) AS score, location, salary, jobUrl,
+       {sq.MATCHING_POINTS} AS matching_points
+FROM explained"""

@@ -103,10 +103,14 @@ def candidates_cte(day: str) -> str:
 
 LATEST_DAY_CTE = "latest AS (SELECT max(run_date) AS day FROM job_postings_raw)"
 
-TOP_K_HITS_CTES = f"""{LATEST_DAY_CTE},
+def top_k_hits_ctes(dims: int | None = None, k: int = 3) -> str:
+    """CTEs ending in ``hits``: each resume's k best candidate rows of the latest date."""
+    length = f" AND len(embedding) = {dims}" if dims else ""
+    return f"""{LATEST_DAY_CTE},
 {candidates_cte('(SELECT day FROM latest)')},
-pv AS (SELECT job_id AS id, embedding FROM posting_vectors WHERE model = 'enc-v2' AND {usable('embedding')}),
-rv AS (SELECT resume_id, embedding FROM resume_vectors WHERE model = 'enc-v2' AND {usable('embedding')}),
+pv AS (SELECT job_id AS id, embedding FROM posting_vectors
+       WHERE model = 'enc-v2' AND {usable('embedding')}{length}),
+rv AS (SELECT resume_id, embedding FROM resume_vectors WHERE model = 'enc-v2' AND {usable('embedding')}{length}),
 q AS (SELECT r.resume_id, r.search_title, r.city, rv.embedding
       FROM resumes r JOIN rv USING (resume_id) WHERE r.search_title IS NOT NULL),
 pairs AS (
@@ -117,10 +121,33 @@ pairs AS (
   WHERE len(q.embedding) = len(pv.embedding)),
 hits AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY resume_id
-                                 ORDER BY similarity_score DESC, id, description) AS rank
+    SELECT *, CAST(row_number() OVER (PARTITION BY resume_id
+                                      ORDER BY similarity_score DESC, id, description) AS INT) AS rank
     FROM pairs WHERE similarity_score IS NOT NULL AND NOT isnan(similarity_score))
-  WHERE rank <= 3)"""
+  WHERE rank <= {k})"""
+
+
+def explained_hits_ctes(dims: int | None = None) -> str:
+    """CTEs ending in ``explained``: hits with clean texts, shared words and coverage."""
+    resume_words = f"list_distinct(coalesce({lemmatized(without_stop_words(tokens('r.resume_text')))}, []))"
+    posting_words = f"list_distinct(regexp_extract_all({clean_text('h.description')}, '[a-z]+'))"
+    return f"""{VOCABULARY_CTE},
+{top_k_hits_ctes(dims)},
+words AS (
+  SELECT h.*, r.resume_text, {clean_text('h.description')} AS clean_description,
+         {resume_words} AS rw, {posting_words} AS jw
+  FROM hits h JOIN resumes r USING (resume_id), vocab),
+explained AS (
+  SELECT *, list_slice(list_sort(list_intersect(rw, jw)), 1, 10) AS shared,
+         CASE WHEN len(jw) = 0 THEN 0
+              ELSE CAST((200 * len(list_intersect(rw, jw)) + len(jw)) // (2 * len(jw)) AS INT) END AS coverage
+  FROM words)"""
+
+
+MATCHING_POINTS = (
+    "'- Shared keywords: ' || array_to_string(shared, ', ') || chr(10) || '- Coverage: ' "
+    "|| CAST(coverage AS VARCHAR) || '% of posting terms'"
+)
 
 
 def mean_money(mid: str) -> str:

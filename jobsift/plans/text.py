@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import text as tx
 from jobsift.operators import cleaning
+from jobsift.plans import sql_fragments as sq
 from jobsift.sources import tables
 
 
@@ -91,3 +92,46 @@ def description_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged.groupBy(F.col("__e.term").alias("term")).agg(
         F.sum("__e.first").alias("documents"), F.count(F.lit(1)).alias("occurrences")
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+NORMALIZED_DESCRIPTIONS_SQL = f"""
+SELECT job_id, job_description,
+       regexp_replace(lower(job_description), '{sq.NOT_LETTER_OR_WS}', '', 'g') AS normalized
+FROM job_postings_raw"""
+
+DESCRIPTION_TOKENS_SQL = f"""
+SELECT job_id, job_description, {sq.tokens('job_description')} AS tokens FROM job_postings_raw"""
+
+STOP_WORD_FREE_TOKENS_SQL = f"""
+WITH {sq.VOCABULARY_CTE},
+t AS (SELECT job_id, {sq.tokens('job_description')} AS tokens FROM job_postings_raw)
+SELECT job_id, tokens, {sq.without_stop_words('tokens')} AS kept FROM t, vocab"""
+
+LEMMATIZED_TOKENS_SQL = f"""
+WITH {sq.VOCABULARY_CTE},
+t AS (SELECT job_id, {sq.without_stop_words(sq.tokens('job_description'))} AS kept FROM job_postings_raw, vocab)
+SELECT job_id, kept, {sq.lemmatized('kept')} AS lemmas FROM t, vocab"""
+
+CLEAN_DESCRIPTIONS_SQL = f"""
+WITH {sq.VOCABULARY_CTE}
+SELECT job_id, job_description, {sq.clean_text('job_description')} AS clean_description
+FROM job_postings_raw, vocab"""
+
+DESCRIPTION_VOCABULARY_SQL = f"""
+WITH {sq.VOCABULARY_CTE},
+c AS ({sq.CLEAN_POSTINGS_SELECT}),
+w AS (SELECT row_number() OVER () AS rid, regexp_extract_all(clean_description, '[a-z]+') AS words FROM c),
+t AS (SELECT rid, unnest(words) AS term FROM w)
+SELECT term, count(DISTINCT rid) AS documents, count(*) AS occurrences FROM t GROUP BY term"""
+
+TITLE_TERMS_SQL = f"""
+WITH {sq.VOCABULARY_CTE},
+c AS ({sq.CLEAN_POSTINGS_SELECT}),
+t AS (SELECT DISTINCT searchTitle, id, unnest(regexp_extract_all(clean_description, '[a-z]+')) AS term FROM c),
+p AS (SELECT searchTitle, term, count(*) AS postings FROM t GROUP BY ALL),
+n AS (SELECT searchTitle, count(DISTINCT id) AS ids FROM c GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY searchTitle ORDER BY postings DESC, term) AS rank FROM p)
+SELECT r.searchTitle, CAST(rank AS INT) AS rank, term, postings, postings / ids AS share
+FROM r JOIN n USING (searchTitle) WHERE rank <= 20"""

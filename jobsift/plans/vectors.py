@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import text as tx
 from jobsift.operators import cleaning
+from jobsift.plans import sql_fragments as sq
 from jobsift.operators import vectors as vx
 from jobsift.schemas import CLEAN_COLUMNS
 from jobsift.session import work_dir
@@ -57,3 +58,34 @@ def embed_postings(spark: SparkSession, tables_dir: str, encoder: vx.Encoder | N
     keyed = clean.withColumn("posting_key", F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS)), 256))
     embedded = vx.embed_texts(keyed, "clean_description", encoder, mode="document")
     return embedded.select(*CLEAN_COLUMNS, "posting_key", F.lit(encoder.name).alias("model"), "embedding")
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+VECTOR_STATUS_SQL = """
+SELECT v.job_id, v.model, CAST(len(v.embedding) AS INT) AS dims,
+       CASE WHEN v.embedding IS NULL THEN 'null'
+            WHEN v.model <> 'enc-v2' THEN 'wrong_model'
+            WHEN len(v.embedding) <> 64 THEN 'wrong_length'
+            WHEN list_bool_or(list_transform(v.embedding, lambda x: isnan(x))) THEN 'nan'
+            WHEN NOT list_bool_or(list_transform(v.embedding, lambda x: x <> 0)) THEN 'zero'
+            WHEN NOT EXISTS (SELECT 1 FROM job_postings_raw r WHERE r.job_id = v.job_id) THEN 'orphan'
+            ELSE 'ok' END AS status
+FROM posting_vectors v"""
+
+HASHED_TEXT_VECTORS_SQL = f"""
+WITH {sq.VOCABULARY_CTE},
+p AS (SELECT 'posting' AS kind, job_id AS owner, {sq.clean_text('job_description')} AS text
+      FROM job_postings_raw, vocab WHERE {sq.COMPLETE}),
+r AS (SELECT 'resume' AS kind, CAST(resume_id AS VARCHAR) AS owner, {sq.clean_text('resume_text')} AS text
+      FROM resumes, vocab),
+t AS (SELECT DISTINCT * FROM (SELECT * FROM p UNION ALL SELECT * FROM r) WHERE text IS NOT NULL),
+s AS (SELECT *, list_transform(regexp_extract_all(text, '[a-z]+'),
+                               lambda w: CAST(('0x' || substr(md5(w), 1, 8))::BIGINT % {HASH_DIMS} AS INT)) AS slots
+      FROM t),
+c AS (SELECT *, list_transform(range({HASH_DIMS}), lambda i: len(list_filter(slots, lambda x: x = i))) AS counts FROM s),
+n AS (SELECT *, sqrt(list_sum(list_transform(counts, lambda x: x * x))) AS length FROM c)
+SELECT kind, owner, text,
+       list_transform(counts, lambda x: CASE WHEN length > 0 THEN CAST(x / length AS FLOAT) ELSE CAST(0 AS FLOAT) END)
+       AS embedding
+FROM n"""

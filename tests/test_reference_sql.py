@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from jobsift.plans import landing, postings, resumes, search, statistics, text, vectors
+from jobsift.plans import landing, postings, refresh, resumes, search, statistics, text, vectors
 
 CASES = {
     "drop_incomplete_postings": (postings.drop_incomplete_postings, postings.INCOMPLETE_POSTINGS_DROPPED_SQL),
@@ -30,6 +30,34 @@ CASES = {
     "skill_demand_by_title": (statistics.skill_demand_by_title, statistics.SKILL_DEMAND_SQL),
     "title_supply_demand": (statistics.title_supply_demand, statistics.SUPPLY_DEMAND_SQL),
     "summary_statistics": (statistics.summary_statistics, statistics.SUMMARY_STATISTICS_SQL),
+    "landing_paths": (landing.landing_paths, landing.LANDING_KEYS_SQL),
+    "fetch_and_land_postings": (landing.fetch_and_land_postings, landing.LANDED_POSTINGS_SQL),
+    "normalize_descriptions": (text.normalize_descriptions, text.NORMALIZED_DESCRIPTIONS_SQL),
+    "tokenize_descriptions": (text.tokenize_descriptions, text.DESCRIPTION_TOKENS_SQL),
+    "remove_stop_words": (text.remove_stop_words, text.STOP_WORD_FREE_TOKENS_SQL),
+    "lemmatize_tokens": (text.lemmatize_tokens, text.LEMMATIZED_TOKENS_SQL),
+    "clean_descriptions": (text.clean_descriptions, text.CLEAN_DESCRIPTIONS_SQL),
+    "description_vocabulary": (text.description_vocabulary, text.DESCRIPTION_VOCABULARY_SQL),
+    "title_term_frequencies": (text.title_term_frequencies, text.TITLE_TERMS_SQL),
+    "resume_text_from_ocr": (resumes.resume_text_from_ocr, resumes.FIRST_OCR_PAGE_SQL),
+    "load_resumes": (resumes.load_resumes, resumes.MATCHING_RESUMES_SQL),
+    "clean_resume_text": (resumes.clean_resume_text, resumes.CLEAN_RESUME_TEXT_SQL),
+    "parse_ocr_uris": (resumes.parse_ocr_uris, resumes.OCR_URI_PARTS_SQL),
+    "validate_vectors": (vectors.validate_vectors, vectors.VECTOR_STATUS_SQL),
+    "hashed_text_vectors": (vectors.hashed_text_vectors, vectors.HASHED_TEXT_VECTORS_SQL),
+    "top_k_per_resume": (search.top_k_per_resume, search.TOP_K_PER_RESUME_SQL),
+    "match_details": (search.match_details, search.MATCH_DETAILS_SQL),
+    "filter_candidates": (search.filter_candidates, search.CANDIDATE_PAIRS_SQL),
+    "top_k_for_resume": (search.top_k_for_resume, search.SINGLE_QUERY_TOP_K_SQL),
+    "high_similarity_pairs": (search.high_similarity_pairs, search.HIGH_SIMILARITY_PAIRS_SQL),
+    "unmatched_resumes": (search.unmatched_resumes, search.UNMATCHED_RESUMES_SQL),
+    "build_match_prompts": (search.build_match_prompts, search.MATCH_PROMPTS_SQL),
+    "explain_matches": (search.explain_matches, search.MATCH_EXPLANATIONS_SQL),
+    "recommend_jobs": (search.recommend_jobs, search.RECOMMENDATIONS_SQL),
+    "match_report": (search.match_report, search.MATCH_REPORT_SQL),
+    "snapshot_round_trip": (refresh.snapshot_round_trip, refresh.LATEST_TWO_DATES_CLEAN_SQL),
+    "merge_posting_catalog": (refresh.merge_posting_catalog, refresh.POSTING_CATALOG_SQL),
+    "daily_refresh": (refresh.daily_refresh, refresh.REFRESH_MANIFEST_SQL),
 }
 
 
