@@ -50,18 +50,18 @@ class Vocabulary:
         inline_stop_words: int = INLINE_STOP_WORDS,
         inline_lexicon: int = INLINE_LEXICON,
     ) -> "Vocabulary":
-        """Load ``stop_words(word)`` and ``lexicon(form, lemma)`` tables."""
-        words = stop_words.select(F.col("word").cast("string").alias("word")).where(F.col("word").isNotNull()).distinct()
+        """Load ``stop_words(word)`` and ``lexicon(form, lemma)`` tables.
+
+        One bounded collect per table: at most ``inline_* + 1`` rows ever
+        reach the driver, and more than that selects the join path.
+        """
+        words = stop_words.select(F.col("word").cast("string").alias("word")).where(F.col("word").isNotNull())
         lex = lexicon.select(F.col("form").cast("string"), F.col("lemma").cast("string")).where(F.col("form").isNotNull())
-        inline = words.limit(inline_stop_words + 1).count() <= inline_stop_words and (
-            lex.limit(inline_lexicon + 1).count() <= inline_lexicon
-        )
-        if inline:
-            return cls(
-                stop_words=sorted(r.word for r in words.collect()),
-                lexicon={r.form: r.lemma for r in lex.collect()},
-            )
-        return cls(stop_words=None, lexicon=None, stop_words_df=words, lexicon_df=lex)
+        word_rows = words.limit(inline_stop_words + 1).collect()
+        lex_rows = lex.limit(inline_lexicon + 1).collect() if len(word_rows) <= inline_stop_words else None
+        if lex_rows is not None and len(lex_rows) <= inline_lexicon:
+            return cls(stop_words=sorted({r.word for r in word_rows}), lexicon={r.form: r.lemma for r in lex_rows})
+        return cls(stop_words=None, lexicon=None, stop_words_df=words.distinct(), lexicon_df=lex)
 
     @classmethod
     def load(cls, spark: SparkSession, stop_words_path: str, lexicon_path: str) -> "Vocabulary":

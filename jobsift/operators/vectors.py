@@ -110,23 +110,35 @@ class HashingEncoder(Encoder):
     def make_predict_fn(self, mode: str) -> Callable[[np.ndarray], np.ndarray]:
         dims = self.dims
 
+        slots: dict[str, int] = {}
+
+        def slot_of(token: str) -> int:
+            slot = slots.get(token)
+            if slot is None:
+                slot = int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16) % dims
+                if len(slots) < 1_000_000:
+                    slots[token] = slot
+            return slot
+
         def predict(texts: np.ndarray) -> np.ndarray:
             out = np.zeros((len(texts), dims), dtype=np.float32)
             for row, text in enumerate(texts):
                 for token in str(text).split():
-                    slot = int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16) % dims
-                    out[row, slot] += 1.0
+                    out[row, slot_of(token)] += 1.0
             lengths = np.linalg.norm(out, axis=1, keepdims=True)
             return np.divide(out, lengths, out=np.zeros_like(out), where=lengths > 0)
 
         return predict
 
 
-def embed_texts(df: DataFrame, text_col: str, encoder: Encoder, mode: str, out: str = "embedding") -> DataFrame:
+def embed_texts(
+    df: DataFrame, text_col: str, encoder: Encoder, mode: str, out: str = "embedding", deduplicate: bool = True
+) -> DataFrame:
     """Add ``out`` (``ARRAY<FLOAT>``) by running ``encoder`` over ``text_col``.
 
-    Each distinct text is embedded once: texts are deduplicated by digest,
-    embedded, and joined back.  Null texts get a null vector.
+    With ``deduplicate`` each distinct text is embedded once: texts are
+    deduplicated by digest, embedded, and joined back.  Null texts get a null
+    vector.
     """
     from pyspark.ml.functions import predict_batch_udf
 
@@ -135,6 +147,8 @@ def embed_texts(df: DataFrame, text_col: str, encoder: Encoder, mode: str, out:
     udf = predict_batch_udf(
         lambda: make(mode), return_type=T.ArrayType(T.FloatType()), batch_size=encoder.batch_size
     )
+    if not deduplicate:
+        return df.withColumn(out, F.when(F.col(text_col).isNotNull(), udf(F.coalesce(F.col(text_col), F.lit("")))))
     key = F.sha2(F.col(text_col), 256)
     keyed = df.withColumn("__text_key", key)
     distinct = keyed.where(F.col(text_col).isNotNull()).select("__text_key", F.col(text_col).alias("__text"))

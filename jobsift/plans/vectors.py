@@ -48,16 +48,21 @@ def embed_postings(spark: SparkSession, tables_dir: str, encoder: vx.Encoder | N
     """Every clean posting with its clean_description embedded in document mode.
 
     Adds ``posting_key`` (SHA-256 of the clean row as JSON, so duplicate
-    postings share it), ``model`` and ``embedding``.  Each distinct text is
-    embedded once.
+    postings share it), ``model`` and ``embedding``.  Re-seen postings repeat
+    their descriptions, so descriptions are deduplicated first: each distinct
+    one is cleaned and embedded once, then joined back by digest.
     """
     encoder = encoder or vx.HashingEncoder()
-    clean = cleaning.clean_postings(
-        tables.read_table(spark, tables_dir, tables.RAW_POSTINGS), tables.vocabulary(spark, tables_dir)
-    )
-    keyed = clean.withColumn("posting_key", F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS)), 256))
-    embedded = vx.embed_texts(keyed, "clean_description", encoder, mode="document")
-    return embedded.select(*CLEAN_COLUMNS, "posting_key", F.lit(encoder.name).alias("model"), "embedding")
+    vocab = tables.vocabulary(spark, tables_dir)
+    raw = tables.read_table(spark, tables_dir, tables.RAW_POSTINGS)
+    shaped = cleaning.clean_postings(raw, vocab).drop("clean_description")
+    keyed = shaped.withColumn("__text_key", F.sha2(F.col("description"), 256))
+    texts = keyed.select("__text_key", "description").dropDuplicates(["__text_key"])
+    texts = vocab.with_clean_text(texts, "description", "clean_description").drop("description")
+    vectors = vx.embed_texts(texts, "clean_description", encoder, mode="document", deduplicate=False)
+    joined = keyed.join(vectors, "__text_key").drop("__text_key")
+    keyed_rows = joined.withColumn("posting_key", F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS)), 256))
+    return keyed_rows.select(*CLEAN_COLUMNS, "posting_key", F.lit(encoder.name).alias("model"), "embedding")
 
 
 # Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
