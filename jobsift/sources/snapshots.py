@@ -130,7 +130,8 @@ def read_snapshot(
     else:
         key = F.concat(F.date_format("run_date", "yyyy-MM-dd"), F.lit("/"), F.col(ATTEMPT))
         df = df.where(key.isin(keys))
-    return df.drop(ATTEMPT, *exclude)
+    ordered = [f.name for f in schema.fields if f.name != "run_date"] + ["run_date"]
+    return df.select(*[c for c in ordered if c not in set(exclude)])
 
 
 def clear_staging(
