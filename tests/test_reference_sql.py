@@ -1,5 +1,7 @@
 """Each job against its reference SQL, run by DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
@@ -61,9 +63,14 @@ CASES = {
 }
 
 
+FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], f))]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, folder, name):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = CASES[name]
-    got = rows_of_spark(job(spark, sf001))
-    want = rows_of_duck(duck(sf001), sql)
+    got = rows_of_spark(job(spark, tables))
+    want = rows_of_duck(duck(tables), sql)
     assert got == want, diff(got, want)
