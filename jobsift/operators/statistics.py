@@ -175,27 +175,39 @@ def summary_statistics(clean: DataFrame) -> DataFrame:
     date's distinct city and state counts over all titles.
 
     Salary and location are read back from the composed text, as the
-    dashboard does.  Two grouped aggregates and a join on run_date (one row
-    per date on the right side) replace the collect-then-literal pattern, so
-    the whole computation stays one lazy plan.
+    dashboard does.  One scan, two shuffles:
+
+    1. rows are reduced to one per (date, title, city, state) with partial
+       sums (map-side, so a hot title or city costs one row per task);
+    2. the reduced rows are partitioned by date; a window over each date
+       collects its distinct cities and states, and the per-title totals are
+       aggregated within the same partitioning.
+
+    A date's window holds only its distinct (title, city, state) combinations,
+    never its postings.  No collect, no literal constants: one lazy plan.
     """
     low, high = pf.parse_salary(F.col("salary"))
     city, state = pf.parse_location(F.col("location"))
-    base = clean.select(
-        "run_date",
-        "searchTitle",
-        pf.midpoint_decimal(low, high).alias("__mid"),
-        city.alias("__city"),
-        state.alias("__state"),
-    )
-    per_title = base.groupBy("run_date", "searchTitle").agg(
-        F.count(F.lit(1)).alias("total_jobs"), pf.mean_money(F.col("__mid")).alias("average_salary")
+    reduced = (
+        clean.select(
+            "run_date",
+            "searchTitle",
+            pf.midpoint_decimal(low, high).alias("__mid"),
+            city.alias("__city"),
+            state.alias("__state"),
+        )
+        .groupBy("run_date", "searchTitle", "__city", "__state")
+        .agg(F.count(F.lit(1)).alias("__n"), F.sum("__mid").alias("__s"), F.count("__mid").alias("__c"))
     )
-    per_date = base.groupBy("run_date").agg(
-        F.count_distinct("__city").alias("city"), F.count_distinct("__state").alias("state")
+    day = Window.partitionBy("run_date")
+    with_places = reduced.withColumn("__cities", F.size(F.collect_set("__city").over(day))).withColumn(
+        "__states", F.size(F.collect_set("__state").over(day))
     )
-    return per_title.join(per_date, "run_date", "left").select(
-        "run_date", "searchTitle", "total_jobs", "average_salary", "city", "state"
+    return with_places.groupBy("run_date", "searchTitle").agg(
+        F.sum("__n").alias("total_jobs"),
+        F.round(F.try_divide(F.sum("__s"), F.sum("__c")), 2).cast("double").alias("average_salary"),
+        F.first("__cities").cast("long").alias("city"),
+        F.first("__states").cast("long").alias("state"),
     )
 
 
@@ -249,15 +261,17 @@ def daily_posting_volume(raw: DataFrame) -> DataFrame:
     """Per (run_date, search_title): raw rows, clean rows, distinct and new postings.
 
     A posting is new on the earliest run_date it appears under any title.
-    Rows are first reduced to one per (date, title, job), so the join with
-    each job's first date moves only distinct triples.
+    Rows are first reduced to one per (date, title, job) with partial counts;
+    each job's first date is then a window over its reduced rows (at most
+    dates x titles of them, however often the job was fetched), so the table
+    is scanned once.
     """
     triples = raw.groupBy("run_date", "search_title", "job_id").agg(
         F.count(F.lit(1)).alias("__n"), F.count_if(is_complete()).alias("__clean")
     )
-    first = triples.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.min("run_date").alias("__first"))
+    first = F.min("run_date").over(Window.partitionBy("job_id"))
     return (
-        triples.join(first, "job_id", "left")
+        triples.withColumn("__first", F.when(F.col("job_id").isNotNull(), first))
         .groupBy("run_date", "search_title")
         .agg(
             F.sum("__n").alias("raw_rows"),
@@ -272,20 +286,25 @@ def repeated_rows_report(raw: DataFrame) -> DataFrame:
     """Per run date: exact extra copies, re-seen postings and re-seen postings whose
     description changed since every earlier sighting.
 
-    Descriptions are compared by a 128-bit digest (null-safe) so that long
-    texts are not shuffled.
+    Copies come from one grouping over all columns (rows per distinct row).
+    Descriptions are compared by a 128-bit digest (null-safe), so long texts
+    are not shuffled; each (job, description) pair's first date is reduced
+    once and serves both the re-seen and the changed test.
     """
-    rows = raw.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = raw.distinct().groupBy("run_date").agg(F.count(F.lit(1)).alias("__distinct"))
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_date = copies.groupBy("run_date").agg(
+        F.sum("__n").alias("rows"), (F.sum("__n") - F.count(F.lit(1))).alias("extra_copies")
+    )
     digest = F.when(F.col("job_description").isNull(), F.lit("null")).otherwise(
         F.concat(F.lit("text:"), F.md5(F.col("job_description")))
     )
-    seen = raw.where(F.col("job_id").isNotNull()).select("job_id", "run_date", digest.alias("__desc")).distinct()
-    first_job = seen.groupBy("job_id").agg(F.min("run_date").alias("__first_job"))
+    seen = raw.select("job_id", "run_date", digest.alias("__desc")).distinct()
     first_desc = seen.groupBy("job_id", "__desc").agg(F.min("run_date").alias("__first_desc"))
+    first_job = first_desc.groupBy("job_id").agg(F.min("__first_desc").alias("__first_job"))
     per_job = (
-        seen.join(first_job, "job_id")
-        .join(first_desc, ["job_id", "__desc"])
+        seen.join(first_desc, ["job_id", "__desc"])
+        .join(first_job, "job_id")
+        .where(F.col("job_id").isNotNull())
         .groupBy("run_date", "job_id")
         .agg(
             F.max(F.col("__first_job") < F.col("run_date")).alias("__reseen"),
@@ -296,16 +315,12 @@ def repeated_rows_report(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("__reseen")).alias("reseen_jobs"),
         F.count_if(F.col("__reseen") & F.col("__new_text")).alias("changed_jobs"),
     )
-    return (
-        rows.join(distinct_rows, "run_date", "left")
-        .join(reseen, "run_date", "left")
-        .select(
-            "run_date",
-            "rows",
-            (F.col("rows") - F.col("__distinct")).alias("extra_copies"),
-            F.coalesce(F.col("reseen_jobs"), F.lit(0)).alias("reseen_jobs"),
-            F.coalesce(F.col("changed_jobs"), F.lit(0)).alias("changed_jobs"),
-        )
+    return per_date.join(reseen, "run_date", "left").select(
+        "run_date",
+        "rows",
+        "extra_copies",
+        F.coalesce(F.col("reseen_jobs"), F.lit(0)).alias("reseen_jobs"),
+        F.coalesce(F.col("changed_jobs"), F.lit(0)).alias("changed_jobs"),
     )
 
 
