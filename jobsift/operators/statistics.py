@@ -382,3 +382,64 @@ def skill_demand_by_title(raw: DataFrame) -> DataFrame:
         F.explode(F.transform(F.col("job_required_skills"), lambda s: F.lower(F.trim(s)))).alias("skill"),
     ).where(F.col("skill").isNotNull() & (F.col("skill") != ""))
     return skills.groupBy("search_title", "skill").agg(F.count_distinct("job_id").alias("postings"))
+
+
+# ---------------------------------------------------------------- boards and work mode
+
+
+def remote_share_by_title(clean_raw: DataFrame) -> DataFrame:
+    """Per (run_date, search_title): clean rows by work mode and the remote share.
+
+    ``remote_share`` = remote / (remote + on-site); rows that do not say are
+    counted as ``unknown`` and left out of the share (null when none say).
+    """
+    remote = F.col("job_is_remote")
+    return (
+        clean_raw.groupBy("run_date", "search_title")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(remote).alias("remote"),
+            F.count_if(~remote).alias("onsite"),
+            F.count_if(remote.isNull()).alias("unknown"),
+        )
+        .withColumn(
+            "remote_share",
+            F.when((F.col("remote") + F.col("onsite")) > 0, F.try_divide(F.col("remote"), F.col("remote") + F.col("onsite"))),
+        )
+    )
+
+
+def salary_by_employment_type(clean_raw: DataFrame, period: str = "YEAR") -> DataFrame:
+    """Midpoint statistics per (search title, employment type) for one pay period."""
+    mid = pf.midpoint_decimal(F.col("job_min_salary"), F.col("job_max_salary"))
+    return (
+        clean_raw.where(F.col("job_salary_period") == period)
+        .withColumn("__mid", mid)
+        .where(F.col("__mid").isNotNull())
+        .groupBy("search_title", F.col("job_employment_type").alias("employment_type"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            pf.mean_money(F.col("__mid")).alias("average_midpoint"),
+            F.min("__mid").cast("double").alias("min_midpoint"),
+            F.max("__mid").cast("double").alias("max_midpoint"),
+        )
+    )
+
+
+def publisher_overlap(raw: DataFrame) -> DataFrame:
+    """Per (run_date, search_title): distinct postings and those listed by more than one job board.
+
+    Rows are reduced to distinct (date, title, job, board) first, then to one
+    row per job with its board count, so a hot board or job is spread by the
+    partial aggregates.
+    """
+    boards = (
+        raw.where(F.col("job_id").isNotNull())
+        .groupBy("run_date", "search_title", "job_id")
+        .agg(F.count_distinct("job_publisher").alias("__boards"))
+    )
+    return boards.groupBy("run_date", "search_title").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.count_if(F.col("__boards") > 1).alias("multi_board_jobs"),
+        F.max("__boards").cast("long").alias("max_boards"),
+    )

@@ -260,3 +260,41 @@ t AS (SELECT run_date, searchTitle, count(*) AS total_jobs,
              {sq.mean_money(sq.midpoint_decimal('lo', 'hi'))} AS average_salary FROM p GROUP BY ALL),
 d AS (SELECT run_date, count(DISTINCT city) AS city, count(DISTINCT state) AS state FROM p GROUP BY ALL)
 SELECT t.run_date, searchTitle, total_jobs, average_salary, city, state FROM t JOIN d USING (run_date)"""
+
+
+def remote_share_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remote, on-site and unstated clean postings per date and title."""
+    return st.remote_share_by_title(_clean_raw(spark, tables_dir))
+
+
+def salary_by_employment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly salary midpoint statistics per title and employment type."""
+    return st.salary_by_employment_type(_clean_raw(spark, tables_dir))
+
+
+def publisher_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings listed by more than one job board, per date and title."""
+    return st.publisher_overlap(_raw(spark, tables_dir))
+
+
+REMOTE_SHARE_SQL = f"""
+SELECT run_date, search_title, count(*) AS rows, count(*) FILTER (WHERE job_is_remote) AS remote,
+       count(*) FILTER (WHERE NOT job_is_remote) AS onsite, count(*) FILTER (WHERE job_is_remote IS NULL) AS unknown,
+       CASE WHEN count(job_is_remote) > 0
+            THEN count(*) FILTER (WHERE job_is_remote) / count(job_is_remote) END AS remote_share
+FROM {_CLEAN_RAW} GROUP BY run_date, search_title"""
+
+SALARY_BY_EMPLOYMENT_TYPE_SQL = f"""
+SELECT search_title, job_employment_type AS employment_type, count(*) AS rows,
+       {sq.mean_money(_MID)} AS average_midpoint,
+       CAST(min({_MID}) AS DOUBLE) AS min_midpoint, CAST(max({_MID}) AS DOUBLE) AS max_midpoint
+FROM {_CLEAN_RAW}
+WHERE job_salary_period = 'YEAR' AND job_min_salary IS NOT NULL AND job_max_salary IS NOT NULL
+GROUP BY search_title, job_employment_type"""
+
+PUBLISHER_OVERLAP_SQL = """
+WITH b AS (SELECT run_date, search_title, job_id, count(DISTINCT job_publisher) AS boards
+           FROM job_postings_raw WHERE job_id IS NOT NULL GROUP BY ALL)
+SELECT run_date, search_title, count(*) AS jobs, count(*) FILTER (WHERE boards > 1) AS multi_board_jobs,
+       max(boards) AS max_boards
+FROM b GROUP BY run_date, search_title"""

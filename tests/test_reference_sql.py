@@ -60,6 +60,9 @@ CASES = {
     "snapshot_round_trip": (refresh.snapshot_round_trip, refresh.LATEST_TWO_DATES_CLEAN_SQL),
     "merge_posting_catalog": (refresh.merge_posting_catalog, refresh.POSTING_CATALOG_SQL),
     "daily_refresh": (refresh.daily_refresh, refresh.REFRESH_MANIFEST_SQL),
+    "remote_share_by_title": (statistics.remote_share_by_title, statistics.REMOTE_SHARE_SQL),
+    "salary_by_employment_type": (statistics.salary_by_employment_type, statistics.SALARY_BY_EMPLOYMENT_TYPE_SQL),
+    "publisher_overlap": (statistics.publisher_overlap, statistics.PUBLISHER_OVERLAP_SQL),
 }
 
 
