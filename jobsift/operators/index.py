@@ -23,10 +23,14 @@ from jobsift.functions import vectors as vf
 from jobsift.operators import search
 from jobsift.session import ensure_checkpoint_dir
 
-CELLS_PER_TITLE = 8
+# Cells per title grow with the title's postings, as usual for inverted
+# files: about sqrt(n) / 2, at least 1 and at most MAX_CELLS.
+MAX_CELLS = 256
 ITERATIONS = 6
 # Centroid rows up to which the centroid table is broadcast.
 BROADCAST_CENTROIDS = 200_000
+# Titles up to which the per-title cell counts are broadcast.
+BROADCAST_TITLES = 100_000
 
 
 def _unit(v: Column, n: Column) -> Column:
@@ -63,18 +67,37 @@ def posting_points(candidates: DataFrame, posting_vectors: DataFrame) -> DataFra
     )
 
 
-def train_centroids(points: DataFrame, cells: int = CELLS_PER_TITLE, iterations: int = ITERATIONS) -> DataFrame:
+def cells_per_title(points: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
+    """``(searchTitle, cells)``: round(sqrt(postings) / 2), clamped to [1, max_cells]."""
+    n = F.count(F.lit(1))
+    return points.groupBy("searchTitle").agg(
+        F.greatest(F.lit(1), F.least(F.lit(max_cells), F.round(F.sqrt(n) / 2).cast("int"))).alias("cells")
+    )
+
+
+def train_centroids(points: DataFrame, cells: int | None = None, iterations: int = ITERATIONS) -> DataFrame:
     """Per-title spherical k-means centroids: ``(searchTitle, cell, centroid, members)``.
 
-    Seeds are the ``cells`` points of each title with the smallest id hash.
-    Each iteration is checkpointed to the shared folder, which keeps the plan
-    short and lets a lost executor recompute only the last step.
+    ``cells`` fixes the number of cells per title; by default it follows
+    :func:`cells_per_title`.  Seeds are the points of each title with the
+    smallest id hash (a row_number limited by a constant, which Spark cuts
+    per task before the shuffle).  Each iteration is checkpointed to the
+    shared folder, which keeps the plan short and lets a lost executor
+    recompute only the last step.
     """
     ensure_checkpoint_dir(points.sparkSession)
+    limit = cells or MAX_CELLS
+    counts = cells_per_title(points, limit)
+    if cells:
+        counts = counts.withColumn("cells", F.lit(cells))
+    if counts.limit(BROADCAST_TITLES + 1).count() <= BROADCAST_TITLES:
+        counts = F.broadcast(counts)
     w = Window.partitionBy("searchTitle").orderBy(F.xxhash64("id"), F.col("id"))
     centroids = (
         points.withColumn("__r", F.row_number().over(w))
-        .where(F.col("__r") <= cells)
+        .where(F.col("__r") <= limit)
+        .join(counts, "searchTitle")
+        .where(F.col("__r") <= F.col("cells"))
         .select(
             "searchTitle",
             (F.col("__r") - 1).alias("cell"),

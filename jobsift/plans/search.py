@@ -234,7 +234,7 @@ def indexed_search_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     exact = _hits(inputs).select("resume_id", "id").checkpoint()
     results = []
-    for n_probe in (1, 2, 4, index.CELLS_PER_TITLE):
+    for n_probe in (1, 2, 4, index.MAX_CELLS):
         approx = index.indexed_top_k(inputs.queries, inputs.candidates, inputs.posting_vectors, centroids, n_probe)
         recall = index.recall_at(approx.select("resume_id", "id"), exact)
         results.append(
