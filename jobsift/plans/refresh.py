@@ -20,7 +20,7 @@ from jobsift.plans import sql_fragments as sq
 from jobsift.schemas import CLEAN_COLUMNS
 from jobsift.session import work_dir
 from jobsift.sources import tables
-from jobsift.sources.snapshots import committed_dates, read_snapshot, write_snapshot
+from jobsift.sources.snapshots import clear_staging, committed_dates, read_snapshot, write_snapshot
 
 DATASETS = ("clean_postings", "embedded_postings", "summary_statistics")
 VECTOR_MODEL = "enc-v2"
@@ -47,11 +47,15 @@ def refresh(
     vocabulary: Vocabulary,
     root: str,
     run_dates: list[dt.date] | None = None,
+    clear_clean_after: bool = False,
 ) -> DataFrame:
     """Write the clean, embedded and statistics snapshots of each unfinished date.
 
     Returns the manifest ``(run_date, dataset, rows)`` of the requested dates
-    (default: every date in ``raw``), read from the commit markers.
+    (default: every date in ``raw``), read from the commit markers.  With
+    ``clear_clean_after`` the clean snapshot of each processed date is
+    replaced by an empty one once its statistics are committed (the clean
+    postings then act as staging).
     """
     dates = run_dates or sorted(r.run_date for r in raw.select("run_date").distinct().collect())
     todo = sorted(set(dates) - finished_dates(spark, root))
@@ -69,6 +73,9 @@ def refresh(
         embedded = clean.join(vectors, "id").select(*CLEAN_COLUMNS, "model", "embedding")
         write_snapshot(embedded, _dataset_root(root, "embedded_postings"), todo)
         write_snapshot(statistics.summary_statistics(clean), _dataset_root(root, "summary_statistics"), todo)
+        if clear_clean_after:
+            for day in todo:
+                clear_staging(spark, clean_root, clean_schema, day, partition_by=("searchTitle",))
     manifests = [
         committed_dates(spark, _dataset_root(root, name))
         .where(F.col("run_date").isin(dates))

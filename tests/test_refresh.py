@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from jobsift.operators import catalog as cat
+from jobsift.operators import cleaning
 from jobsift.operators.text import Vocabulary
 from jobsift.plans import refresh
 from rows import raw, vocabulary_tables
@@ -67,3 +68,16 @@ def test_catalog_merges_late_rows(spark):
     merged = cat.refresh_catalog(catalog, df)
     assert merged == [D1, D2]
     assert "b" in {r.job_id for r in catalog.read().collect()}
+
+
+def test_refresh_can_clear_clean_staging(spark):
+    from jobsift.sources.snapshots import read_snapshot
+
+    root = tempfile.mkdtemp(prefix="refresh-")
+    vectors = spark.createDataFrame([], "job_id string, model string, embedding array<float>")
+    vocab = Vocabulary.from_tables(*vocabulary_tables(spark))
+    manifest = refresh.refresh(spark, _raw(spark), vectors, vocab, root, clear_clean_after=True)
+    stats = {(r.run_date, r.dataset): r.rows for r in manifest.collect()}
+    assert stats[(D1, "summary_statistics")] == 2
+    clean_schema = cleaning.clean_postings(_raw(spark).limit(0), vocab).drop("run_date").schema
+    assert read_snapshot(spark, f"{root}/clean_postings", clean_schema).count() == 0
