@@ -155,8 +155,3 @@ def embed_texts(
     distinct = distinct.dropDuplicates(["__text_key"])
     vectors = distinct.select("__text_key", udf(F.col("__text")).alias(out))
     return keyed.join(vectors, "__text_key", "left").drop("__text_key")
-
-
-def vector_checks(v: Column, dims: int) -> Column:
-    """True when ``v`` is usable and has ``dims`` elements."""
-    return vf.usable(v, dims)
