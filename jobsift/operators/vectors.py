@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsift.functions import vectors as vf
 from jobsift.session import ship_package_code
 
 

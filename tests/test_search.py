@@ -1,7 +1,6 @@
 """Similarity search: scores, ties, filters, join strategies and the cell index."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from jobsift.operators import index, search
 from rows import raw

@@ -7,7 +7,6 @@ import os
 import tempfile
 import time
 
-from pyspark.sql import functions as F
 
 from jobsift.operators import cleaning
 from jobsift.operators.text import Vocabulary
