@@ -282,16 +282,29 @@ def daily_posting_volume(raw: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's JSON text: equal exactly when every column is equal.
+
+    Nulls are written out (so they compare equal to each other only),
+    timestamps keep their microseconds and lists keep their order.
+    """
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*df.columns), options), 256)
+
+
 def repeated_rows_report(raw: DataFrame) -> DataFrame:
     """Per run date: exact extra copies, re-seen postings and re-seen postings whose
     description changed since every earlier sighting.
 
-    Copies come from one grouping over all columns (rows per distinct row).
+    Copies come from one grouping on a SHA-256 digest of each whole row, so
+    only the digest, not the row, is shuffled.
     Descriptions are compared by a 128-bit digest (null-safe), so long texts
     are not shuffled; each (job, description) pair's first date is reduced
     once and serves both the re-seen and the changed test.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
+    copies = raw.select("run_date", row_digest(raw).alias("__row")).groupBy("run_date", "__row").agg(
+        F.count(F.lit(1)).alias("__n")
+    )
     per_date = copies.groupBy("run_date").agg(
         F.sum("__n").alias("rows"), (F.sum("__n") - F.count(F.lit(1))).alias("extra_copies")
     )
