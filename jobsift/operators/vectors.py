@@ -33,22 +33,30 @@ def hash_slot(token: Column, dims: int) -> Column:
 def hashed_vector(tokens: Column, dims: int = 64) -> Column:
     """Unit-length slot-count vector of a token list; all zeros for no tokens.
 
-    Tokens are hashed to slots once; one ``aggregate`` pass counts the slots
-    and its finishing step scales the counts to unit length.
+    Each token is hashed once.  The slots, plus one of each slot number as a
+    sentinel, are sorted natively; a slot's count is then the gap between the
+    first positions of it and the next slot number, less the sentinel.  The
+    sorted array is the starting value of an ``aggregate`` over the slot
+    numbers, so it is built once per row and only ``dims`` small lambda steps
+    run, whatever the text length.
     """
     slots = F.transform(tokens, lambda t: hash_slot(t, dims).cast("int"))
-    zero = F.array_repeat(F.lit(0), dims)
+    ordered = F.array_sort(F.concat(slots, F.sequence(F.lit(0), F.lit(dims - 1))))
+    start = F.struct(ordered.alias("s"), F.array().cast("array<int>").alias("c"))
 
-    def bump(acc: Column, slot: Column) -> Column:
-        return F.transform(acc, lambda v, i: F.when(i == slot, v + 1).otherwise(v))
+    def count_slot(acc: Column, i: Column) -> Column:
+        here = F.array_position(acc["s"], i)
+        following = F.when(i == dims - 1, F.size(acc["s"]) + 1).otherwise(F.array_position(acc["s"], i + 1))
+        return F.struct(acc["s"].alias("s"), F.concat(acc["c"], F.array((following - here - 1).cast("int"))).alias("c"))
 
-    def finish(counts: Column) -> Column:
+    def scale(acc: Column) -> Column:
+        counts = acc["c"]
         length = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda a, c: a + c.cast("double") * c.cast("double")))
         return F.transform(
             counts, lambda c: F.coalesce(F.try_divide(c.cast("double"), length), F.lit(0.0)).cast("float")
         )
 
-    return F.aggregate(slots, zero, bump, finish)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(dims - 1)), start, count_slot, scale)
 
 
 def validate_vectors(vectors: DataFrame, known_ids: DataFrame, model: str = "enc-v2", dims: int = 64) -> DataFrame:
