@@ -95,8 +95,16 @@ def start_clean_postings(
 # ---------------------------------------------------------------- counts
 
 
-def title_counts(raw_stream: DataFrame) -> DataFrame:
-    """Hourly rows, clean rows and distinct run dates per search title."""
+def title_counts(raw_stream: DataFrame, state_horizon: str | None = None) -> DataFrame:
+    """Hourly rows, clean rows and distinct run dates per search title.
+
+    Without ``state_horizon`` every hour's state is kept, so no row is ever
+    dropped (state is one small row per hour and title).  With a horizon such
+    as ``"7 days"`` a watermark on fetched_at lets Spark evict older hours;
+    rows arriving later than that behind the newest row are then dropped.
+    """
+    if state_horizon:
+        raw_stream = raw_stream.withWatermark("fetched_at", state_horizon)
     return (
         raw_stream.withColumn("window_start", statistics.utc_hour(F.col("fetched_at")))
         .withColumn("__clean", cleaning.is_complete())
@@ -121,14 +129,19 @@ TITLE_COUNTS = T.StructType(
 
 
 def start_title_counts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_horizon: str | None = None,
 ) -> StreamingQuery:
     """Maintain hourly title counts; each batch writes the windows it changed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
 
-    counts = title_counts(read_arrivals(spark, source, RAW_POSTINGS))
+    counts = title_counts(read_arrivals(spark, source, RAW_POSTINGS), state_horizon)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
 
