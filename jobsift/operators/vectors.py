@@ -91,11 +91,14 @@ class Encoder:
     ``make_predict_fn(mode)`` is called once per Python worker and returns a
     function from a NumPy array of texts to an ``(n, dims)`` float array.
     ``mode`` is 'document' for postings and 'query' for resumes.
+    ``needs_clean_text`` asks for query texts cleaned like posting
+    descriptions; a pretrained model reads raw text and leaves it False.
     """
 
     name: str = "encoder"
     dims: int = 0
     batch_size: int = 256
+    needs_clean_text: bool = False
 
     def make_predict_fn(self, mode: str) -> Callable[[np.ndarray], np.ndarray]:
         raise NotImplementedError
@@ -113,6 +116,7 @@ class HashingEncoder(Encoder):
     name: str = "hash-64"
     dims: int = 64
     batch_size: int = 512
+    needs_clean_text: bool = True
 
     def make_predict_fn(self, mode: str) -> Callable[[np.ndarray], np.ndarray]:
         dims = self.dims

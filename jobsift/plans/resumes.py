@@ -41,14 +41,18 @@ def parse_ocr_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embed_resumes(spark: SparkSession, tables_dir: str, encoder: vx.Encoder | None = None) -> DataFrame:
     """Embed every resume's text (submitted or OCR) in query mode.
 
-    The default encoder hashes cleaned words, so resume text is cleaned with
-    the posting vocabulary first and both sides share one vocabulary.
+    A pretrained encoder reads the raw text.  The default hashing encoder
+    counts cleaned words, so for it the text is first cleaned with the
+    posting vocabulary and both sides share one vocabulary.
     """
     encoder = encoder or vx.HashingEncoder()
     loaded = load_resumes_frame(spark, tables_dir)
-    vocab = tables.vocabulary(spark, tables_dir)
-    cleaned = vocab.with_clean_text(loaded, "resume_text", "__clean")
-    embedded = vx.embed_texts(cleaned, "__clean", encoder, mode="query")
+    if encoder.needs_clean_text:
+        vocab = tables.vocabulary(spark, tables_dir)
+        texts = vocab.with_clean_text(loaded, "resume_text", "__text")
+    else:
+        texts = loaded.withColumn("__text", F.col("resume_text"))
+    embedded = vx.embed_texts(texts, "__text", encoder, mode="query")
     return embedded.select(
         "resume_id", "source", "searchTitle", F.lit(encoder.name).alias("model"), "embedding"
     )
