@@ -42,3 +42,40 @@ def test_vector_status(spark):
         "a": (64, "ok"), "b": (None, "null"), "c": (48, "wrong_model"), "d": (63, "wrong_length"),
         "e": (64, "nan"), "f": (64, "zero"), "g": (64, "orphan"),
     }
+
+
+class LengthEncoder(vx.Encoder):
+    """A made-up encoder: the first slot is the length of the text it was given."""
+
+    name = "length-2"
+    dims = 2
+
+    def make_predict_fn(self, mode):
+        import numpy as np
+
+        def predict(texts):
+            return np.array([[float(len(t)), 1.0 if mode == "query" else 0.0] for t in texts], dtype=np.float32)
+
+        return predict
+
+
+def test_pretrained_encoder_gets_raw_resume_text(spark, tmp_path):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from jobsift.plans import resumes
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    spark.createDataFrame(
+        [(1, "a.txt", "The Models!", "Data Scientist", None), (2, "b.pdf", None, None, None)],
+        "resume_id long, file_name string, resume_text string, search_title string, city string",
+    ).write.parquet(str(folder / "resumes.parquet"))
+    spark.createDataFrame(
+        [(2, 1, "store://ocr/2/output-1-to-1.json", [{"fullTextAnnotation": {"text": "ocr words"}}])],
+        "resume_id long, page int, uri string, responses array<struct<fullTextAnnotation: struct<text: string>>>",
+    ).write.parquet(str(folder / "ocr_pages.parquet"))
+    got = {r.resume_id: list(r.embedding) for r in resumes.embed_resumes(spark, str(folder), LengthEncoder()).collect()}
+    assert got == {1: [11.0, 1.0], 2: [9.0, 1.0]}
