@@ -75,3 +75,34 @@ def test_cleaning_does_not_depend_on_partitioning(spark):
     a = sorted(tuple(r) for r in cleaning.clean_postings(df, vocab).collect())
     b = sorted(tuple(r) for r in cleaning.clean_postings(df.repartition(7), vocab).collect())
     assert a == b
+
+
+def python_amount_text(x: float) -> str:
+    from decimal import ROUND_HALF_UP, Decimal
+
+    d = Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    text = format(d, "f")
+    if "." in text:
+        text = text.rstrip("0").rstrip(".")
+    return "0" if text in ("-0", "") else text
+
+
+AMOUNTS = st.one_of(
+    st.integers(min_value=0, max_value=10**7).map(lambda c: c / 1000),
+    st.integers(min_value=0, max_value=10**9).map(lambda c: c / 100),
+    st.floats(min_value=0, max_value=1e12, allow_nan=False, allow_infinity=False),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), AMOUNTS), st.one_of(st.none(), AMOUNTS)), min_size=1, max_size=60))
+def test_salary_text_matches_python_decimal(spark, pairs):
+    from jobsift.functions import postings as pf
+
+    df = spark.createDataFrame([(i, lo, hi) for i, (lo, hi) in enumerate(pairs)], "i int, lo double, hi double")
+    got = [r[0] for r in df.orderBy("i").select(pf.compose_salary(F.col("lo"), F.col("hi"))).collect()]
+    want = [
+        f"{'None' if lo is None else python_amount_text(lo)} - {'None' if hi is None else python_amount_text(hi)}"
+        for lo, hi in pairs
+    ]
+    assert got == want
