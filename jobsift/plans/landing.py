@@ -25,8 +25,8 @@ def fetch_and_land(spark: SparkSession, responses: DataFrame, root: str) -> tupl
     quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
         quarantine_path
     )
-    landing.land_postings(postings, root)
     dates = [r.run_date for r in responses.select("run_date").distinct().collect()]
+    landing.land_postings(postings, root, dates)
     landed = landing.scan_landed(spark, root).where(F.col("run_date").isin(dates))
     return landed, spark.read.parquet(quarantine_path)
 

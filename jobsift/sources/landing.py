@@ -4,7 +4,7 @@
   postings, one row per element of each good response's ``data`` array, and
   a quarantine of the responses that give none.
 * :func:`land_postings` writes raw postings as JSON lines partitioned by
-  ``run_date`` and ``search_title``, replacing only the partitions written.
+  ``run_date`` and ``search_title``, replacing each landed date whole.
 * :func:`scan_landed` / :func:`scan_legacy` read landed files back with the
   declared schema: the partitioned layout, and the older layout of one file
   ``<YYYY-MM-DD>/<title without spaces>.json`` per search holding one JSON
@@ -18,6 +18,8 @@ becomes null instead of being coerced to text.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ LANDED = T.StructType(
 )
 # Cap on search-plan rows joined by broadcast when mapping legacy file names.
 BROADCAST_PLAN_ROWS = 100_000
+# Landing dates written at the same time.
+CONCURRENT_DATES = 8
 
 
 def _typed(value: Column, field: T.StructField) -> Column:
@@ -104,21 +108,33 @@ def parse_api_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unpack_postings(first_good_responses(checked)), quarantine
 
 
-def land_postings(postings: DataFrame, root: str) -> None:
+def land_postings(postings: DataFrame, root: str, run_dates: Iterable[dt.date] | None = None) -> None:
     """Write raw postings as JSON lines under ``run_date=<d>/search_title=<t>/``.
 
-    Only the (run_date, search_title) folders present in ``postings`` are
-    replaced (dynamic partition overwrite), so landing the same responses
-    again changes nothing and other dates are untouched.
+    Each landed date's folder is replaced whole (a title missing from the new
+    data leaves no stale folder), other dates are untouched, and landing the
+    same responses again changes nothing.  ``run_dates`` (default: the dates
+    present) lists the dates to replace; a date without postings becomes
+    empty.  Dates are written as separate jobs, a few at a time.
     """
-    (
-        postings.hint("rebalance", "run_date", "search_title")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "search_title")
-        .json(root)
+    dates = sorted(set(run_dates)) if run_dates is not None else sorted(
+        r.run_date for r in postings.select("run_date").distinct().collect() if r.run_date is not None
     )
 
+    def write(day: dt.date) -> None:
+        (
+            postings.where(F.col("run_date") == F.lit(day))
+            .drop("run_date")
+            .hint("rebalance", "search_title")
+            .write.mode("overwrite")
+            .partitionBy("search_title")
+            .json(f"{root.rstrip('/')}/run_date={day.isoformat()}")
+        )
+
+    if dates:
+        with ThreadPoolExecutor(max_workers=min(CONCURRENT_DATES, len(dates))) as pool:
+            list(pool.map(write, dates))
+
 
 def scan_landed(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
     """Read the partitioned landing layout with the declared schema.

@@ -63,6 +63,13 @@ def test_land_twice_and_scan_by_date(spark):
     assert landing.scan_landed(spark, root).count() == 2
     one = landing.scan_landed(spark, root, DAY).collect()
     assert [(r.job_id, r.search_title, r.page) for r in one] == [("a", "Data Scientist", 1)]
+    # re-landing a date whose title vanished leaves nothing of that title
+    moved = postings.where(F.col("run_date") == DAY).withColumn("search_title", F.lit("Data Analyst"))
+    landing.land_postings(moved, root)
+    assert sorted((r.job_id, r.search_title) for r in landing.scan_landed(spark, root, DAY).collect()) == [
+        ("a", "Data Analyst")
+    ]
+    assert landing.scan_landed(spark, root).count() == 2
 
 
 def test_scan_legacy_layout(spark):
