@@ -44,9 +44,14 @@ def _centroid_lists(centroids: DataFrame) -> DataFrame:
     )
 
 
-def _attach(points: DataFrame, centroids: DataFrame) -> DataFrame:
+def _centroids_fit_broadcast(centroids: DataFrame) -> bool:
+    return centroids.limit(BROADCAST_CENTROIDS + 1).count() <= BROADCAST_CENTROIDS
+
+
+def _attach(points: DataFrame, centroids: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Points with their title's centroid list; broadcast when the table's size allows."""
     lists = _centroid_lists(centroids)
-    if centroids.limit(BROADCAST_CENTROIDS + 1).count() <= BROADCAST_CENTROIDS:
+    if broadcast if broadcast is not None else _centroids_fit_broadcast(centroids):
         lists = F.broadcast(lists)
     return points.join(lists, "searchTitle")
 
@@ -106,8 +111,12 @@ def train_centroids(points: DataFrame, cells: int | None = None, iterations: int
         )
         .checkpoint()
     )
+    # The number of cells never changes between iterations: check its size once.
+    broadcast = _centroids_fit_broadcast(centroids)
     for _ in range(iterations):
-        assigned = _attach(points, centroids).select("searchTitle", "__u", _nearest(F.col("__u")).alias("cell"))
+        assigned = _attach(points, centroids, broadcast).select(
+            "searchTitle", "__u", _nearest(F.col("__u")).alias("cell")
+        )
         sums = (
             assigned.select("searchTitle", "cell", F.posexplode("__u").alias("__d", "__x"))
             .groupBy("searchTitle", "cell", "__d")
