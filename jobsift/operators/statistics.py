@@ -456,3 +456,35 @@ def publisher_overlap(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("__boards") > 1).alias("multi_board_jobs"),
         F.max("__boards").cast("long").alias("max_boards"),
     )
+
+
+def skill_salary_premium(clean_raw: DataFrame, min_postings: int = 5, period: str = "YEAR") -> DataFrame:
+    """Mean midpoint of rows listing each skill against the title's mean midpoint.
+
+    Over clean rows of one pay period with both bounds.  Skills are
+    lower-cased and trimmed, counted once per row; only skills listed by at
+    least ``min_postings`` distinct postings of the title are reported.
+    """
+    mid = pf.midpoint_decimal(F.col("job_min_salary"), F.col("job_max_salary"))
+    rows = (
+        clean_raw.where(F.col("job_salary_period") == period)
+        .withColumn("__mid", mid)
+        .where(F.col("__mid").isNotNull())
+    )
+    title_mean = rows.groupBy("search_title").agg(pf.mean_money(F.col("__mid")).alias("title_average"))
+    skills = F.array_distinct(
+        F.filter(F.transform(F.col("job_required_skills"), lambda s: F.lower(F.trim(s))), lambda s: s.isNotNull() & (s != ""))
+    )
+    per_skill = (
+        rows.select("search_title", "job_id", "__mid", F.explode(skills).alias("skill"))
+        .groupBy("search_title", "skill")
+        .agg(
+            F.count_distinct("job_id").alias("postings"),
+            F.count(F.lit(1)).alias("rows"),
+            pf.mean_money(F.col("__mid")).alias("skill_average"),
+        )
+        .where(F.col("postings") >= min_postings)
+    )
+    return per_skill.join(title_mean, "search_title").withColumn(
+        "premium", F.round(F.col("skill_average") - F.col("title_average"), 2)
+    )

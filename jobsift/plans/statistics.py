@@ -298,3 +298,22 @@ WITH b AS (SELECT run_date, search_title, job_id, count(DISTINCT job_publisher)
 SELECT run_date, search_title, count(*) AS jobs, count(*) FILTER (WHERE boards > 1) AS multi_board_jobs,
        max(boards) AS max_boards
 FROM b GROUP BY run_date, search_title"""
+
+
+def skill_salary_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly salary of postings listing each skill against the title's mean."""
+    return st.skill_salary_premium(_clean_raw(spark, tables_dir))
+
+
+SKILL_SALARY_PREMIUM_SQL = f"""
+WITH r AS (SELECT *, {_MID} AS mid FROM {_CLEAN_RAW}
+           WHERE job_salary_period = 'YEAR' AND {_MID} IS NOT NULL),
+t AS (SELECT search_title, {sq.mean_money('mid')} AS title_average FROM r GROUP BY search_title),
+s AS (SELECT search_title, job_id, mid,
+             unnest(list_distinct(list_filter(list_transform(job_required_skills, lambda x: lower(trim(x))),
+                                              lambda x: x IS NOT NULL AND x <> ''))) AS skill FROM r),
+k AS (SELECT search_title, skill, count(DISTINCT job_id) AS postings, count(*) AS rows,
+             {sq.mean_money('mid')} AS skill_average FROM s GROUP BY ALL)
+SELECT k.search_title, skill, postings, rows, skill_average, title_average,
+       round(skill_average - title_average, 2) AS premium
+FROM k JOIN t USING (search_title) WHERE postings >= 5"""

@@ -63,6 +63,7 @@ CASES = {
     "remote_share_by_title": (statistics.remote_share_by_title, statistics.REMOTE_SHARE_SQL),
     "salary_by_employment_type": (statistics.salary_by_employment_type, statistics.SALARY_BY_EMPLOYMENT_TYPE_SQL),
     "publisher_overlap": (statistics.publisher_overlap, statistics.PUBLISHER_OVERLAP_SQL),
+    "skill_salary_premium": (statistics.skill_salary_premium, statistics.SKILL_SALARY_PREMIUM_SQL),
 }
 
 
