@@ -26,12 +26,14 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKERS = "_committed"
 ATTEMPT = "attempt"
+# Up to this many dates per write, rows per date are counted during the write.
+OBSERVED_DATES = 366
 
 _MARKER_SCHEMA = T.StructType(
     [
@@ -83,12 +85,21 @@ def write_snapshot(
     # Rebalance on the folder columns: adaptive execution then writes few,
     # evenly sized files per folder and splits a skewed folder over tasks.
     staged = staged.hint("rebalance", "run_date", *partition_by)
-    staged.write.mode("append").partitionBy("run_date", ATTEMPT, *partition_by).parquet(root)
-    written = _read_root(spark, root, df.drop("run_date").schema)
     counts: dict[dt.date, int] = {d: 0 for d in dates}
-    if written is not None:
-        for r in written.where(F.col(ATTEMPT) == attempt).groupBy("run_date").count().collect():
-            counts[r["run_date"]] = r["count"]
+    if len(dates) <= OBSERVED_DATES:
+        # Count each date's rows while writing them: no second pass.
+        observation = Observation()
+        metrics = [F.count_if(F.col("run_date") == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates)]
+        staged = staged.observe(observation, *metrics)
+    staged.write.mode("append").partitionBy("run_date", ATTEMPT, *partition_by).parquet(root)
+    if len(dates) <= OBSERVED_DATES:
+        observed = observation.get
+        counts = {d: int(observed[f"d{i}"]) for i, d in enumerate(dates)}
+    else:
+        written = _read_root(spark, root, df.drop("run_date").schema)
+        if written is not None:
+            for r in written.where(F.col(ATTEMPT) == attempt).groupBy("run_date").count().collect():
+                counts[r["run_date"]] = r["count"]
     now = dt.datetime.now(dt.timezone.utc)
     markers = spark.createDataFrame([(d, attempt, counts[d], now) for d in dates], _MARKER_SCHEMA)
     markers.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{MARKERS}")
