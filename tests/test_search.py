@@ -143,3 +143,21 @@ def test_top_k_plan_limits_before_shuffle_and_stays_in_jvm(spark, fixture_tables
     assert "WindowGroupLimit" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan or "broadcast" in plan.lower()
     assert "EvalPython" not in plan
+
+
+def test_salted_paths_equal_broadcast_for_pairs(spark, fixture_tables, monkeypatch):
+    cand, pv, queries = fixture_tables
+    resumes = spark.createDataFrame(
+        [(1, DS, None), (2, DS, "Austin"), (3, DA, None)], "resume_id long, search_title string, city string"
+    )
+
+    def run():
+        pairs = sorted(tuple(r) for r in search.filter_candidates(resumes, cand).collect())
+        close = sorted(tuple(r) for r in search.high_similarity_pairs(queries, cand.select("id", "searchTitle"), pv, 0.5).collect())
+        return pairs, close
+
+    broadcast = run()
+    monkeypatch.setattr(search, "BROADCAST_QUERY_ROWS", 0)
+    monkeypatch.setattr(search, "SEARCH_SALT", 4)
+    assert run() == broadcast
+    assert len(broadcast[0]) == 5 + 5 + 1
