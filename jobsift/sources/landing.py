@@ -141,7 +141,12 @@ def scan_landed(spark: SparkSession, root: str, run_date: dt.date | None = None)
 
     Partition columns come from the folder names; ``run_date`` prunes folders.
     """
-    df = spark.read.schema(LANDED).json(root)
+    try:
+        df = spark.read.schema(LANDED).json(root)
+    except Exception as exc:  # nothing landed yet
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], LANDED)
+        raise
     if run_date is not None:
         df = df.where(F.col("run_date") == F.lit(run_date))
     return df
@@ -158,7 +163,14 @@ def scan_legacy(
     form equals the file name.  Only the requested date's folder is listed.
     """
     pattern = f"{root.rstrip('/')}/{run_date.isoformat() if run_date else '*'}/*.json"
-    files = spark.read.schema(RAW_POSTING_FIELDS).json(pattern).withColumn("__path", F.col("_metadata.file_path"))
+    try:
+        files = spark.read.schema(RAW_POSTING_FIELDS).json(pattern)
+    except Exception as exc:  # no file for the date (or at all)
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        extra = [T.StructField("run_date", T.DateType()), T.StructField("search_title", T.StringType())]
+        return spark.createDataFrame([], T.StructType(list(RAW_POSTING_FIELDS.fields) + extra))
+    files = files.withColumn("__path", F.col("_metadata.file_path"))
     titles = search_plan.select(
         F.col("search_title"), F.replace(F.col("search_title"), F.lit(" "), F.lit("")).alias("__stem")
     )

@@ -138,3 +138,11 @@ def test_snapshot_replace_and_empty_date(spark):
     # a write that never commits stays invisible
     df.withColumn("attempt", F.lit("unfinished")).write.mode("append").partitionBy("run_date", "attempt", "t").parquet(root)
     assert snapshots.read_snapshot(spark, root, schema).count() == 1
+
+
+def test_empty_landing_reads_as_empty(spark):
+    root = f"{tempfile.mkdtemp(prefix='empty-')}/none"
+    plan = spark.createDataFrame([("Data Scientist",)], "search_title string")
+    assert landing.scan_landed(spark, root).count() == 0
+    assert landing.scan_legacy(spark, root, plan, DAY).columns[-2:] == ["run_date", "search_title"]
+    assert landing.scan_legacy(spark, root, plan).count() == 0
