@@ -488,3 +488,33 @@ def skill_salary_premium(clean_raw: DataFrame, min_postings: int = 5, period: st
     return per_skill.join(title_mean, "search_title").withColumn(
         "premium", F.round(F.col("skill_average") - F.col("title_average"), 2)
     )
+
+
+def posting_lifetime(clean_raw: DataFrame) -> DataFrame:
+    """How long postings stay listed, per search title.
+
+    A posting's lifetime is the days from its first to its last sighting
+    (any title); a title counts each distinct posting it found once.
+    ``single_day_share`` is the share of those postings seen on one date only.
+    """
+    seen = clean_raw.where(F.col("job_id").isNotNull()).select("job_id", "search_title", "run_date")
+    per_job = (
+        seen.select("job_id", "run_date")
+        .distinct()
+        .groupBy("job_id")
+        .agg(
+            F.datediff(F.max("run_date"), F.min("run_date")).alias("__life"),
+            F.count(F.lit(1)).alias("__days"),
+        )
+    )
+    titles = seen.select("search_title", "job_id").distinct()
+    return (
+        titles.join(per_job, "job_id")
+        .groupBy("search_title")
+        .agg(
+            F.count(F.lit(1)).alias("jobs"),
+            F.round(F.avg("__life"), 2).alias("mean_lifetime_days"),
+            F.max("__life").alias("max_lifetime_days"),
+            F.round(F.avg((F.col("__days") == 1).cast("double")), 4).alias("single_day_share"),
+        )
+    )

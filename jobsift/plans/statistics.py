@@ -317,3 +317,18 @@ k AS (SELECT search_title, skill, count(DISTINCT job_id) AS postings, count(*) A
 SELECT k.search_title, skill, postings, rows, skill_average, title_average,
        round(skill_average - title_average, 2) AS premium
 FROM k JOIN t USING (search_title) WHERE postings >= 5"""
+
+
+def posting_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between first and last sighting of postings, per search title."""
+    return st.posting_lifetime(_clean_raw(spark, tables_dir))
+
+
+POSTING_LIFETIME_SQL = f"""
+WITH seen AS (SELECT job_id, search_title, run_date FROM {_CLEAN_RAW} WHERE job_id IS NOT NULL),
+j AS (SELECT job_id, date_diff('day', min(run_date), max(run_date)) AS life, count(DISTINCT run_date) AS days
+      FROM seen GROUP BY job_id),
+t AS (SELECT DISTINCT search_title, job_id FROM seen)
+SELECT search_title, count(*) AS jobs, round(avg(life), 2) AS mean_lifetime_days,
+       max(life) AS max_lifetime_days, round(avg(CASE WHEN days = 1 THEN 1.0 ELSE 0.0 END), 4) AS single_day_share
+FROM t JOIN j USING (job_id) GROUP BY search_title"""

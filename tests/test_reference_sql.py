@@ -64,6 +64,7 @@ CASES = {
     "salary_by_employment_type": (statistics.salary_by_employment_type, statistics.SALARY_BY_EMPLOYMENT_TYPE_SQL),
     "publisher_overlap": (statistics.publisher_overlap, statistics.PUBLISHER_OVERLAP_SQL),
     "skill_salary_premium": (statistics.skill_salary_premium, statistics.SKILL_SALARY_PREMIUM_SQL),
+    "posting_lifetime": (statistics.posting_lifetime, statistics.POSTING_LIFETIME_SQL),
 }
 
 
