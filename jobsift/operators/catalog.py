@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobsift.operators.cleaning import is_complete
+from jobsift.session import path_exists
 
 VERSIONS = "_commits"
 LATEST_FIELDS = [
@@ -100,6 +101,8 @@ class PostingCatalog:
         self.root = root.rstrip("/")
 
     def _commits(self) -> list[T.Row]:
+        if path_exists(self.spark, f"{self.root}/{VERSIONS}") is False:
+            return []
         try:
             rows = self.spark.read.schema(_COMMIT).json(f"{self.root}/{VERSIONS}").collect()
         except Exception as exc:  # nothing committed yet

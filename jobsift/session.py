@@ -60,3 +60,18 @@ def ship_package_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(jobsift)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, asked of the Hadoop file system Spark uses.
+
+    Returns None when the session offers no file-system access (a remote
+    session); callers then fall back to reading and handling a missing path.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(target.getFileSystem(conf).exists(target))
+    except Exception:  # no JVM gateway (remote session)
+        return None

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from jobsift.functions import postings as pf
 from jobsift.schemas import RAW_POSTING_FIELDS
+from jobsift.session import path_exists
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
@@ -141,6 +142,8 @@ def scan_landed(spark: SparkSession, root: str, run_date: dt.date | None = None)
 
     Partition columns come from the folder names; ``run_date`` prunes folders.
     """
+    if path_exists(spark, root) is False:
+        return spark.createDataFrame([], LANDED)
     try:
         df = spark.read.schema(LANDED).json(root)
     except Exception as exc:  # nothing landed yet
@@ -163,12 +166,15 @@ def scan_legacy(
     form equals the file name.  Only the requested date's folder is listed.
     """
     pattern = f"{root.rstrip('/')}/{run_date.isoformat() if run_date else '*'}/*.json"
+    extra = [T.StructField("run_date", T.DateType()), T.StructField("search_title", T.StringType())]
+    folder = f"{root.rstrip('/')}/{run_date.isoformat()}" if run_date else root
+    if path_exists(spark, folder) is False:
+        return spark.createDataFrame([], T.StructType(list(RAW_POSTING_FIELDS.fields) + extra))
     try:
         files = spark.read.schema(RAW_POSTING_FIELDS).json(pattern)
     except Exception as exc:  # no file for the date (or at all)
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        extra = [T.StructField("run_date", T.DateType()), T.StructField("search_title", T.StringType())]
         return spark.createDataFrame([], T.StructType(list(RAW_POSTING_FIELDS.fields) + extra))
     files = files.withColumn("__path", F.col("_metadata.file_path"))
     titles = search_plan.select(

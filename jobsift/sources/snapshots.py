@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobsift.session import path_exists
+
 MARKERS = "_committed"
 ATTEMPT = "attempt"
 # Up to this many dates per write, rows per date are counted during the write.
@@ -56,6 +58,8 @@ def _full_schema(schema: T.StructType) -> T.StructType:
 
 
 def _read_root(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    if path_exists(spark, root) is False:
+        return None
     try:
         return spark.read.schema(_full_schema(schema)).parquet(root)
     except Exception as exc:  # nothing written yet
@@ -108,6 +112,8 @@ def write_snapshot(
 
 def committed_dates(spark: SparkSession, root: str) -> DataFrame:
     """The visible attempt of each finished date: ``(run_date, attempt, rows, committed_at)``."""
+    if path_exists(spark, f"{root.rstrip('/')}/{MARKERS}") is False:
+        return spark.createDataFrame([], _MARKER_SCHEMA)
     try:
         markers = spark.read.schema(_MARKER_SCHEMA).json(f"{root.rstrip('/')}/{MARKERS}")
     except Exception as exc:  # no marker yet: nothing is finished

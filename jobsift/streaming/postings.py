@@ -29,6 +29,7 @@ from jobsift.functions import vectors as vf
 from jobsift.operators import cleaning, search, statistics
 from jobsift.operators.text import Vocabulary
 from jobsift.schemas import RAW_POSTINGS
+from jobsift.session import path_exists
 from jobsift.sources import landing
 
 API_RESPONSES = T.StructType(
@@ -60,6 +61,8 @@ def _batch_folder(root: str, batch_id: int) -> str:
 def _earlier_batches(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """Rows written by batches before ``batch_id`` (none yet: empty)."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    if path_exists(spark, root) is False:
+        return spark.createDataFrame([], full)
     try:
         df = spark.read.schema(full).parquet(root)
     except Exception as exc:  # no batch written yet
