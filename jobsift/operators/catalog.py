@@ -35,6 +35,31 @@ LATEST_FIELDS = [
     "job_min_salary",
     "job_max_salary",
 ]
+# Stored catalog rows: the latest version, its recency key and the sets seen.
+PARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("job_id", T.StringType()),
+        T.StructField(
+            "latest",
+            T.StructType(
+                [T.StructField(f, T.DoubleType() if f.endswith("salary") else T.StringType()) for f in LATEST_FIELDS]
+            ),
+        ),
+        T.StructField(
+            "latest_key",
+            T.StructType(
+                [
+                    T.StructField("d", T.IntegerType()),
+                    T.StructField("t", T.LongType()),
+                    T.StructField("s", T.StringType()),
+                ]
+            ),
+        ),
+        T.StructField("dates", T.ArrayType(T.DateType())),
+        T.StructField("digests", T.ArrayType(T.StringType())),
+        T.StructField("search_titles", T.ArrayType(T.StringType())),
+    ]
+)
 _COMMIT = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -121,7 +146,7 @@ class PostingCatalog:
         commits = self._commits()
         if not commits:
             return None
-        return self.spark.read.parquet(f"{self.root}/version={commits[-1].version}")
+        return self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self.root}/version={commits[-1].version}")
 
     def pending(self, source_counts: dict[dt.date, int]) -> list[dt.date]:
         """Dates not merged yet, or with more source rows than when merged (late rows)."""
@@ -147,10 +172,7 @@ class PostingCatalog:
     def read(self) -> DataFrame:
         parts = self.parts()
         if parts is None:
-            schema = "job_id string, latest struct<employer_name:string,job_title:string,job_apply_link:string," \
-                     "job_description:string,job_min_salary:double,job_max_salary:double>, dates array<date>, " \
-                     "digests array<string>, search_titles array<string>"
-            parts = self.spark.createDataFrame([], schema)
+            parts = self.spark.createDataFrame([], PARTS_SCHEMA)
         return catalog_view(parts)
 
 

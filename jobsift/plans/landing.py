@@ -28,7 +28,7 @@ def fetch_and_land(spark: SparkSession, responses: DataFrame, root: str) -> tupl
     dates = [r.run_date for r in responses.select("run_date").distinct().collect()]
     landing.land_postings(postings, root, dates)
     landed = landing.scan_landed(spark, root).where(F.col("run_date").isin(dates))
-    return landed, spark.read.parquet(quarantine_path)
+    return landed, spark.read.schema(quarantine.schema).parquet(quarantine_path)
 
 
 def fetch_and_land_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

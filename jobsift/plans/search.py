@@ -165,7 +165,8 @@ def explain_matches_generated(spark: SparkSession, tables_dir: str) -> DataFrame
     generated = explain.generate_explanations(prompts, explain.template_generator, calls_per_second=50.0)
     path = work_dir(spark, "generated_explanations")
     generated.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("resume_id", "rank", "id", "prompt", F.col("explanation").alias("matching_points"))
+    written = spark.read.schema(generated.schema).parquet(path)
+    return written.select("resume_id", "rank", "id", "prompt", F.col("explanation").alias("matching_points"))
 
 
 def recommend_frame(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, k: int = 3) -> DataFrame:

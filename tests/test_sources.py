@@ -146,3 +146,13 @@ def test_empty_landing_reads_as_empty(spark):
     assert landing.scan_landed(spark, root).count() == 0
     assert landing.scan_legacy(spark, root, plan, DAY).columns[-2:] == ["run_date", "search_title"]
     assert landing.scan_legacy(spark, root, plan).count() == 0
+
+
+def test_fetch_and_land_with_nothing_to_quarantine(spark):
+    from jobsift.plans.landing import fetch_and_land
+
+    root = f"{tempfile.mkdtemp(prefix='land-')}/landing"
+    df = spark.createDataFrame([_response(1, 1, 200, _good([{"job_id": "a"}]))], API_RESPONSES)
+    landed, quarantine = fetch_and_land(spark, df, root)
+    assert [r.job_id for r in landed.collect()] == ["a"]
+    assert quarantine.count() == 0 and "problem" in quarantine.columns
