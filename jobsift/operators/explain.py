@@ -14,7 +14,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions import text as tx
@@ -122,3 +122,37 @@ def generate_explanations(
             yield batch.assign(explanation=out)
 
     return prompts.repartition(max_parallel).mapInPandas(run, schema)
+
+
+def resume_skill_gaps(resumes: DataFrame, clean_raw: DataFrame, vocabulary, top: int = 5) -> DataFrame:
+    """Per resume, the ``top`` skills most demanded by its wanted title that it lacks.
+
+    Demand is the number of distinct clean postings of the title listing the
+    skill (lower-cased, trimmed).  A skill is covered when every word of it,
+    cleaned like the text, is among the resume's cleaned words; skills with
+    no words after cleaning are left out.  Ties go by skill name.  The
+    resume side joins the per-title skill table, which holds one row per
+    distinct (title, skill) whatever the posting count.
+    """
+    listed = F.array_distinct(
+        F.filter(F.transform(F.col("job_required_skills"), lambda s: F.lower(F.trim(s))), lambda s: s.isNotNull() & (s != ""))
+    )
+    demand = (
+        clean_raw.select("search_title", "job_id", F.explode(listed).alias("skill"))
+        .groupBy("search_title", "skill")
+        .agg(F.count_distinct("job_id").alias("postings"))
+    )
+    demand = vocabulary.with_clean_tokens(demand, "skill", "__skill_words").where(F.size("__skill_words") > 0)
+    people = resumes.where(F.col("search_title").isNotNull()).select("resume_id", "search_title", "resume_text")
+    people = vocabulary.with_clean_tokens(people, "resume_text", "__words").select(
+        "resume_id", "search_title", F.array_distinct(F.coalesce(F.col("__words"), F.array().cast("array<string>"))).alias("__words")
+    )
+    gaps = people.join(demand, "search_title").where(
+        ~F.forall(F.col("__skill_words"), lambda w: F.array_contains(F.col("__words"), w))
+    )
+    w = Window.partitionBy("resume_id").orderBy(F.desc("postings"), F.asc("skill"))
+    return (
+        gaps.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= top)
+        .select("resume_id", "rank", "skill", "postings")
+    )

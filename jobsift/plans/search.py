@@ -331,3 +331,27 @@ WITH {sq.explained_hits_ctes(MODEL_DIMS)}
 SELECT resume_id, rank, companyName, title, round(similarity_score, 2) AS score, location, salary, jobUrl,
        {sq.MATCHING_POINTS} AS matching_points
 FROM explained"""
+
+
+def resume_skill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per resume, the five most demanded skills of its wanted title it does not mention."""
+    raw = tables.read_table(spark, tables_dir, tables.RAW_POSTINGS).where(is_complete())
+    resumes = tables.read_table(spark, tables_dir, tables.RESUMES)
+    return explain.resume_skill_gaps(resumes, raw, tables.vocabulary(spark, tables_dir))
+
+
+RESUME_SKILL_GAPS_SQL = f"""
+WITH {sq.VOCABULARY_CTE},
+s AS (SELECT search_title, job_id,
+             unnest(list_distinct(list_filter(list_transform(job_required_skills, lambda x: lower(trim(x))),
+                                              lambda x: x IS NOT NULL AND x <> ''))) AS skill
+      FROM job_postings_raw WHERE {sq.COMPLETE}),
+k AS (SELECT search_title, skill, count(DISTINCT job_id) AS postings FROM s GROUP BY ALL),
+kw AS (SELECT k.*, {sq.lemmatized(sq.without_stop_words(sq.tokens('skill')))} AS sw FROM k, vocab),
+r AS (SELECT resume_id, search_title,
+             list_distinct(coalesce({sq.lemmatized(sq.without_stop_words(sq.tokens('resume_text')))}, [])) AS rw
+      FROM resumes, vocab WHERE search_title IS NOT NULL),
+g AS (SELECT r.resume_id, kw.skill, kw.postings FROM r JOIN kw USING (search_title)
+      WHERE len(kw.sw) > 0 AND NOT list_has_all(r.rw, kw.sw)),
+o AS (SELECT *, CAST(row_number() OVER (PARTITION BY resume_id ORDER BY postings DESC, skill) AS INT) AS rank FROM g)
+SELECT resume_id, rank, skill, postings FROM o WHERE rank <= 5"""
