@@ -34,3 +34,31 @@ def test_generator_runs_once_per_prompt_within_the_rate(spark):
     assert rows == {**{i: f"PROMPT {i}" for i in range(8)}, 8: None}
     # 9 prompts over at most 2 tasks, each waiting 0.25 s between calls
     assert elapsed >= 0.25 * (9 // 2 - 1)
+
+
+def test_resume_skill_gaps(spark):
+    from jobsift.operators.text import Vocabulary
+    from rows import raw, vocabulary_tables
+
+    vocab = Vocabulary.from_tables(*vocabulary_tables(spark))
+    postings = raw(
+        spark,
+        [
+            {"job_id": "p1", "job_required_skills": ["SQL", "Vector Search", "spark", " sql "]},
+            {"job_id": "p2", "job_required_skills": ["sql", "Airflow", "the"]},
+            {"job_id": "p2", "job_required_skills": ["sql"]},
+            {"job_id": "p3", "job_required_skills": ["airflow"], "search_title": "Data Analyst"},
+        ],
+    )
+    # made-up resume texts
+    resumes = spark.createDataFrame(
+        [(1, "I use Spark and vector tools", "Data Scientist"), (2, None, "Data Scientist"), (3, "sql", None)],
+        "resume_id long, resume_text string, search_title string",
+    )
+    got = {}
+    for r in explain.resume_skill_gaps(resumes, postings, vocab).collect():
+        got.setdefault(r.resume_id, []).append((r.rank, r.skill, r.postings))
+    assert got == {
+        1: [(1, "sql", 2), (2, "airflow", 1), (3, "vector search", 1)],
+        2: [(1, "sql", 2), (2, "airflow", 1), (3, "spark", 1), (4, "vector search", 1)],
+    }
