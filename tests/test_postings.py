@@ -107,3 +107,13 @@ def test_repeated_rows_and_new_jobs(spark):
     assert vol[(d2, "Data Scientist")] == 0 and vol[(d1, "Data Analyst")] == 1
     overlap = statistics.search_title_overlap(df).collect()
     assert overlap == [] or all(r.shared_jobs >= 1 for r in overlap)
+
+
+def test_union_feeds_by_name(spark):
+    full = raw(spark, [{"job_id": "a", "job_is_remote": True, "job_required_skills": ["sql"]}])
+    reduced = raw(spark, [{"job_id": "b", "search_title": "Data Analyst"}, {"job_id": "b", "search_title": "Data Analyst"}])
+    reduced = reduced.drop("job_is_remote", "job_required_skills").select(*reversed(reduced.drop("job_is_remote", "job_required_skills").columns))
+    out = cleaning.union_feeds(full, reduced).select(full.columns)
+    rows = sorted((r.job_id, r.job_is_remote, r.job_required_skills) for r in out.collect())
+    assert rows == [("a", True, ["sql"]), ("b", None, None), ("b", None, None)]
+    assert out.schema == full.schema
