@@ -1,10 +1,10 @@
-"""Tokenizing long texts through a table of their space-separated chunks.
+"""Tokenizing long texts through a table of their chunks between spaces.
 
-Byte-level BPE with the usual split pattern never joins a space to the
-characters before it, so a text's ids are those of its chunks in order, each
-taken with the space in front of it.  Chunks repeat a lot; each distinct one
-is tokenized once and looked up from then on.  The one exception, a white-space
-run that a chunk border would cut, is recognized and cut elsewhere.
+Byte-level BPE with the usual split pattern never joins a space or line end to
+the characters before it, so a text's ids are those of its chunks in order, each
+taken with the white space in front of it.  Chunks repeat a lot; each distinct
+one is tokenized once and looked up from then on.  The one exception, a run of
+white space that a chunk border would cut, is recognized and cut elsewhere.
 """
 
 from __future__ import annotations
@@ -13,43 +13,71 @@ import re
 from array import array
 from collections.abc import Callable
 
-#: A chunk border inside a white-space run, where cutting could change the ids.
-CUT_RUN = re.compile(r"\s (?:\s|\Z)")
+#: A chunk border beside other white space, where cutting could change the ids.
+CUT_RUN = re.compile(r"\s[ \n]|[ \n](?:\s|\Z)")
 #: Borders that are right for any text: a space with no white space before it.
 SAFE_BORDER = re.compile(r"(?<=\S) ")
 
 
-class ChunkedTokenizer(dict):
+#: Marks that often follow a word directly; the split pattern makes each a word of its own there.
+MARKS = ".,;:!?"
+
+
+class Chunks(dict):
+    """Packed ids of chunks by their text without the white-space character in front of them."""
+
+    def __init__(self, tokenize: Callable[[str], list[int]], space: str):
+        super().__init__()
+        self.tokenize = tokenize
+        self.space = space
+        self.marks = {mark: pack(tokenize(mark)) for mark in MARKS}
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk[-1:] in self.marks and chunk[:-1].isalpha():
+            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
+        else:
+            ids = pack(self.tokenize(self.space + chunk))
+        self[chunk] = ids
+        return ids
+
+
+def pack(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
+class ChunkedTokenizer:
     """Ids of whole texts, as little-endian unsigned 32-bit integers.
 
     ``tokenize`` gives the ids of a string.  ``special`` is a string that the
-    vocabulary holds as one token, ``special_id``; it is cut out first.  The
-    mapping itself holds the ids of each chunk that followed a space; it is
-    emptied between texts once it has more than ``limit`` entries.
+    vocabulary holds as one token, ``special_id``; it is cut out first.  Known
+    chunks are forgotten between texts once there are more than ``limit``.
     """
 
-    def __init__(self, tokenize: Callable[[str], list[int]], special: str, special_id: int, limit: int = 600_000):
-        super().__init__()
+    def __init__(self, tokenize: Callable[[str], list[int]], special: str, special_id: int, limit: int = 1_000_000):
         self.tokenize = tokenize
         self.special = special
-        self.special_id = array("I", [special_id]).tobytes()
+        self.special_id = pack([special_id])
         self.limit = limit
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self[chunk] = array("I", self.tokenize(" " + chunk)).tobytes()
-        return ids
+        self.after_space, self.after_line = Chunks(tokenize, " "), Chunks(tokenize, "\n")
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids; a null text has none."""
         if not text:
             return b""
-        if len(self) > self.limit:
-            self.clear()
+        if len(self.after_space) + len(self.after_line) > self.limit:
+            self.after_space.clear()
+            self.after_line.clear()
         if self.special in text:
             return self.special_id.join(map(self._encode_plain, text.split(self.special)))
         return self._encode_plain(text)
 
     def _encode_plain(self, text: str) -> bytes:
-        chunks = SAFE_BORDER.split(text) if CUT_RUN.search(text) else text.split(" ")
-        first = array("I", self.tokenize(chunks[0])).tobytes() if chunks[0] else b""
-        return first + b"".join(map(self.__getitem__, chunks[1:]))
+        if CUT_RUN.search(text):
+            first, *rest = SAFE_BORDER.split(text)
+            return pack(self.tokenize(first)) + b"".join(map(self.after_space.__getitem__, rest))
+        ids = []
+        for number, line in enumerate(text.split("\n")):
+            first, *rest = line.split(" ")
+            ids.append(self.after_line[first] if number else pack(self.tokenize(first)))
+            ids.extend(map(self.after_space.__getitem__, rest))
+        return b"".join(ids)
