@@ -13,38 +13,35 @@ import re
 from array import array
 from collections.abc import Callable
 
-#: A chunk border beside other white space, where cutting could change the ids.
-CUT_RUN = re.compile(r"\s[ \n]|[ \n](?:\s|\Z)")
-#: Borders that are right for any text: a space with no white space before it.
-SAFE_BORDER = re.compile(r"(?<=\S) ")
-
-
+#: White space other than the two characters that texts are cut at.
+OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+#: A border that is right for any text: a space alone between two words.
+SAFE_BORDER = re.compile(r"(?<=\S) (?=\S)")
 #: Marks that often follow a word directly; the split pattern makes each a word of its own there.
 MARKS = ".,;:!?"
 
 
+def pack(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class Chunks(dict):
-    """Packed ids of chunks by their text without the white-space character in front of them."""
+    """Packed ids of chunks: those that followed a space without it, those that followed a line end with it."""
 
-    def __init__(self, tokenize: Callable[[str], list[int]], space: str):
+    def __init__(self, tokenize: Callable[[str], list[int]]):
         super().__init__()
         self.tokenize = tokenize
-        self.space = space
         self.marks = {mark: pack(tokenize(mark)) for mark in MARKS}
 
     def __missing__(self, chunk: str) -> bytes:
         if chunk[-1:] in self.marks and chunk[:-1].isalpha():
             ids = self[chunk[:-1]] + self.marks[chunk[-1]]
         else:
-            ids = pack(self.tokenize(self.space + chunk))
+            ids = pack(self.tokenize(chunk if chunk[:1] == "\n" else " " + chunk))
         self[chunk] = ids
         return ids
 
 
-def pack(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
-
-
 class ChunkedTokenizer:
     """Ids of whole texts, as little-endian unsigned 32-bit integers.
 
@@ -58,26 +55,21 @@ class ChunkedTokenizer:
         self.special = special
         self.special_id = pack([special_id])
         self.limit = limit
-        self.after_space, self.after_line = Chunks(tokenize, " "), Chunks(tokenize, "\n")
+        self.chunks = Chunks(tokenize)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids; a null text has none."""
         if not text:
             return b""
-        if len(self.after_space) + len(self.after_line) > self.limit:
-            self.after_space.clear()
-            self.after_line.clear()
+        if len(self.chunks) > self.limit:
+            self.chunks.clear()
         if self.special in text:
             return self.special_id.join(map(self._encode_plain, text.split(self.special)))
         return self._encode_plain(text)
 
     def _encode_plain(self, text: str) -> bytes:
-        if CUT_RUN.search(text):
-            first, *rest = SAFE_BORDER.split(text)
-            return pack(self.tokenize(first)) + b"".join(map(self.after_space.__getitem__, rest))
-        ids = []
-        for number, line in enumerate(text.split("\n")):
-            first, *rest = line.split(" ")
-            ids.append(self.after_line[first] if number else pack(self.tokenize(first)))
-            ids.extend(map(self.after_space.__getitem__, rest))
-        return b"".join(ids)
+        chunks = text.replace("\n", " \n").split(" ")
+        # As many words as chunks, and no other white space: every border stands alone between two words.
+        if len(chunks) != len(text.split()) or any(space in text for space in OTHER_SPACE):
+            chunks = SAFE_BORDER.split(text)
+        return pack(self.tokenize(chunks[0])) + b"".join(map(self.chunks.__getitem__, chunks[1:]))

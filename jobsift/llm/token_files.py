@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm import ans
+from jobsift.llm.byte_bpe import byte_characters, default_vocabulary
 from jobsift.llm.chunked_text import ChunkedTokenizer
 from jobsift.llm.frames import read
 from jobsift.session import work_dir
@@ -41,7 +42,12 @@ def library_tokenizer(path: str) -> ChunkedTokenizer:
         tokenizer.no_padding()
         special_id, special = next(iter(tokenizer.get_added_tokens_decoder().items()))
 
+        model, characters = tokenizer.model, byte_characters()
+
         def tokenize(text: str) -> list[int]:
+            # A word of letters needs no splitting: the model takes it as it is, a character for each byte.
+            if text[:1] == " " and text[1:].isalpha():
+                return [token.id for token in model.tokenize(text.encode().decode("latin-1").translate(characters))]
             return tokenizer.encode(text, add_special_tokens=False).ids
 
         _LOADED[path] = ChunkedTokenizer(tokenize, special.content, special_id)
@@ -136,7 +142,6 @@ def _documents(spark: SparkSession, path: str, field: str, value, kind: pa.DataT
 
 def token_file_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ``documents`` as token files and read back each document's place, length and checksum."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = work_dir(spark, "token-files")
-    write_tokens(read(spark, tables_dir, "documents"), path, vocabulary, end_id=2)
+    write_tokens(read(spark, tables_dir, "documents"), path, default_vocabulary(), end_id=2)
     return _documents(spark, path, "ids_crc32 long", lambda ids: zlib.crc32(ids), pa.int64())
