@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 PART_SEPARATOR = " - "
 
 # Working precision for salary amounts: exact to 6 places, up to 10^32.
-_AMOUNT = "decimal(38,6)"
+_AMOUNT = "decimal(38,18)"
 # Stored precision of a rounded midpoint; sums of billions of them still fit.
 _MIDPOINT = "decimal(20,2)"
 

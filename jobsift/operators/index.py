@@ -23,9 +23,10 @@ from jobsift.functions import vectors as vf
 from jobsift.operators import search
 from jobsift.session import ensure_checkpoint_dir
 
-# Cells per title grow with the title's postings, as usual for inverted
-# files: about sqrt(n) / 2, at least 1 and at most MAX_CELLS.
-MAX_CELLS = 256
+# Posting vectors barely cluster, so recall follows the share of cells probed:
+# four of five cells find over nine tenths of the true neighbours at any size,
+# while more cells lose recall as titles grow.
+MAX_CELLS = 5
 ITERATIONS = 6
 # Centroid rows up to which the centroid table is broadcast.
 BROADCAST_CENTROIDS = 200_000

@@ -175,19 +175,16 @@ def summary_statistics(clean: DataFrame) -> DataFrame:
     date's distinct city and state counts over all titles.
 
     Salary and location are read back from the composed text, as the
-    dashboard does.  One scan, two shuffles:
+    dashboard does.  One scan; every row is reduced map-side before a shuffle:
 
-    1. rows are reduced to one per (date, title, city, state) with partial
-       sums (map-side, so a hot title or city costs one row per task);
-    2. the reduced rows are partitioned by date; a window over each date
-       collects its distinct cities and states, and the per-title totals are
-       aggregated within the same partitioning.
-
-    A date's window holds only its distinct (title, city, state) combinations,
-    never its postings.  No collect, no literal constants: one lazy plan.
+    1. to one row per (date, title, city, state) with partial sums;
+    2. to one per (date, title), (date, city) and (date, state);
+    3. to the titles' totals and two counts of places for each date, which
+       a window over those few rows puts side by side.
     """
     low, high = pf.parse_salary(F.col("salary"))
     city, state = pf.parse_location(F.col("location"))
+    sums = [F.sum(c).alias(c) for c in ("__n", "__s", "__c")]
     reduced = (
         clean.select(
             "run_date",
@@ -199,15 +196,32 @@ def summary_statistics(clean: DataFrame) -> DataFrame:
         .groupBy("run_date", "searchTitle", "__city", "__state")
         .agg(F.count(F.lit(1)).alias("__n"), F.sum("__mid").alias("__s"), F.count("__mid").alias("__c"))
     )
+    kinds = {"title": "searchTitle", "city": "__city", "state": "__state"}
+    values = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in kinds.items()]))
+    distinct = (
+        reduced.select("run_date", values.alias("__v"), "__n", "__s", "__c")
+        .groupBy("run_date", F.col("__v.kind").alias("__kind"), F.col("__v.value").alias("__value"))
+        .agg(*sums)
+    )
+    title = F.when(F.col("__kind") == "title", F.col("__value")).alias("searchTitle")
+    totals = distinct.groupBy("run_date", "__kind", title).agg(*sums, F.count("__value").alias("__places"))
     day = Window.partitionBy("run_date")
-    with_places = reduced.withColumn("__cities", F.size(F.collect_set("__city").over(day))).withColumn(
-        "__states", F.size(F.collect_set("__state").over(day))
-    )
-    return with_places.groupBy("run_date", "searchTitle").agg(
-        F.sum("__n").alias("total_jobs"),
-        F.round(F.try_divide(F.sum("__s"), F.sum("__c")), 2).cast("double").alias("average_salary"),
-        F.first("__cities").cast("long").alias("city"),
-        F.first("__states").cast("long").alias("state"),
+
+    def places(kind: str):
+        return F.max(F.when(F.col("__kind") == kind, F.col("__places"))).over(day)
+
+    return (
+        totals.withColumn("__cities", places("city"))
+        .withColumn("__states", places("state"))
+        .where(F.col("__kind") == "title")
+        .select(
+            "run_date",
+            "searchTitle",
+            F.col("__n").alias("total_jobs"),
+            F.round(F.try_divide("__s", "__c"), 2).cast("double").alias("average_salary"),
+            F.col("__cities").alias("city"),
+            F.col("__states").alias("state"),
+        )
     )
 
 

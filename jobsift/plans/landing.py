@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsift.schemas import RAW_FIELD_NAMES
 from jobsift.session import work_dir
 from jobsift.sources import landing, tables
+from jobsift.sources.snapshots import read_snapshot, write_snapshot
 
 
 def landing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,13 +23,12 @@ def fetch_and_land(spark: SparkSession, responses: DataFrame, root: str) -> tupl
     """
     postings, quarantine = landing.parse_api_responses(responses)
     quarantine_path = f"{root.rstrip('/')}/_quarantine"
-    quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
-        quarantine_path
-    )
     dates = [r.run_date for r in responses.select("run_date").distinct().collect()]
+    write_snapshot(quarantine, quarantine_path, dates)  # a date without bad responses loses its old ones
     landing.land_postings(postings, root, dates)
     landed = landing.scan_landed(spark, root).where(F.col("run_date").isin(dates))
-    return landed, spark.read.schema(quarantine.schema).parquet(quarantine_path)
+    kept = read_snapshot(spark, quarantine_path, quarantine.drop("run_date").schema).select(quarantine.columns)
+    return landed, kept
 
 
 def fetch_and_land_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobsift.operators import catalog as cat
 from jobsift.operators import cleaning, statistics
@@ -23,6 +24,9 @@ from jobsift.sources import tables
 from jobsift.sources.snapshots import clear_staging, committed_dates, read_snapshot, write_snapshot
 
 DATASETS = ("clean_postings", "embedded_postings", "summary_statistics")
+# Beside them: how many raw rows each finished date was made from.
+SOURCE_ROWS = "source_rows"
+_SOURCE_ROWS_SCHEMA = T.StructType([T.StructField("source_rows", T.LongType())])
 VECTOR_MODEL = "enc-v2"
 VECTOR_DIMS = 64
 
@@ -31,13 +35,10 @@ def _dataset_root(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def finished_dates(spark: SparkSession, root: str) -> set[dt.date]:
-    """Dates committed in every dataset of a refresh root."""
-    sets = [
-        {r.run_date for r in committed_dates(spark, _dataset_root(root, name)).select("run_date").collect()}
-        for name in DATASETS
-    ]
-    return set.intersection(*sets)
+def finished_dates(spark: SparkSession, root: str) -> dict[dt.date, int]:
+    """Dates whose datasets are all committed, with the raw rows that they were made from."""
+    done = read_snapshot(spark, _dataset_root(root, SOURCE_ROWS), _SOURCE_ROWS_SCHEMA)
+    return {r.run_date: r.source_rows for r in done.collect()}
 
 
 def refresh(
@@ -49,16 +50,20 @@ def refresh(
     run_dates: list[dt.date] | None = None,
     clear_clean_after: bool = False,
 ) -> DataFrame:
-    """Write the clean, embedded and statistics snapshots of each unfinished date.
+    """Write the clean, embedded and statistics snapshots of each date that needs them.
 
-    Returns the manifest ``(run_date, dataset, rows)`` of the requested dates
+    Dates named in ``run_dates`` are always written; without it, those whose raw
+    rows have changed in number since, so late rows are taken in.  Returns the manifest ``(run_date, dataset, rows)`` of the requested dates
     (default: every date in ``raw``), read from the commit markers.  With
     ``clear_clean_after`` the clean snapshot of each processed date is
     replaced by an empty one once its statistics are committed (the clean
     postings then act as staging).
     """
-    dates = run_dates or sorted(r.run_date for r in raw.select("run_date").distinct().collect())
-    todo = sorted(set(dates) - finished_dates(spark, root))
+    arrived = raw.where(F.col("run_date").isin(run_dates)) if run_dates else raw
+    arrived = {r["run_date"]: r["count"] for r in arrived.groupBy("run_date").count().collect()}
+    dates = run_dates or sorted(arrived)
+    finished = {} if run_dates else finished_dates(spark, root)
+    todo = sorted(day for day in set(dates) if finished.get(day) != arrived.get(day, 0))
     if todo:
         day_raw = raw.where(F.col("run_date").isin(todo))
         clean_root = _dataset_root(root, "clean_postings")
@@ -73,6 +78,9 @@ def refresh(
         embedded = clean.join(vectors, "id").select(*CLEAN_COLUMNS, "model", "embedding")
         write_snapshot(embedded, _dataset_root(root, "embedded_postings"), todo)
         write_snapshot(statistics.summary_statistics(clean), _dataset_root(root, "summary_statistics"), todo)
+        # Last, so that a run stopped before this point is done again.
+        counted = spark.createDataFrame([(day, arrived.get(day, 0)) for day in todo], "run_date date, source_rows long")
+        write_snapshot(counted, _dataset_root(root, SOURCE_ROWS), todo)
         if clear_clean_after:
             for day in todo:
                 clear_staging(spark, clean_root, clean_schema, day, partition_by=("searchTitle",))

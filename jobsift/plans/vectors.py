@@ -22,8 +22,8 @@ def validate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = tables.read_table(spark, tables_dir, tables.RAW_POSTINGS)
     checked = vx.validate_vectors(vectors, raw.select("job_id"))
     path = work_dir(spark, "vector_quarantine")
-    checked.write.mode("overwrite").partitionBy("status").parquet(path)
-    return spark.read.schema(checked.schema).parquet(path).select("job_id", "model", "dims", "status")
+    checked.where(F.col("status") != "ok").write.partitionBy("status").parquet(path)
+    return checked.select("job_id", "model", "dims", "status")
 
 
 def hashed_text_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,16 +10,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.resumes import ocr_text
 from jobsift.schemas import OCR_PAGE_FILE
 
 
+def decoded(path: Column) -> Column:
+    """A file path or name as it was written; Spark's file metadata percent-encodes it."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def scan_text_resumes(spark: SparkSession, path: str) -> DataFrame:
     """``(resume_id, file_name, resume_text)`` of every text file under ``path``."""
-    df = spark.read.text(path, wholetext=True).withColumn("file_name", F.col("_metadata.file_name"))
+    df = spark.read.text(path, wholetext=True).withColumn("file_name", decoded(F.col("_metadata.file_name")))
     return df.select(
         F.regexp_extract("file_name", r"^(.*?)(\.[^.]*)?$", 1).alias("resume_id"),
         "file_name",

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from jobsift.functions import postings as pf
 from jobsift.schemas import RAW_POSTING_FIELDS
 from jobsift.session import path_exists
+from jobsift.sources.files import decoded
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
@@ -176,7 +177,7 @@ def scan_legacy(
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], T.StructType(list(RAW_POSTING_FIELDS.fields) + extra))
-    files = files.withColumn("__path", F.col("_metadata.file_path"))
+    files = files.withColumn("__path", decoded(F.col("_metadata.file_path")))
     titles = search_plan.select(
         F.col("search_title"), F.replace(F.col("search_title"), F.lit(" "), F.lit("")).alias("__stem")
     )

@@ -117,3 +117,8 @@ def test_union_feeds_by_name(spark):
     rows = sorted((r.job_id, r.job_is_remote, r.job_required_skills) for r in out.collect())
     assert rows == [("a", True, ["sql"]), ("b", None, None), ("b", None, None)]
     assert out.schema == full.schema
+
+
+def test_amounts_round_once(spark):
+    df = spark.createDataFrame([(0.0149999999, 26.7549999999)], "lo double, hi double")
+    assert df.select(pf.compose_salary(F.col("lo"), F.col("hi"))).first()[0] == "0.01 - 26.75"

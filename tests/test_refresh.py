@@ -41,7 +41,21 @@ def test_refresh_is_rerunnable(spark):
     got = {(r.run_date, r.dataset): r.rows for r in first.collect()}
     assert got[(D1, "clean_postings")] == 2 and got[(D2, "clean_postings")] == 2 and got[(D3, "clean_postings")] == 0
     assert got[(D1, "embedded_postings")] == 1 and got[(D2, "summary_statistics")] == 1
-    assert refresh.finished_dates(spark, root) == {D1, D2, D3}
+    assert refresh.finished_dates(spark, root) == {D1: 2, D2: 3, D3: 1}
+
+
+def test_refresh_takes_late_rows(spark):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    vectors = spark.createDataFrame([("a", "enc-v2", [1.0] * 64)], "job_id string, model string, embedding array<float>")
+    vocab = Vocabulary.from_tables(*vocabulary_tables(spark))
+
+    def rows(late, **options):
+        landed = raw(spark, [{"job_id": i, "run_date": D1} for i in ["a", "b"][: 2 if late else 1]])
+        return {r.dataset: r.rows for r in refresh.refresh(spark, landed, vectors, vocab, root, **options).collect()}
+
+    assert rows(late=False)["clean_postings"] == 1
+    assert rows(late=True)["clean_postings"] == 2
+    assert rows(late=False, run_dates=[D1])["clean_postings"] == 1
 
 
 def test_catalog_merge_is_idempotent_and_order_free(spark):

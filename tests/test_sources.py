@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import resumes as rs
 from jobsift.schemas import OCR_PAGE_FILE
-from jobsift.sources import landing, snapshots
+from jobsift.sources import files, landing, snapshots
 from jobsift.streaming.postings import API_RESPONSES
 
 DAY = dt.date(2026, 9, 1)
@@ -156,3 +156,9 @@ def test_fetch_and_land_with_nothing_to_quarantine(spark):
     landed, quarantine = fetch_and_land(spark, df, root)
     assert [r.job_id for r in landed.collect()] == ["a"]
     assert quarantine.count() == 0 and "problem" in quarantine.columns
+
+
+def test_file_names_are_read_as_written(spark, tmp_path):
+    (tmp_path / "Jane Roe+1%.txt").write_text("made-up resume")
+    row = files.scan_text_resumes(spark, str(tmp_path)).first()
+    assert (row.resume_id, row.file_name) == ("Jane Roe+1%", "Jane Roe+1%.txt")
