@@ -82,6 +82,7 @@ def start_clean_postings(
     checkpoint: str,
     vocabulary: Vocabulary,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Clean arriving raw posting files into a Parquet table partitioned by run_date.
 
@@ -90,7 +91,7 @@ def start_clean_postings(
     """
     if not vocabulary.inline:
         raise ValueError("streaming cleaning needs a vocabulary small enough to inline")
-    clean = cleaning.clean_postings(read_arrivals(spark, source, RAW_POSTINGS), vocabulary)
+    clean = cleaning.clean_postings(read_arrivals(spark, source, RAW_POSTINGS, files_per_batch), vocabulary)
     writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("run_date")
     return _trigger(writer, available_now).start(sink)
 
@@ -144,7 +145,7 @@ def start_title_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
 
-    counts = title_counts(read_arrivals(spark, source, RAW_POSTINGS), state_horizon)
+    counts = title_counts(read_arrivals(spark, source, RAW_POSTINGS, files_per_batch), state_horizon)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
 
@@ -178,6 +179,7 @@ def start_job_alerts(
     posting_vectors: DataFrame,
     threshold: float = 0.9,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Alert each resume once per arriving posting of its title scoring >= ``threshold``.
 
@@ -187,7 +189,7 @@ def start_job_alerts(
     qualifying row of each (resume, posting) pair is kept and pairs alerted
     by earlier batches are dropped.
     """
-    arrivals = read_arrivals(spark, source, RAW_POSTINGS).where(cleaning.is_complete())
+    arrivals = read_arrivals(spark, source, RAW_POSTINGS, files_per_batch).where(cleaning.is_complete())
     postings = arrivals.select(
         F.col("job_id").alias("id"), F.col("search_title").alias("searchTitle"), "fetched_at"
     ).join(posting_vectors, "id")
@@ -217,7 +219,7 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_fetch_ingest(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Parse arriving API responses; land each (run_date, search_title, page) once.
 
@@ -244,7 +246,7 @@ def start_fetch_ingest(
         fresh.unpersist()
         checked.unpersist()
 
-    stream = read_arrivals(spark, source, API_RESPONSES)
+    stream = read_arrivals(spark, source, API_RESPONSES, files_per_batch)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
 
