@@ -12,7 +12,9 @@ higher-order array functions), so no row leaves the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+import zlib
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,25 +61,34 @@ def tokenize(normalized: Column) -> Column:
     return F.regexp_extract_all(normalized, F.lit(WORD), 0)
 
 
+def lookup(table: Mapping[str, str]) -> Callable[[Column], Column]:
+    """A function from a word column to its value in ``table``, null if it has none.
+
+    Spark searches a map entry by entry, so the words are spread by their CRC32
+    over as many small maps as there are words.  The maps travel as one JSON
+    text that the optimizer parses once into a constant.
+    """
+    size = max(1, len(table))
+    maps: list[dict[str, str]] = [{} for _ in range(size)]
+    for word in sorted(table):
+        maps[zlib.crc32(word.encode("utf-8")) % size][word] = table[word]
+    constant = F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
+    return lambda word: F.try_element_at(F.get(constant, F.crc32(word) % size), word)
+
+
 def remove_stop_words(tokens: Column, words: Iterable[str]) -> Column:
     """Drop tokens listed in ``words``; order and repeats are kept.
 
-    The list becomes a hash set (``InSet``), so each test is O(1).  Use it for
-    lists that are known to be small; ``operators.text`` chooses between this
-    and a join for tables of unknown size.
+    The list is held in the plan; see :func:`lookup`.
     """
-    words = sorted(set(words))
-    if not words:
-        return tokens
-    return F.filter(tokens, lambda t: ~t.isin(words))
+    found = lookup({w: "" for w in words})
+    return F.filter(tokens, lambda t: found(t).isNull())
 
 
 def lemmatize(tokens: Column, lexicon: Mapping[str, str]) -> Column:
     """Replace each token found in ``lexicon`` by its lemma."""
-    if not lexicon:
-        return tokens
-    table = F.create_map(*[F.lit(x) for kv in sorted(lexicon.items()) for x in kv])
-    return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(table, t), t))
+    lemma = lookup(lexicon)
+    return F.transform(tokens, lambda t: F.coalesce(lemma(t), t))
 
 
 def join_tokens(tokens: Column) -> Column:

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobsift.functions import text as tx
 from jobsift.session import ship_package_code
@@ -25,6 +26,7 @@ DEFAULT_PROMPT = (
     "Resume:\n{resume}\n\nJob description:\n{job}\n\n"
     "List two short bullet points naming keywords and skills found in both."
 )
+_RESUME_HEADING, _JOB_HEADING, _REQUEST = re.split(r"\{resume\}|\{job\}", DEFAULT_PROMPT)
 SHARED_KEYWORDS = 10
 
 _SLOT = re.compile(r"\{(resume|job)\}")
@@ -80,34 +82,36 @@ def explain_hits(hits: DataFrame, resume_tokens_col: str, clean_description_col:
 
 
 def template_generator(prompt: str) -> str:
-    """An offline generator: two bullets built from the prompt's own texts.
+    """An offline generator: two bullets built from the texts in a ``DEFAULT_PROMPT``.
 
     It stands in for a hosted language model, so the generated-explanation
     path can run without a network.
     """
-    parts = prompt.split("\n\n")
-    resume = set(parts[0].lower().split()) if parts else set()
-    job = parts[1].lower().split() if len(parts) > 1 else []
-    common = sorted({w for w in job if w in resume and w.isalpha()})[:5]
-    return f"- Both mention: {', '.join(common) or 'no common terms'}\n- Posting terms checked: {len(set(job))}"
+    # The posting's text is cleaned and has no line breaks, so the last heading is the template's own.
+    resume, _, rest = prompt.rpartition(_JOB_HEADING)
+    known = set(re.findall("[a-z]+", resume.removeprefix(_RESUME_HEADING).lower()))
+    job = set(re.findall("[a-z]+", rest.removesuffix(_REQUEST).lower()))
+    common = ", ".join(sorted(job & known)) or "no common terms"
+    return f"- Both mention: {common}\n- Posting terms checked: {len(job)}"
 
 
 def generate_explanations(
     prompts: DataFrame,
     generator: Callable[[str], str] = template_generator,
-    calls_per_second: float = 5.0,
+    calls_per_second: float | None = 5.0,
     max_parallel: int = 4,
 ) -> DataFrame:
     """Run ``generator`` on each ``prompt`` with a bounded total call rate.
 
     The prompts are spread over at most ``max_parallel`` tasks, and each
     task waits between calls, so the service sees at most ``calls_per_second``
-    calls per second in total.  Generation is a side effect that repeats when
+    calls per second in total.  With ``calls_per_second=None``, for generators
+    that run locally, neither limit applies.  Generation is a side effect that repeats when
     a task is retried, so callers should write the result before reusing it.
     """
     ship_package_code()
-    per_task_interval = max_parallel / calls_per_second if calls_per_second > 0 else 0.0
-    schema = prompts.schema.add("explanation", "string")
+    per_task_interval = max_parallel / calls_per_second if calls_per_second else 0.0
+    schema = T.StructType([*prompts.schema.fields, T.StructField("explanation", T.StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
@@ -121,11 +125,14 @@ def generate_explanations(
                 out.append(generator(prompt) if prompt is not None else None)
             yield batch.assign(explanation=out)
 
-    return prompts.repartition(max_parallel).mapInPandas(run, schema)
+    limited = prompts.repartition(max_parallel) if calls_per_second else prompts
+    return limited.mapInPandas(run, schema)
 
 
 def resume_skill_gaps(resumes: DataFrame, clean_raw: DataFrame, vocabulary, top: int = 5) -> DataFrame:
-    """Per resume, the ``top`` skills most demanded by its wanted title that it lacks.
+    """Per resume with text, the ``top`` skills most demanded by its wanted title that it lacks.
+
+    ``resumes`` has ``resume_id, searchTitle, resume_text``, as ``load_resumes`` gives them.
 
     Demand is the number of distinct clean postings of the title listing the
     skill (lower-cased, trimmed).  A skill is covered when every word of it,
@@ -143,9 +150,9 @@ def resume_skill_gaps(resumes: DataFrame, clean_raw: DataFrame, vocabulary, top:
         .agg(F.count_distinct("job_id").alias("postings"))
     )
     demand = vocabulary.with_clean_tokens(demand, "skill", "__skill_words").where(F.size("__skill_words") > 0)
-    people = resumes.where(F.col("search_title").isNotNull()).select("resume_id", "search_title", "resume_text")
+    people = resumes.where(F.col("searchTitle").isNotNull() & F.col("resume_text").isNotNull())
     people = vocabulary.with_clean_tokens(people, "resume_text", "__words").select(
-        "resume_id", "search_title", F.array_distinct(F.coalesce(F.col("__words"), F.array().cast("array<string>"))).alias("__words")
+        "resume_id", F.col("searchTitle").alias("search_title"), F.array_distinct("__words").alias("__words")
     )
     gaps = people.join(demand, "search_title").where(
         ~F.forall(F.col("__skill_words"), lambda w: F.array_contains(F.col("__words"), w))

@@ -21,6 +21,8 @@ Plan shape (see :func:`top_k_per_resume`):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,6 +171,51 @@ def top_k_per_resume(
     return ranked.select("resume_id", "rank", "similarity_score", *POSTING_FIELDS)
 
 
+def top_k_by_text(
+    resumes: DataFrame, postings: DataFrame, encode: Callable[[Column], Column], k: int = 3
+) -> DataFrame:
+    """Each resume's k best postings by the likeness of their texts, as :func:`top_k_per_resume` returns them.
+
+    ``resumes`` has ``resume_id, searchTitle, city, clean_text``; ``postings`` the
+    posting fields and ``clean_description``.  ``encode`` turns cleaned text into
+    a vector on both sides; texts with an all-zero vector match nothing.
+    """
+
+    def vectors(texts: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
+        encoded = texts.select(key, encode(F.col(text)).alias("embedding"), F.lit("text").alias("model"))
+        return usable_vectors(encoded, key, "text", prefix=prefix)
+
+    # A posting may come with several descriptions on a date: each has a vector, and takes part, of its own.
+    version = F.dense_rank().over(Window.partitionBy("id").orderBy("description"))
+    versions = postings.withColumn("id", F.struct("id", version.alias("version")))
+    texts = versions.select("id", "clean_description").distinct()
+    queries = resumes.where(F.col("searchTitle").isNotNull()).select("resume_id", "searchTitle", "city")
+    queries = queries.join(vectors(resumes, "resume_id", "clean_text", "__q"), "resume_id")
+    hits = top_k_per_resume(queries, versions, vectors(texts, "id", "clean_description", "__p"), k)
+    return hits.withColumn("id", F.col("id.id"))
+
+
+def wanted_pay_share(hits: DataFrame, yearly: DataFrame, wishes: DataFrame) -> DataFrame:
+    """Per resume with a wanted pay range, how many of its hits pay yearly within it.
+
+    ``yearly`` holds the candidate rows that state both bounds of a yearly
+    salary.  A missing limit does not bind; hits without yearly pay do not fit;
+    the share is null without hits.
+    """
+    fields = F.struct(*POSTING_FIELDS)
+    low, high = pf.parse_salary(F.col("salary"))
+    paid = yearly.select(fields.alias("posting"), pf.salary_midpoint(low, high).alias("midpoint")).distinct()
+    rated = hits.select("resume_id", fields.alias("posting")).join(paid, "posting", "left")
+    asking = wishes.where(F.col("wanted_min").isNotNull() | F.col("wanted_max").isNotNull())
+    fits = (F.col("midpoint") >= F.coalesce("wanted_min", F.lit(float("-inf")))) & (
+        F.col("midpoint") <= F.coalesce("wanted_max", F.lit(float("inf")))
+    )
+    counted = asking.join(rated, "resume_id", "left").groupBy("resume_id")
+    return counted.agg(
+        F.count("posting").alias("matches"), F.count("midpoint").alias("salaried"), F.count_if(fits).alias("fitting")
+    ).withColumn("share", F.try_divide("fitting", "matches"))
+
+
 def top_k_for_query(
     query_vector: list[float], title: str, candidates: DataFrame, posting_vectors: DataFrame, k: int = 3
 ) -> DataFrame:

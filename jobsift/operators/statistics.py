@@ -472,12 +472,12 @@ def publisher_overlap(raw: DataFrame) -> DataFrame:
     )
 
 
-def skill_salary_premium(clean_raw: DataFrame, min_postings: int = 5, period: str = "YEAR") -> DataFrame:
+def skill_salary_premium(clean_raw: DataFrame, period: str = "YEAR") -> DataFrame:
     """Mean midpoint of rows listing each skill against the title's mean midpoint.
 
     Over clean rows of one pay period with both bounds.  Skills are
-    lower-cased and trimmed, counted once per row; only skills listed by at
-    least ``min_postings`` distinct postings of the title are reported.
+    lower-cased and trimmed, counted once per row; ``postings`` says how many
+    distinct postings of the title a skill's mean rests on.
     """
     mid = pf.midpoint_decimal(F.col("job_min_salary"), F.col("job_max_salary"))
     rows = (
@@ -497,7 +497,6 @@ def skill_salary_premium(clean_raw: DataFrame, min_postings: int = 5, period: st
             F.count(F.lit(1)).alias("rows"),
             pf.mean_money(F.col("__mid")).alias("skill_average"),
         )
-        .where(F.col("postings") >= min_postings)
     )
     return per_skill.join(title_mean, "search_title").withColumn(
         "premium", F.round(F.col("skill_average") - F.col("title_average"), 2)
@@ -532,3 +531,34 @@ def posting_lifetime(clean_raw: DataFrame) -> DataFrame:
             F.round(F.avg((F.col("__days") == 1).cast("double")), 4).alias("single_day_share"),
         )
     )
+
+
+def posting_history(clean_raw: DataFrame) -> DataFrame:
+    """Every version of each posting, with the dates it was valid.
+
+    A posting's state on a date is its last fetched row; equal times go to the
+    smallest content, nulls first.  A version lasts until the content next
+    changes, over dates without the posting too.  Built anew from all rows, so
+    late rows correct it and repeated ones change nothing.
+    """
+    content = ["job_description", "job_title", "job_min_salary", "job_max_salary"]
+    order = F.struct((-F.unix_micros("fetched_at")).alias("age"), *content)
+    states = clean_raw.groupBy("job_id", "run_date").agg(F.min(order).alias("state"))
+    fields = F.struct(*[F.col("state")[c].alias(c) for c in content])
+    by_date = Window.partitionBy("job_id").orderBy("run_date")
+    changed = ~F.lag("content").over(by_date).eqNullSafe(F.col("content"))
+    versions = (
+        states.select("job_id", "run_date", fields.alias("content"))
+        .withColumn("changed", changed.cast("int"))
+        .withColumn("version", F.sum("changed").over(by_date).cast("int"))
+        .groupBy("job_id", "version")
+        .agg(
+            F.min("run_date").alias("valid_from"),
+            F.count(F.lit(1)).cast("int").alias("days_seen"),
+            F.min("content").alias("content"),
+        )
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy("job_id").orderBy("version"))
+    dates = ["valid_from", valid_to.alias("valid_to"), "days_seen"]
+    pay_and_text = ["content.job_title", "content.job_description", "content.job_min_salary", "content.job_max_salary"]
+    return versions.select("job_id", "version", *dates, *pay_and_text)

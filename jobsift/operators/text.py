@@ -1,10 +1,10 @@
 """Corpus cleaning with stop-word and lexicon tables of any size.
 
-The stop words and the lexicon are tables, not constants.  When a table is
-small (its row count is checked first) it is inlined into the plan as a
-literal set or map, so cleaning stays a narrow, JVM-only projection with no
-shuffle.  Beyond that size the tokens are exploded and joined to the
-vocabulary (broadcast while the vocabulary fits a checked bound, salted
+The stop words and the lexicon are tables, not constants.  Word lists of a
+language (their row count is checked first) are held in the plan as constants,
+so cleaning stays a narrow, JVM-only projection with no shuffle, in batches and
+streams alike.  For still larger tables the tokens are exploded and joined to
+the vocabulary (broadcast while the vocabulary fits a checked bound, salted
 otherwise), then regrouped in their original order.
 """
 
@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from jobsift.functions import text as tx
 from jobsift.session import ensure_checkpoint_dir
 
-# Sizes up to which a vocabulary table is inlined into the plan.  A literal
-# stop-word list becomes a hash set; a literal map is searched linearly, so
-# the lexicon bound is lower.
-INLINE_STOP_WORDS = 20_000
-INLINE_LEXICON = 2_000
+# Rows up to which a vocabulary table is held in the plan: about 50 MB each,
+# more than the word forms of a full dictionary.
+INLINE_STOP_WORDS = 1_000_000
+INLINE_LEXICON = 1_000_000
 # Vocabulary rows up to which the join path broadcasts the vocabulary.
 BROADCAST_VOCABULARY = 2_000_000
 # Salt buckets for the join path when the vocabulary is too large to broadcast.

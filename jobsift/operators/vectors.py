@@ -30,8 +30,8 @@ def hash_slot(token: Column, dims: int) -> Column:
     return F.pmod(F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint"), F.lit(dims))
 
 
-def hashed_vector(tokens: Column, dims: int = 64) -> Column:
-    """Unit-length slot-count vector of a token list; all zeros for no tokens.
+def hashed_counts(tokens: Column, dims: int = 64, finish: Callable[[Column], Column] | None = None) -> Column:
+    """How many tokens fall into each slot, passed through ``finish``.
 
     Each token is hashed once.  The slots, plus one of each slot number as a
     sentinel, are sorted natively; a slot's count is then the gap between the
@@ -49,14 +49,20 @@ def hashed_vector(tokens: Column, dims: int = 64) -> Column:
         following = F.when(i == dims - 1, F.size(acc["s"]) + 1).otherwise(F.array_position(acc["s"], i + 1))
         return F.struct(acc["s"].alias("s"), F.concat(acc["c"], F.array((following - here - 1).cast("int"))).alias("c"))
 
-    def scale(acc: Column) -> Column:
-        counts = acc["c"]
+    done = finish or (lambda counts: counts)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(dims - 1)), start, count_slot, lambda acc: done(acc["c"]))
+
+
+def hashed_vector(tokens: Column, dims: int = 64) -> Column:
+    """Unit-length slot-count vector of a token list; all zeros for no tokens."""
+
+    def scale(counts: Column) -> Column:
         length = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda a, c: a + c.cast("double") * c.cast("double")))
         return F.transform(
             counts, lambda c: F.coalesce(F.try_divide(c.cast("double"), length), F.lit(0.0)).cast("float")
         )
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(dims - 1)), start, count_slot, scale)
+    return hashed_counts(tokens, dims, scale)
 
 
 def validate_vectors(vectors: DataFrame, known_ids: DataFrame, model: str = "enc-v2", dims: int = 64) -> DataFrame:

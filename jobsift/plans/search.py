@@ -7,15 +7,19 @@ date in the raw table) with the vectors of one encoder model.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.text import words_of
 from jobsift.operators import explain, index, search
 from jobsift.operators.cleaning import is_complete
 from jobsift.operators.text import Vocabulary
+from jobsift.operators.vectors import hashed_counts
 from jobsift.plans import sql_fragments as sq
+from jobsift.plans.resumes import MATCHING_RESUMES_SQL, load_resumes_frame
 from jobsift.session import ensure_checkpoint_dir, work_dir
 from jobsift.sources import tables
 
@@ -154,15 +158,15 @@ def explain_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explain_matches_generated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Free-text explanations of every top-3 hit from a text generator, rate-limited.
+    """Free-text explanations of every top-3 hit from a text generator.
 
-    Uses the built-in offline generator; pass another to
-    :func:`jobsift.operators.explain.generate_explanations` for a real model.
+    Uses the built-in offline generator, which needs no limit; pass another and its
+    call rate to :func:`jobsift.operators.explain.generate_explanations` for a real model.
     The generated rows are written before being returned, so a retried task
     never calls the generator again for rows already used.
     """
     prompts = build_match_prompts(spark, tables_dir)
-    generated = explain.generate_explanations(prompts, explain.template_generator, calls_per_second=50.0)
+    generated = explain.generate_explanations(prompts, explain.template_generator, calls_per_second=None)
     path = work_dir(spark, "generated_explanations")
     generated.write.mode("overwrite").parquet(path)
     written = spark.read.schema(generated.schema).parquet(path)
@@ -213,6 +217,40 @@ def match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def word_counts(clean_text: Column) -> Column:
+    """The default encoder of cleaned text: its words counted in 64 hashed slots."""
+    return hashed_counts(words_of(clean_text), MODEL_DIMS)
+
+
+def recommend_from_text(
+    spark: SparkSession, tables_dir: str, encode: Callable[[Column], Column] = word_counts
+) -> DataFrame:
+    """Explained top-3 matches from the texts alone, for typed and scanned resumes.
+
+    ``encode`` turns cleaned text into a vector, for resumes and postings alike;
+    a pandas UDF around a model will do.
+    """
+    raw = tables.read_table(spark, tables_dir, tables.RAW_POSTINGS)
+    postings = search.candidate_postings(raw.where(F.col("run_date") == F.lit(tables.latest_run_date(raw))))
+    resumes = load_resumes_frame(spark, tables_dir)
+    vocab = tables.vocabulary(spark, tables_dir)
+    hits = search.top_k_by_text(
+        vocab.with_clean_text(resumes, "resume_text", "clean_text"),
+        vocab.with_clean_text(postings, "description", "clean_description"),
+        encode,
+    )
+    return _explain(hits, resumes, vocab).select("resume_id", "rank", "id", "similarity_score", "matching_points")
+
+
+def salary_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per resume with a wanted pay range, the share of its top 3 matches that pay within it."""
+    inputs = search_inputs(spark, tables_dir)
+    stated = F.col("job_min_salary").isNotNull() & F.col("job_max_salary").isNotNull()
+    yearly = inputs.raw_of_date.where((F.col("job_salary_period") == "YEAR") & stated)
+    wishes = tables.read_table(spark, tables_dir, tables.RESUME_WISHES).join(inputs.resumes, "resume_id", "left_semi")
+    return search.wanted_pay_share(_hits(inputs), search.candidate_postings(yearly), wishes)
+
+
 def posting_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-title k-means cells of the latest date's posting vectors."""
     inputs = search_inputs(spark, tables_dir)
@@ -336,7 +374,7 @@ FROM explained"""
 def resume_skill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per resume, the five most demanded skills of its wanted title it does not mention."""
     raw = tables.read_table(spark, tables_dir, tables.RAW_POSTINGS).where(is_complete())
-    resumes = tables.read_table(spark, tables_dir, tables.RESUMES)
+    resumes = load_resumes_frame(spark, tables_dir)
     return explain.resume_skill_gaps(resumes, raw, tables.vocabulary(spark, tables_dir))
 
 
@@ -349,9 +387,57 @@ s AS (SELECT search_title, job_id,
 k AS (SELECT search_title, skill, count(DISTINCT job_id) AS postings FROM s GROUP BY ALL),
 kw AS (SELECT k.*, {sq.lemmatized(sq.without_stop_words(sq.tokens('skill')))} AS sw FROM k, vocab),
 r AS (SELECT resume_id, search_title,
-             list_distinct(coalesce({sq.lemmatized(sq.without_stop_words(sq.tokens('resume_text')))}, [])) AS rw
-      FROM resumes, vocab WHERE search_title IS NOT NULL),
+             list_distinct({sq.lemmatized(sq.without_stop_words(sq.tokens('resume_text')))}) AS rw
+      FROM (SELECT resume_id, searchTitle AS search_title, resume_text FROM ({MATCHING_RESUMES_SQL})), vocab
+      WHERE search_title IS NOT NULL AND resume_text IS NOT NULL),
 g AS (SELECT r.resume_id, kw.skill, kw.postings FROM r JOIN kw USING (search_title)
       WHERE len(kw.sw) > 0 AND NOT list_has_all(r.rw, kw.sw)),
 o AS (SELECT *, CAST(row_number() OVER (PARTITION BY resume_id ORDER BY postings DESC, skill) AS INT) AS rank FROM g)
 SELECT resume_id, rank, skill, postings FROM o WHERE rank <= 5"""
+
+
+_WORD_COUNTS = (
+    f"list_transform(range({MODEL_DIMS}), lambda i: len(list_filter(regexp_extract_all(text, '[a-z]+'), "
+    f"lambda w: ('0x' || substr(md5(w), 1, 8))::BIGINT % {MODEL_DIMS} = i)))"
+)
+
+TEXT_RECOMMENDATIONS_SQL = f"""
+WITH {sq.VOCABULARY_CTE}, {sq.LATEST_DAY_CTE}, {sq.candidates_cte('(SELECT day FROM latest)')},
+c AS (SELECT cand.*, {sq.clean_text('description')} AS text FROM cand, vocab),
+r AS (SELECT l.*, {sq.clean_text('resume_text')} AS text FROM ({MATCHING_RESUMES_SQL}) l, vocab
+      WHERE resume_text IS NOT NULL),
+cv AS (SELECT text, {_WORD_COUNTS} AS v FROM (SELECT DISTINCT text FROM c WHERE text <> '')),
+rv AS (SELECT resume_id, searchTitle, city, text, {_WORD_COUNTS} AS v FROM r WHERE text <> ''),
+pairs AS (
+  SELECT rv.resume_id, c.id, c.description, {sq.cosine_score('rv.v', 'cv.v')} AS similarity_score,
+         list_distinct(string_split(rv.text, ' ')) AS rw, list_distinct(string_split(c.text, ' ')) AS jw
+  FROM rv JOIN c ON c.searchTitle = rv.searchTitle AND (rv.city IS NULL OR {sq.part('c.location', 0)} = rv.city)
+          JOIN cv ON cv.text = c.text),
+hits AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY resume_id ORDER BY similarity_score DESC, id, description) AS INT) AS rank
+  FROM pairs),
+explained AS (
+  SELECT *, list_slice(list_sort(list_intersect(rw, jw)), 1, 10) AS shared,
+         (200 * len(list_intersect(rw, jw)) + len(jw)) // (2 * len(jw)) AS coverage
+  FROM hits WHERE rank <= 3)
+SELECT resume_id, rank, id, similarity_score, {sq.MATCHING_POINTS} AS matching_points FROM explained"""
+
+SALARY_FIT_SQL = f"""
+WITH {sq.top_k_hits_ctes()},
+paid AS (SELECT DISTINCT job_id AS id, employer_name AS companyName, job_title AS title, {sq.SALARY} AS salary,
+                job_apply_link AS jobUrl, {sq.LOCATION} AS location, job_posted_at_datetime_utc AS postedTime,
+                job_description AS description, search_title AS searchTitle,
+                CAST({sq.midpoint_decimal('job_min_salary', 'job_max_salary')} AS DOUBLE) AS midpoint
+         FROM job_postings_raw WHERE run_date = (SELECT day FROM latest) AND job_salary_period = 'YEAR'
+              AND job_min_salary IS NOT NULL AND job_max_salary IS NOT NULL),
+rated AS (SELECT h.resume_id, h.id, p.midpoint FROM hits h LEFT JOIN paid p
+          ON h.id = p.id AND h.companyName = p.companyName AND h.title = p.title AND h.salary = p.salary
+             AND h.jobUrl = p.jobUrl AND h.location = p.location AND h.postedTime IS NOT DISTINCT FROM p.postedTime
+             AND h.description = p.description AND h.searchTitle = p.searchTitle),
+w AS (SELECT w.* FROM resume_wishes w SEMI JOIN resumes USING (resume_id)
+      WHERE wanted_min IS NOT NULL OR wanted_max IS NOT NULL),
+n AS (SELECT resume_id, count(id) AS matches, count(midpoint) AS salaried,
+             count(*) FILTER (midpoint IS NOT NULL AND (wanted_min IS NULL OR midpoint >= wanted_min)
+                              AND (wanted_max IS NULL OR midpoint <= wanted_max)) AS fitting
+      FROM w LEFT JOIN rated USING (resume_id) GROUP BY resume_id)
+SELECT *, CASE WHEN matches > 0 THEN fitting / matches END AS share FROM n"""

@@ -316,7 +316,7 @@ k AS (SELECT search_title, skill, count(DISTINCT job_id) AS postings, count(*) A
              {sq.mean_money('mid')} AS skill_average FROM s GROUP BY ALL)
 SELECT k.search_title, skill, postings, rows, skill_average, title_average,
        round(skill_average - title_average, 2) AS premium
-FROM k JOIN t USING (search_title) WHERE postings >= 5"""
+FROM k JOIN t USING (search_title)"""
 
 
 def posting_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,3 +332,23 @@ t AS (SELECT DISTINCT search_title, job_id FROM seen)
 SELECT search_title, count(*) AS jobs, round(avg(life), 2) AS mean_lifetime_days,
        max(life) AS max_lifetime_days, round(avg(CASE WHEN days = 1 THEN 1.0 ELSE 0.0 END), 4) AS single_day_share
 FROM t JOIN j USING (job_id) GROUP BY search_title"""
+
+
+def posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each posting's title, text and pay with the dates it was valid."""
+    return st.posting_history(_clean_raw(spark, tables_dir))
+
+
+POSTING_HISTORY_SQL = f"""
+WITH s AS (
+  SELECT job_id, run_date, job_title, job_description, job_min_salary, job_max_salary FROM {_CLEAN_RAW}
+  QUALIFY row_number() OVER (PARTITION BY job_id, run_date ORDER BY fetched_at DESC, job_description, job_title,
+                             job_min_salary NULLS FIRST, job_max_salary NULLS FIRST) = 1),
+c AS (SELECT *, {{'title': job_title, 'text': job_description, 'low': job_min_salary, 'high': job_max_salary}} AS content FROM s),
+m AS (SELECT *, row_number() OVER d = 1 OR content IS DISTINCT FROM lag(content) OVER d AS changed FROM c
+      WINDOW d AS (PARTITION BY job_id ORDER BY run_date)),
+v AS (SELECT *, CAST(count(*) FILTER (changed) OVER (PARTITION BY job_id ORDER BY run_date) AS INT) AS version FROM m)
+SELECT job_id, version, valid_from, lead(valid_from) OVER (PARTITION BY job_id ORDER BY version) AS valid_to, days_seen,
+       content.* FROM (
+  SELECT job_id, version, min(run_date) AS valid_from, CAST(count(*) AS INT) AS days_seen, any_value(content) AS content
+  FROM v GROUP BY job_id, version)"""

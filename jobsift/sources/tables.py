@@ -14,6 +14,7 @@ from jobsift.operators.text import Vocabulary
 RAW_POSTINGS = "job_postings_raw"
 API_RESPONSES = "api_responses"
 RESUMES = "resumes"
+RESUME_WISHES = "resume_wishes"
 OCR_PAGES = "ocr_pages"
 POSTING_VECTORS = "posting_vectors"
 RESUME_VECTORS = "resume_vectors"

@@ -86,8 +86,8 @@ def start_clean_postings(
 ) -> StreamingQuery:
     """Clean arriving raw posting files into a Parquet table partitioned by run_date.
 
-    Needs an inline vocabulary (small stop-word and lexicon tables): the
-    step is a pure projection with no state.
+    The step is a pure projection with no state, so the vocabulary has to be
+    held in the plan, which takes up to a million words.
     """
     if not vocabulary.inline:
         raise ValueError("streaming cleaning needs a vocabulary small enough to inline")

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "job_postings_raw", "api_responses", "resumes", "ocr_pages", "posting_vectors",
-    "resume_vectors", "lexicon", "stop_words", "search_plan",
+    "resume_vectors", "resume_wishes", "lexicon", "stop_words", "search_plan",
 ]
 
 

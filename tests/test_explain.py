@@ -53,12 +53,19 @@ def test_resume_skill_gaps(spark):
     # made-up resume texts
     resumes = spark.createDataFrame(
         [(1, "I use Spark and vector tools", "Data Scientist"), (2, None, "Data Scientist"), (3, "sql", None)],
-        "resume_id long, resume_text string, search_title string",
+        "resume_id long, resume_text string, searchTitle string",
     )
     got = {}
     for r in explain.resume_skill_gaps(resumes, postings, vocab).collect():
         got.setdefault(r.resume_id, []).append((r.rank, r.skill, r.postings))
     assert got == {
         1: [(1, "sql", 2), (2, "airflow", 1), (3, "vector search", 1)],
-        2: [(1, "sql", 2), (2, "airflow", 1), (3, "spark", 1), (4, "vector search", 1)],
     }
+
+
+def test_offline_generator_reads_resumes_with_blank_lines(spark):
+    # made-up resume and posting texts
+    texts = spark.createDataFrame([("Jane\n\nSkills: SQL, Spark\n\nJob description:\nnone", "sql etl spark")], "r string, j string")
+    prompts = texts.select(explain.fill_template(explain.DEFAULT_PROMPT, F.col("r"), F.col("j")).alias("prompt"))
+    out = explain.generate_explanations(prompts, explain.template_generator, calls_per_second=None).first()
+    assert out.explanation == "- Both mention: spark, sql\n- Posting terms checked: 3"

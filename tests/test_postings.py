@@ -122,3 +122,19 @@ def test_union_feeds_by_name(spark):
 def test_amounts_round_once(spark):
     df = spark.createDataFrame([(0.0149999999, 26.7549999999)], "lo double, hi double")
     assert df.select(pf.compose_salary(F.col("lo"), F.col("hi"))).first()[0] == "0.01 - 26.75"
+
+
+def test_posting_history_follows_changes_and_returns(spark):
+    from jobsift.operators.statistics import posting_history
+
+    def seen(day: int, pay: float | None, hour: int = 2, **more):
+        date = dt.date(2026, 9, day)
+        return {"run_date": date, "job_min_salary": pay, "fetched_at": dt.datetime(2026, 9, day, hour), **more}
+
+    rows = [seen(1, None), seen(2, None), seen(4, 10.0), seen(4, 99.0, hour=1), seen(5, None), seen(5, None)]
+    got = posting_history(raw(spark, rows)).orderBy("version").collect()
+    assert [(r.version, r.valid_from.day, r.valid_to and r.valid_to.day, r.days_seen, r.job_min_salary) for r in got] == [
+        (1, 1, 4, 2, None),
+        (2, 4, 5, 1, 10.0),
+        (3, 5, None, 1, None),
+    ]

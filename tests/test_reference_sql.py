@@ -65,6 +65,9 @@ CASES = {
     "publisher_overlap": (statistics.publisher_overlap, statistics.PUBLISHER_OVERLAP_SQL),
     "skill_salary_premium": (statistics.skill_salary_premium, statistics.SKILL_SALARY_PREMIUM_SQL),
     "posting_lifetime": (statistics.posting_lifetime, statistics.POSTING_LIFETIME_SQL),
+    "posting_history": (statistics.posting_history, statistics.POSTING_HISTORY_SQL),
+    "recommend_from_text": (search.recommend_from_text, search.TEXT_RECOMMENDATIONS_SQL),
+    "salary_fit": (search.salary_fit, search.SALARY_FIT_SQL),
     "resume_skill_gaps": (search.resume_skill_gaps, search.RESUME_SKILL_GAPS_SQL),
 }
 

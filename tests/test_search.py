@@ -1,6 +1,7 @@
 """Similarity search: scores, ties, filters, join strategies and the cell index."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobsift.operators import index, search
 from rows import raw
@@ -161,3 +162,37 @@ def test_salted_paths_equal_broadcast_for_pairs(spark, fixture_tables, monkeypat
     monkeypatch.setattr(search, "SEARCH_SALT", 4)
     assert run() == broadcast
     assert len(broadcast[0]) == 5 + 5 + 1
+
+
+def test_wanted_pay_share_counts_hits_without_yearly_pay_as_not_fitting(spark):
+    paid = {"job_min_salary": 90000.0, "job_max_salary": 110000.0, "job_salary_period": "YEAR"}
+    hourly = {"job_id": "b", "job_min_salary": 50.0, "job_max_salary": 60.0, "job_salary_period": "HOUR"}
+    postings = raw(spark, [{"job_id": "a", **paid}, hourly])
+    candidates = search.candidate_postings(postings)
+    resumes = spark.createDataFrame([(1,), (2,)], "resume_id long")
+    hits = resumes.join(candidates)
+    wishes = spark.createDataFrame(
+        [(1, 100000.0, None), (2, 120000.0, 90000.0), (3, 1.0, None), (4, None, None)],
+        "resume_id long, wanted_min double, wanted_max double",
+    )
+    yearly = search.candidate_postings(postings.where("job_salary_period = 'YEAR'"))
+    got = search.wanted_pay_share(hits, yearly, wishes).orderBy("resume_id").collect()
+    assert [tuple(r) for r in got] == [(1, 2, 1, 1, 0.5), (2, 2, 1, 0, 0.0), (3, 0, 0, 0, None)]
+
+
+def test_top_k_by_text_ignores_word_order_and_wordless_texts(spark):
+    from jobsift.plans.search import word_counts
+
+    # made-up texts
+    postings = search.candidate_postings(
+        raw(spark, [{"job_id": "a", "job_description": "sql spark"}, {"job_id": "b", "job_description": "!!"},
+                    {"job_id": "a", "job_description": "spark sql"}])
+    ).withColumn("clean_description", F.regexp_replace("description", "[^a-z ]", ""))
+    resumes = spark.createDataFrame(
+        [(1, DS, None, "spark sql"), (2, DS, None, ""), (3, DS, "Boston", "sql"), (4, DS, None, None)],
+        "resume_id long, searchTitle string, city string, clean_text string",
+    )
+    got = search.top_k_by_text(resumes, postings, word_counts).orderBy("rank").collect()
+    assert [(r.resume_id, r.id, r.description, r.similarity_score) for r in got] == [
+        (1, "a", "spark sql", 1.0), (1, "a", "sql spark", 1.0)
+    ]

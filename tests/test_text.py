@@ -42,6 +42,15 @@ def test_clean_text_cases_inline(spark, vocab_inline):
     assert _clean(spark, vocab_inline, [c[0] for c in CASES]) == [c[1] for c in CASES]
 
 
+def test_large_lexicon_stays_in_the_plan(spark):
+    stop_words, lexicon = vocabulary_tables(spark)
+    made_up = spark.range(100_000).selectExpr("concat('zz', translate(id, '0123456789', 'abcdefghij')) AS form", "'zz' AS lemma")
+    vocab = Vocabulary.from_tables(stop_words, lexicon.union(made_up))
+    assert vocab.inline
+    texts = [c[0] for c in CASES] + ["zzbcd of zzj zzk"]
+    assert _clean(spark, vocab, texts) == [c[1] for c in CASES] + ["zz zz zzk"]
+
+
 def test_join_path_equals_inline_path(spark, vocab_joined):
     assert not vocab_joined.inline
     assert _clean(spark, vocab_joined, [c[0] for c in CASES]) == [c[1] for c in CASES]
