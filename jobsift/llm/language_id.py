@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.frames import map_values, read
+from jobsift.llm.frames import broadcast_if_small, map_values, read, stored
 
 WINDOW = 64
 HIDDEN = 8
@@ -207,15 +207,25 @@ def predict(model: Model | None, texts: list[str | None]) -> list[tuple[str, flo
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model | None:
     """Fit a model to ``text`` and ``lang``: one excerpt of each sampled document.
 
-    The sample is fixed by hashes of the texts.  Rows without text or language
-    are left out; of repeated texts any may be drawn.
+    The sample is fixed by hashes of the texts: those with the smallest.  Only
+    the expected range of hashes, four times over, is sorted, so the work does
+    not grow with the corpus.  Rows without text or language are left out; of
+    repeated texts one counts.
     """
+    labelled = docs.where("text <> '' and lang is not null")
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
+    excerpts = labelled.select(
+        "lang", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(EXCERPT)).alias("excerpt")
+    )
+    sizes = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    place = F.col("draw") / 2.0**64 + 0.5  # evenly spread from 0 to 1
     ranked = (
-        docs.where("text <> '' and lang is not null")
-        .select("lang", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(EXCERPT)).alias("excerpt"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
+        excerpts.join(broadcast_if_small(sizes), "lang")
+        .where(place * F.col("n") <= 4 * per_language)
+        .groupBy("lang", "draw")
+        .agg(F.min("excerpt").alias("excerpt"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     )
     rows = ranked.where(F.col("rank") <= per_language).orderBy("lang", "rank").collect()
     return fit([row["excerpt"] for row in rows], [row["lang"] for row in rows])

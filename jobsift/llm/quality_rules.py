@@ -3,7 +3,8 @@
 A line fails when it reads like
 
 * marks rather than prose: symbols or repeated exclamation marks on many of its
-  words, or ten words and more without a single sentence mark;
+  words, or thirty words and more without a single sentence mark (prose that is
+  wrapped to a page's width has shorter lines);
 * navigation: short entries strung together with separators;
 * boilerplate: a short line holding a licence, cookie or copyright phrase.
 
@@ -23,7 +24,7 @@ from jobsift.llm.frames import map_values, read, with_text
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-SENTENCE_MARKS = ".!?:;…。？！"
+SENTENCE_MARKS = ".!?:;…。？！؟۔।"
 SEPARATORS = "|»›•·"
 BOILERPLATE = (
     "licensed under", "all rights reserved", "copyright ©", "©", "terms of use", "terms of service",
@@ -31,8 +32,8 @@ BOILERPLATE = (
 )
 #: Longest line, in words, that a boilerplate phrase can condemn.
 BOILERPLATE_WORDS = 30
-#: Longest line, in words, that may go without a sentence mark.
-UNMARKED_WORDS = 10
+#: Lines of this many words need a sentence mark.
+UNMARKED_WORDS = 30
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MAX_LOST = 0.4
