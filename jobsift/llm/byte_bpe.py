@@ -26,6 +26,8 @@ from jobsift.llm.frames import map_values, read, with_text
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A queue entry is rank * PLACES + place; a word's bytes must have fewer places.
 PLACES = 1 << 40
+#: Chunks of text whose ids a worker remembers, about 100 MB.
+KNOWN_CHUNKS = 300_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -109,7 +111,8 @@ _LOADED: dict[str, tuple[Vocabulary, ChunkedTokenizer]] = {}
 def load(path: str) -> tuple[Vocabulary, ChunkedTokenizer]:
     if path not in _LOADED:
         vocabulary = Vocabulary(path)
-        _LOADED[path] = vocabulary, ChunkedTokenizer(vocabulary.tokenize, vocabulary.special, vocabulary.special_id)
+        chunks = ChunkedTokenizer(vocabulary.tokenize, vocabulary.special, vocabulary.special_id, limit=KNOWN_CHUNKS)
+        _LOADED[path] = vocabulary, chunks
     return _LOADED[path]
 
 

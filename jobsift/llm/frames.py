@@ -13,6 +13,8 @@ from jobsift.session import ensure_checkpoint_dir
 
 #: Words of a text: runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Rows that a Python worker holds as Python objects at a time.
+ROWS_AT_ONCE = 500
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -64,10 +66,11 @@ def map_values(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            rows = list(compute(batch.column(0).to_pylist()))
-            columns = zip(*rows) if rows else [[] for _ in types]
-            arrays = [pa.array(values, kind) for values, kind in zip(columns, types)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *arrays], schema.names)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                columns = zip(*compute(part.column(0).to_pylist()))
+                arrays = [pa.array(values, kind) for values, kind in zip(columns, types)]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *arrays], schema.names)
 
     # The input column comes first under a name of its own, so that it may also be kept or replaced.
     source = df.select(F.col(column).alias("__value"), *kept)

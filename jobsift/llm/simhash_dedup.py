@@ -42,7 +42,8 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     else:
         shingles, n = map(b" ".join, zip(*(words[i:] for i in range(shingle)))), len(words) - shingle + 1
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8", n)
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(n, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    parts = np.split(hashes.view(np.uint8).reshape(n, 8), range(65_536, n, 65_536))  # a long text's bits would fill memory
+    ones = sum(np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64) for part in parts)
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
