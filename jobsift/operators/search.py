@@ -314,3 +314,29 @@ def unmatched_resumes(
         .when(F.col("__ct").isNull(), "no_candidates")
     )
     return r.select("resume_id", "search_title", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def title_profiles(postings: DataFrame, posting_vectors: DataFrame, dims: int) -> DataFrame:
+    """``searchTitle, __pvec, __pnorm``: the mean vector of each title's distinct postings (``id, searchTitle``)."""
+    vectors = posting_vectors.groupBy("id").agg(F.min("__pvec").alias("__pvec"))
+    means = F.array(*[F.avg(F.col("__pvec")[i]) for i in range(dims)])
+    profiles = postings.distinct().join(vectors, "id").groupBy("searchTitle").agg(means.alias("__pvec"))
+    return profiles.withColumn("__pnorm", vf.norm(F.col("__pvec")))
+
+
+def suggest_titles(resumes: DataFrame, resume_vectors: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The title whose profile is most similar to each resume; ties to the first in code-point order.
+
+    Profiles are one row per configured search, so scoring each resume against
+    all of them is linear in the resumes.
+    """
+    vectors = resume_vectors.groupBy("resume_id").agg(F.min("__qvec").alias("__qvec"))
+    queries = vectors.withColumn("__qnorm", vf.norm(F.col("__qvec")))
+    scored = queries.crossJoin(profiles).select("resume_id", "searchTitle", _score().alias("score"))
+    best = (
+        scored.where(F.col("score").isNotNull())
+        .groupBy("resume_id")
+        .agg(F.min(F.struct((-F.col("score")).alias("away"), "searchTitle")).alias("best"))
+        .select("resume_id", F.col("best.searchTitle").alias("suggested_title"), (-F.col("best.away")).alias("score"))
+    )
+    return resumes.select("resume_id", "search_title").distinct().join(best, "resume_id")

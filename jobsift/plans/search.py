@@ -290,6 +290,22 @@ def indexed_search_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def suggest_search_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each resume the search title whose postings, of all dates, resemble it most.
+
+    Serves people who named no title, or one that is not searched for.
+    """
+    raw = tables.read_table(spark, tables_dir, tables.RAW_POSTINGS)
+    inputs = search_inputs(spark, tables_dir, dims=MODEL_DIMS)
+    postings = raw.where(is_complete() & F.col("search_title").isNotNull()).select(
+        F.col("job_id").alias("id"), F.col("search_title").alias("searchTitle")
+    )
+    profiles = search.title_profiles(postings, inputs.posting_vectors, MODEL_DIMS)
+    return search.suggest_titles(inputs.resumes, inputs.resume_vectors, profiles).select(
+        "resume_id", "search_title", "suggested_title", "score"
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
 
 TOP_K_PER_RESUME_SQL = f"WITH {sq.top_k_hits_ctes()} SELECT resume_id, rank, id, similarity_score FROM hits"

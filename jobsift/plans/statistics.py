@@ -140,6 +140,11 @@ def summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def statistics_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary statistics under the column names that the dashboard shows."""
+    return st.statistics_report(summary_statistics_frame(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
 
 _CLEAN_RAW = f"(SELECT *, search_title AS searchTitle FROM job_postings_raw WHERE {sq.COMPLETE})"

@@ -138,3 +138,16 @@ def test_posting_history_follows_changes_and_returns(spark):
         (2, 4, 5, 1, 10.0),
         (3, 5, None, 1, None),
     ]
+
+
+def test_dashboard_shows_statistics_under_display_names(spark, tmp_path):
+    from jobsift.plans import statistics
+    from rows import DAY, raw
+
+    rows = [{"job_min_salary": 10.0, "job_max_salary": 20.0}, {"job_id": "job-2", "job_city": "Dallas"}]
+    raw(spark, rows).write.parquet(str(tmp_path / "job_postings_raw.parquet"))
+    (row,) = statistics.statistics_dashboard(spark, str(tmp_path)).collect()
+    assert row.asDict() == {
+        "run_date": DAY, "Job Title": "Data Scientist", "Total Number of Jobs": 2, "Average Salary": 15.0,
+        "Total Number of Cities": 2, "Total Number of States": 1,
+    }

@@ -196,3 +196,16 @@ def test_top_k_by_text_ignores_word_order_and_wordless_texts(spark):
     assert [(r.resume_id, r.id, r.description, r.similarity_score) for r in got] == [
         (1, "a", "spark sql", 1.0), (1, "a", "sql spark", 1.0)
     ]
+
+
+def test_suggested_titles_follow_the_mean_of_distinct_postings(spark, fixture_tables):
+    postings = spark.createDataFrame(
+        [("a", DS), ("a", DS), ("a", DS), ("c", DS), ("c", DA), ("e", DA), ("a", "Tie"), ("c", "Tie")], "id string, searchTitle string"
+    )
+    vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("a", [1.0, 0.0]), ("c", [0.0, 1.0])], "id string, __pvec array<double>")
+    profiles = search.title_profiles(postings, vectors, 2)
+    assert {r.searchTitle: list(r["__pvec"]) for r in profiles.collect()} == {DS: [0.5, 0.5], DA: [0.0, 1.0], "Tie": [0.5, 0.5]}
+    resumes = spark.createDataFrame([(1, None), (2, "Unknown"), (3, DS)], "resume_id long, search_title string")
+    asked = spark.createDataFrame([(1, [2.0, 2.0]), (2, [0.0, 3.0])], "resume_id long, __qvec array<double>")
+    found = {tuple(r) for r in search.suggest_titles(resumes, asked, profiles).collect()}
+    assert found == {(1, None, DS, 1.0), (2, "Unknown", DA, 1.0)}
