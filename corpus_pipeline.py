@@ -20,7 +20,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep only the first occurrence of passages of three lines and more."""
+    """Keep only the first occurrence of passages of 50 words or three lines and more."""
     return line_dedup.clean_documents(docs)
 
 
