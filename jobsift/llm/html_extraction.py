@@ -5,7 +5,8 @@ holds how often each presentation (its sequence of child elements) and content
 (its own text) occurs there.  Nodes that look alike on every page have low
 entropy, hence low importance; a branch of a page whose nodes are all
 unimportant is template and is removed.  Elements that name their role, such as
-``nav`` or a class ``cookie-banner``, are removed by it, and an ``article`` or
+``nav`` or a class ``cookie-banner``, are removed by it, unless they are wrapped
+around the page's main text, and an ``article`` or
 ``main`` element, where a page has one, bounds the text and is never template.
 """
 
@@ -32,13 +33,17 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s
 #: Their content is not markup.
 RAW = {"script", "style", "textarea"}
 #: Elements that are never main text.
-CHROME = set("head script style noscript template textarea nav footer aside form button select iframe svg canvas object dialog menu".split())
-#: Words in classes, ids and roles of elements that are never main text.
+CHROME = set("head script style noscript template textarea nav footer button select iframe svg canvas object menu".split())
+#: Elements that are not main text unless they are wrapped around it.
+WRAPPERS = {"aside", "form", "dialog"}
+#: Words in classes, ids and roles of elements that are not main text unless they are wrapped around it.
 CHROME_ROLES = set(
     "ad ads adverts advert advertisement sponsored promo banner cookie cookies consent notice alert popup modal menu nav "
     "navigation navbar breadcrumb breadcrumbs sidebar footer header masthead comment comments discussion related "
     "recommended share sharing social newsletter subscribe signup login search pagination pager complementary".split()
 )
+#: Beside one of these, ``header`` means the head of the main text.
+TEXT_ROLES = {"article", "post", "entry", "story", "content"}
 MAIN = {"article", "main"}
 #: Elements that end an open paragraph or list item of the same name when they start.
 REPEATING = {"p", "li", "tr", "td", "th", "dt", "dd", "option"}
@@ -57,6 +62,7 @@ class Page:
 
     def __init__(self, source: str):
         self.parents, self.names, self.paths, self.chrome, self.main = [-1], [""], [0], [False], [False]
+        self.named = [False]
         self.pieces: list[tuple[int, str]] = []
         open_elements, at = [0], 0
         while match := TOKEN.search(source, at):
@@ -83,6 +89,7 @@ class Page:
                 at = end.start() if end else len(source)
             open_elements.append(len(self.names) - 1)
         self._text(open_elements[-1], source[at:])
+        self._drop_named()
 
     def _text(self, element: int, piece: str) -> None:
         if piece and not self.chrome[element]:
@@ -90,15 +97,41 @@ class Page:
 
     def _open(self, parent: int, name: str, attributes: str) -> None:
         roles = " ".join("".join(found) for found in ROLE.findall(attributes)).lower() if "=" in attributes else ""
-        words = set(re.split(r"[^a-z0-9]+", roles))
         main = self.main[parent] or name in MAIN
-        page_header = name == "header" and not main
-        named = name not in MAIN and name not in ("html", "body") and not words.isdisjoint(CHROME_ROLES)
+        named = name in WRAPPERS or name == "header" and not main
+        if roles and name not in MAIN and name not in ("html", "body"):
+            for role in roles.split():
+                words = set(re.split(r"[^a-z0-9]+", role))
+                if main or words & TEXT_ROLES:
+                    words.discard("header")
+                named = named or not words.isdisjoint(CHROME_ROLES)
         self.parents.append(parent)
         self.names.append(name)
         self.paths.append(xxhash.xxh64_intdigest(f"{self.paths[parent]} {name} {roles}") >> 1)
-        self.chrome.append(self.chrome[parent] or name in CHROME or page_header or named)
-        self.main.append(main and not self.chrome[-1])
+        self.chrome.append(self.chrome[parent] or name in CHROME)
+        self.named.append(named)
+        self.main.append(main)
+
+    def _drop_named(self) -> None:
+        """Drop elements by their role, except those around the largest ``article`` or ``main`` or most of the text."""
+        if any(self.named):
+            sizes = [0] * len(self.names)
+            for element, piece in self.pieces:
+                sizes[element] += len(piece.strip())
+            for element in range(len(sizes) - 1, 0, -1):  # children come after their parents
+                sizes[self.parents[element]] += sizes[element]
+            in_main = sum(sizes[e] for e in range(1, len(sizes)) if self.main[e] and not self.main[self.parents[e]])
+            around = [name in MAIN and 2 * size > in_main for name, size in zip(self.names, sizes)]
+            for element in range(len(sizes) - 1, 0, -1):
+                around[self.parents[element]] |= around[element]
+            in_article = [False] * len(sizes)
+            for element in range(1, len(sizes)):
+                parent = self.parents[element]
+                in_article[element] = in_article[parent] or self.names[element] == "article"
+                wrapper = around[element] or 2 * sizes[element] > sizes[0] and not in_article[element]
+                self.chrome[element] |= self.chrome[parent] or self.named[element] and not wrapper
+        self.main = [main and not chrome for main, chrome in zip(self.main, self.chrome)]
+        self.pieces = [(element, piece) for element, piece in self.pieces if not self.chrome[element]]
 
     def nodes(self) -> list[tuple[int, int]]:
         """Each path once, with a hash of how its elements are presented and what text they hold themselves."""
@@ -116,7 +149,7 @@ class Page:
         kept = (
             piece
             for element, piece in self.pieces
-            if not self.chrome[element] and (self.main[element] if only_main else not template[element])
+            if (self.main[element] if only_main else not template[element])
         )
         return " ".join("".join(kept).split())
 
