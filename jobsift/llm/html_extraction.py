@@ -6,8 +6,8 @@ holds how often each presentation (its sequence of child elements) and content
 entropy, hence low importance; a branch of a page whose nodes are all
 unimportant is template and is removed.  Elements that name their role, such as
 ``nav`` or a class ``cookie-banner``, are removed by it, unless they are wrapped
-around the page's main text, and an ``article`` or
-``main`` element, where a page has one, bounds the text and is never template.
+around the page's main text.  Standing in an ``article`` or ``main`` element
+raises a node's importance.
 """
 
 from __future__ import annotations
@@ -52,6 +52,8 @@ REPEATING = {"p", "li", "tr", "td", "th", "dt", "dd", "option"}
 DAMPING = 0.9
 #: Branches less important than this are template.
 THRESHOLD = 0.3
+#: What standing in an article or main element adds to importance; less than the threshold, as templates stand there too.
+MAIN_EVIDENCE = 0.2
 #: A host's node is judged once it stands on this many of its pages, and on this share of them.
 MIN_PAGES = 5
 MIN_SHARE = 0.05
@@ -145,20 +147,16 @@ class Page:
     def text(self, importance: dict[int, tuple[float, int]]) -> str:
         """Main text, given the site's importance and number of looks for some paths; others are important."""
         template = self._template(importance)
-        only_main = any(self.main)
-        kept = (
-            piece
-            for element, piece in self.pieces
-            if (self.main[element] if only_main else not template[element])
-        )
+        kept = (piece for element, piece in self.pieces if not template[element])
         return " ".join("".join(kept).split())
 
     def _template(self, importance: dict[int, tuple[float, int]]) -> list[bool]:
-        """Whether each element stands in a branch of low composite importance."""
+        """Whether each element stands in a branch whose elements all have a low composite importance."""
         below, children = [0.0] * len(self.names), [0] * len(self.names)
         composite = [1.0] * len(self.names)
         for element in range(len(self.names) - 1, -1, -1):  # children come after their parents
             own, looks = importance.get(self.paths[element], (1.0, 1))
+            own += MAIN_EVIDENCE * self.main[element]
             if children[element]:
                 weight = DAMPING**looks
                 own = (1 - weight) * own + weight * below[element] / children[element]
@@ -167,8 +165,8 @@ class Page:
                 below[self.parents[element]] += own
                 children[self.parents[element]] += 1
         low = [value < THRESHOLD for value in composite]
-        for element in range(1, len(low)):
-            low[element] = low[element] or low[self.parents[element]]
+        for element in range(len(low) - 1, 0, -1):
+            low[self.parents[element]] &= low[element]
         return low
 
 
