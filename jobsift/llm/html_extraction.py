@@ -54,9 +54,8 @@ DAMPING = 0.9
 THRESHOLD = 0.3
 #: What standing in an article or main element adds to importance; less than the threshold, as templates stand there too.
 MAIN_EVIDENCE = 0.2
-#: A host's node is judged once it stands on this many of its pages, and on this share of them.
+#: A host's node is judged once it stands on this many of its pages.
 MIN_PAGES = 5
-MIN_SHARE = 0.05
 
 
 class Page:
@@ -170,38 +169,33 @@ class Page:
         return low
 
 
-def site_style_trees(pages: DataFrame) -> DataFrame:
-    """``site, nodes``: importance of the nodes that many of a site's pages share, for ``pages`` of ``site, html``.
+def node_importance(pages: DataFrame) -> DataFrame:
+    """``site, page_key, nodes``: importance of each page's nodes that its site shares, for ``pages`` of ``site, page_key, html``.
 
-    Only nodes on at least ``MIN_SHARE`` of the pages are listed, so a list is
-    at most 1 / ``MIN_SHARE`` times as long as an average page's.
+    A list holds nodes of its own page only, however many the site has.
     """
-    looks = (
-        map_values(pages, "html", lambda: lambda texts: ((Page(t or "").nodes(),) for t in texts), LOOKS, ["site"])
-        .select("site", F.explode("looks").alias("n"))
-        .groupBy("site", "n.path", "n.look")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    parsed = stored(map_values(pages, "html", _page_nodes, "path array<long>, look array<long>", ["site", "page_key"]))
+    nodes = parsed.select("site", "page_key", F.explode(F.arrays_zip("path", "look")).alias("n")).select("site", "page_key", "n.*")
+    looks = nodes.groupBy("site", "path", "look").agg(F.count(F.lit(1)).alias("n"))
     n = F.col("n")
-    nodes = stored(
-        looks.groupBy("site", "path").agg(
-            F.sum("n").alias("pages"), F.count(n).cast("int").alias("looks"), F.sum(n * F.log(n)).alias("repeats")
-        )
-    )
     # Entropy of the looks in units of that of pages which all differ.
     entropy = F.greatest(F.lit(0.0), 1 - F.col("repeats") / (F.col("pages") * F.log("pages")))
-    sizes = nodes.groupBy("site").agg(F.max("pages").alias("site_pages"))
-    common = nodes.where(F.col("pages") >= MIN_PAGES).join(sizes, "site").where(n_share() >= MIN_SHARE)
-    return common.groupBy("site").agg(
-        F.collect_list(F.struct("path", entropy.alias("importance"), "looks")).alias("nodes")
+    judged = stored(
+        looks.groupBy("site", "path")
+        .agg(F.sum("n").alias("pages"), F.count(n).cast("int").alias("looks"), F.sum(n * F.log(n)).alias("repeats"))
+        .where(F.col("pages") >= MIN_PAGES)
+        .select("site", "path", entropy.alias("importance"), "looks")
+    )
+    return (
+        nodes.select("site", "page_key", "path")
+        .join(broadcast_if_small(judged), ["site", "path"])
+        .groupBy("site", "page_key")
+        .agg(F.collect_set(F.struct("path", "importance", "looks")).alias("nodes"))
     )
 
 
-LOOKS = "looks array<struct<path: long, look: long>>"
-
-
-def n_share():
-    return F.col("pages") / F.col("site_pages")
+def _page_nodes():
+    return lambda sources: (tuple(zip(*Page(source or "").nodes())) for source in sources)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -211,9 +205,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     URL count as one site.  Repeated pages count each time.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    hosted = pages.withColumn("site", F.xxhash64(host))
-    trees = broadcast_if_small(stored(site_style_trees(hosted.select("site", "html"))), rows=2000)
-    joined = hosted.join(trees, "site", "left").withColumn("page", F.struct("html", "nodes"))
+    hosted = pages.withColumns({"site": F.xxhash64(host), "page_key": F.xxhash64("html")})
+    importance = node_importance(hosted.select("site", "page_key", "html"))
+    joined = hosted.join(importance, ["site", "page_key"], "left").withColumn("page", F.struct("html", "nodes"))
 
     def make():
         def compute(rows):
