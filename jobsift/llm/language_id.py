@@ -218,7 +218,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model | N
     excerpts = labelled.select(
         "lang", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(EXCERPT)).alias("excerpt")
     )
-    sizes = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    sizes = stored(labelled.groupBy("lang").agg(F.count_distinct(draw).alias("n")))
     place = F.col("draw") / 2.0**64 + 0.5  # evenly spread from 0 to 1
     ranked = (
         excerpts.join(broadcast_if_small(sizes), "lang")
