@@ -29,9 +29,13 @@ def first_ocr_page(ocr_pages: DataFrame) -> DataFrame:
     resume with very many page files costs one small row per task.  Files
     listed twice share uri and content, so they cannot change the result.
     """
+    return first_page(ocr_files(ocr_pages))
+
+
+def first_page(files: DataFrame) -> DataFrame:
+    """As :func:`first_ocr_page`, for page files ``(resume_id, page, uri, text)``."""
     return (
-        ocr_files(ocr_pages)
-        .groupBy("resume_id")
+        files.groupBy("resume_id")
         .agg(F.min(F.struct("page", "uri", "text")).alias("__first"))
         .select("resume_id", F.col("__first.page").alias("page"), F.col("__first.text").alias("text"))
     )

@@ -15,7 +15,7 @@ Plan shape (see :func:`top_k_per_resume`):
    partial ``WindowGroupLimit`` before the shuffle, so only k rows per resume
    and task are shuffled.
 3. Join the few hits back to the full posting rows for the final order
-   (score, id, then description) and the display fields.  Descriptions are
+   (score, id, then the fields of ``TIES``) and the display fields.  Descriptions are
    never carried through the pair explosion.
 """
 
@@ -48,14 +48,19 @@ POSTING_FIELDS = [
     "searchTitle",
     "run_date",
 ]
+# Order of a resume's matches that are equal in score and id.
+TIES = ("description", "companyName", "title", "location", "salary", "jobUrl")
 
 
 def first_location_part(location: Column) -> Column:
     return pf.part(location, 0)
 
 
-def candidate_postings(raw_of_date: DataFrame) -> DataFrame:
-    """Clean posting rows of one date, identical rows once, without the text cleaning."""
+def candidate_postings(raw_of_date: DataFrame, *more: Column | str) -> DataFrame:
+    """Clean posting rows of one date, identical rows once, without the text cleaning.
+
+    Columns of the raw rows in ``more`` are added and tell rows apart too.
+    """
     kept = raw_of_date.where(is_complete())
     return kept.select(
         F.col("job_id").alias("id"),
@@ -68,6 +73,7 @@ def candidate_postings(raw_of_date: DataFrame) -> DataFrame:
         F.col("job_description").alias("description"),
         F.col("search_title").alias("searchTitle"),
         F.col("run_date"),
+        *more,
     ).distinct()
 
 
@@ -144,7 +150,7 @@ def scored_pairs(
     return pairs.where(F.col("similarity_score").isNotNull())
 
 
-def _ranked(df: DataFrame, k: int, *order: Column, by: str = "resume_id") -> DataFrame:
+def _ranked(df: DataFrame, k: int, *order: Column | str, by: str = "resume_id") -> DataFrame:
     w = Window.partitionBy(by).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
@@ -155,10 +161,11 @@ def top_k_per_resume(
     posting_vectors: DataFrame,
     k: int = 3,
     posting_cells: DataFrame | None = None,
+    ties: tuple[str, ...] = TIES,
 ) -> DataFrame:
     """Each resume's k best candidate rows: ``(resume_id, rank, similarity_score, <posting fields>)``.
 
-    Order: score descending, then id, then description ascending.  A posting
+    Order: score descending, then id, then ``ties`` ascending.  A posting
     id with several distinct rows can fill several ranks.
     """
     pairs = scored_pairs(queries, candidates, posting_vectors, posting_cells)
@@ -167,7 +174,7 @@ def top_k_per_resume(
     hits = best_ids.join(rows, ["searchTitle", "id"]).where(
         F.col("city").isNull() | (F.col("city") == F.col("__city"))
     )
-    ranked = _ranked(hits, k, F.desc("similarity_score"), F.asc("id"), F.asc("description"))
+    ranked = _ranked(hits, k, F.desc("similarity_score"), "id", *ties)
     return ranked.select("resume_id", "rank", "similarity_score", *POSTING_FIELDS)
 
 
@@ -180,21 +187,87 @@ def top_k_by_text(
     posting fields and ``clean_description``.  ``encode`` turns cleaned text into
     a vector on both sides; texts with an all-zero vector match nothing.
     """
+    return top_k_embedded(
+        resumes.withColumn("embedding", encode(F.col("clean_text"))),
+        postings.withColumn("embedding", encode(F.col("clean_description"))),
+        k,
+    )
+
+
+def top_k_embedded(resumes: DataFrame, postings: DataFrame, k: int = 3) -> DataFrame:
+    """As :func:`top_k_by_text`, for resumes and postings that carry their vector as ``embedding``."""
 
-    def vectors(texts: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
-        encoded = texts.select(key, encode(F.col(text)).alias("embedding"), F.lit("text").alias("model"))
-        return usable_vectors(encoded, key, "text", prefix=prefix)
+    def vectors(rows: DataFrame, key: str, prefix: str) -> DataFrame:
+        return usable_vectors(rows.select(key, "embedding", F.lit("text").alias("model")).distinct(), key, "text", prefix=prefix)
 
     # A posting may come with several descriptions on a date: each has a vector, and takes part, of its own.
     version = F.dense_rank().over(Window.partitionBy("id").orderBy("description"))
     versions = postings.withColumn("id", F.struct("id", version.alias("version")))
-    texts = versions.select("id", "clean_description").distinct()
     queries = resumes.where(F.col("searchTitle").isNotNull()).select("resume_id", "searchTitle", "city")
-    queries = queries.join(vectors(resumes, "resume_id", "clean_text", "__q"), "resume_id")
-    hits = top_k_per_resume(queries, versions, vectors(texts, "id", "clean_description", "__p"), k)
+    queries = queries.join(vectors(resumes, "resume_id", "__q"), "resume_id")
+    hits = top_k_per_resume(queries, versions, vectors(versions, "id", "__p"), k, ties=("description", "jobUrl"))
     return hits.withColumn("id", F.col("id.id"))
 
 
+def level_of(title: Column) -> Column:
+    """``senior``, ``junior`` or ``mid``, by the words of a job title."""
+
+    def has(*words: str) -> Column:
+        return F.lower(title).rlike(f"(?<![a-z])({'|'.join(words)})(?![a-z])")
+
+    senior = has("senior", "sr", "lead", "staff", "principal")
+    return F.when(senior, "senior").when(has("junior", "jr", "associate", "intern"), "junior").otherwise("mid")
+
+
+def rated_postings(raw_of_date: DataFrame) -> DataFrame:
+    """Candidates with their ``level`` and the ``midpoint`` of their yearly pay, null where it is not stated."""
+    pay = F.when(F.col("job_salary_period") == "YEAR", pf.salary_midpoint(F.col("job_min_salary"), F.col("job_max_salary")))
+    rated = candidate_postings(raw_of_date, "job_salary_period", pay.alias("midpoint"))
+    return rated.withColumn("level", level_of(F.col("title")))
+
+
+def top_k_within_wishes(
+    queries: DataFrame, rated: DataFrame, posting_vectors: DataFrame, wishes: DataFrame, k: int = 3
+) -> DataFrame:
+    """Each resume's k best postings among those that meet its wishes.
+
+    ``rated`` is as :func:`rated_postings` gives it; ``wishes`` has ``resume_id,
+    wanted_min, wanted_max, wanted_level``, where a missing row or null asks for
+    nothing.  A posting without yearly pay meets no pay wish.  Wishes are
+    applied to the pairs before any is scored or ranked, so a resume gets k
+    rows whenever k postings qualify.
+    """
+    asked = queries.join(wishes, "resume_id", "left")
+    small = _query_side_is_small(queries)
+    kind = ["searchTitle", "id", "level", "midpoint"]
+    rows = rated.withColumn("__city", first_location_part(F.col("location")))
+    by_city = rows.select(*kind, "__city").distinct().join(posting_vectors, "id")
+    by_title = rows.select(*kind).distinct().join(posting_vectors, "id")
+    named = asked.where(F.col("city").isNotNull()).withColumn("__city", F.col("city"))
+    pairs = [
+        join_on_keys(named, by_city, ["searchTitle", "__city"], small),
+        join_on_keys(asked.where(F.col("city").isNull()), by_title, ["searchTitle"], small),
+    ]
+    met = (
+        (F.col("wanted_min").isNull() | F.coalesce(F.col("midpoint") >= F.col("wanted_min"), F.lit(False)))
+        & (F.col("wanted_max").isNull() | F.coalesce(F.col("midpoint") <= F.col("wanted_max"), F.lit(False)))
+        & (F.col("wanted_level").isNull() | (F.col("level") == F.col("wanted_level")))
+    )
+    scored = [p.where(met).select("resume_id", "city", *kind, _score().alias("similarity_score")) for p in pairs]
+    scored = scored[0].unionByName(scored[1]).where(F.col("similarity_score").isNotNull())
+    # All rows of the k best ids stay: which of an id's rows come first is known only with their descriptions.
+    best_first = Window.partitionBy("resume_id").orderBy(F.desc("similarity_score"), "id")
+    best = scored.withColumn("__place", F.dense_rank().over(best_first)).where(F.col("__place") <= k).drop("__place")
+    details = rows.withColumnsRenamed({"searchTitle": "__title", "id": "__id", "level": "__level", "midpoint": "__midpoint"})
+    hits = best.join(
+        details,
+        (F.col("searchTitle") == F.col("__title")) & (F.col("id") == F.col("__id")) & (F.col("level") == F.col("__level"))
+        & F.col("midpoint").eqNullSafe(F.col("__midpoint")) & (F.col("city").isNull() | (F.col("city") == F.col("__city"))),
+    )
+    order = [F.desc("similarity_score"), "id", "description", "level", F.asc_nulls_first("midpoint")]
+    return _ranked(hits, k, *order).select("resume_id", "rank", "id", "similarity_score", "level", "midpoint")
+
+
 def wanted_pay_share(hits: DataFrame, yearly: DataFrame, wishes: DataFrame) -> DataFrame:
     """Per resume with a wanted pay range, how many of its hits pay yearly within it.
 
@@ -224,8 +297,9 @@ def top_k_for_query(
     The vector (a few dozen numbers) is inlined as a literal, so scoring is a
     projection over the candidates.  The global ``orderBy().limit(k)`` plans
     as a ``TakeOrderedAndProject``: each task keeps its own k best, and only
-    those reach the final merge.
+    those reach the final merge.  A query vector with a null element matches nothing.
     """
+    query_vector = [float("nan") if x is None else x for x in query_vector]
     qvec = F.array(*[F.lit(float(x)) for x in query_vector]).cast("array<double>")
     pool = candidates.where(F.col("searchTitle") == title).join(posting_vectors, "id")
     scored = pool.withColumn("__qvec", qvec).withColumn("__qnorm", vf.norm(qvec))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobsift.operators import resumes as rs
 from jobsift.operators import vectors as vx
 from jobsift.plans import sql_fragments as sq
-from jobsift.sources import tables
+from jobsift.sources import files, tables
 
 
 def resume_text_from_ocr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,6 +27,17 @@ def load_resumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_resumes_frame(spark, tables_dir)
 
 
+def resumes_from_uploads(spark: SparkSession, uploads: str, ocr_output: str) -> DataFrame:
+    """The text of every uploaded file, or of the first recognized page where the file holds none.
+
+    ``uploads`` holds ``<resume_id>/<file name>`` and ``ocr_output`` the OCR service's
+    ``<resume_id>/<page>.json``.  Rows are as :func:`load_resumes` gives them.
+    """
+    typed = files.scan_uploads(spark, uploads).withColumns({"search_title": F.lit(None), "city": F.lit(None)})
+    scanned = files.scan_ocr_files(spark, ocr_output).where(F.col("page").isNotNull())
+    return rs.load_resumes(typed, rs.first_page(scanned)).select("resume_id", "resume_text", "source")
+
+
 def clean_resume_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume text cleaned like posting descriptions."""
     resumes = tables.read_table(spark, tables_dir, tables.RESUMES)

@@ -122,11 +122,9 @@ def match_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _explained(spark: SparkSession, tables_dir: str, inputs: SearchInputs, k: int = 3) -> DataFrame:
-    """Hits with clean descriptions, resume tokens and the default explanation."""
-    vocab = tables.vocabulary(spark, tables_dir)
-    hits = _hits(inputs, k)
-    return _explain(hits, inputs.resumes, vocab)
+def _explained(spark: SparkSession, tables_dir: str, inputs: SearchInputs, resumes: DataFrame, k: int = 3) -> DataFrame:
+    """Hits with clean descriptions, the words of ``resumes`` and the default explanation."""
+    return _explain(_hits(inputs, k), resumes, tables.vocabulary(spark, tables_dir))
 
 
 def _explain(hits: DataFrame, resumes: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -140,7 +138,7 @@ def _explain(hits: DataFrame, resumes: DataFrame, vocab: Vocabulary) -> DataFram
 def build_match_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The explanation prompt of every top-3 hit."""
     inputs = search_inputs(spark, tables_dir)
-    explained = _explained(spark, tables_dir, inputs)
+    explained = _explained(spark, tables_dir, inputs, inputs.resumes)
     return explained.select(
         "resume_id",
         "rank",
@@ -153,7 +151,8 @@ def build_match_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explain_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared keywords and coverage for every top-3 hit."""
-    explained = _explained(spark, tables_dir, search_inputs(spark, tables_dir))
+    inputs = search_inputs(spark, tables_dir)
+    explained = _explained(spark, tables_dir, inputs, inputs.resumes)
     return explained.select("resume_id", "rank", "id", "shared", "coverage", "matching_points")
 
 
@@ -177,9 +176,10 @@ def recommend_frame(spark: SparkSession, tables_dir: str, run_date: dt.date | No
     """Explained top-k matches for every resume, as a lazy DataFrame.
 
     Vectors of another model or of the wrong length are rejected on both sides.
+    Scanned resumes are explained by their recognized text.
     """
     inputs = search_inputs(spark, tables_dir, run_date, DEFAULT_MODEL, MODEL_DIMS)
-    explained = _explained(spark, tables_dir, inputs, k)
+    explained = _explained(spark, tables_dir, inputs, load_resumes_frame(spark, tables_dir), k)
     return explained.select(
         "resume_id",
         "rank",
@@ -251,6 +251,13 @@ def salary_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.wanted_pay_share(_hits(inputs), search.candidate_postings(yearly), wishes)
 
 
+def recommend_within_wishes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 3 best postings for every resume among those with its wanted pay and level."""
+    inputs = search_inputs(spark, tables_dir)
+    wishes = tables.read_table(spark, tables_dir, tables.RESUME_WISHES)
+    return search.top_k_within_wishes(inputs.queries, search.rated_postings(inputs.raw_of_date), inputs.posting_vectors, wishes)
+
+
 def posting_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-title k-means cells of the latest date's posting vectors."""
     inputs = search_inputs(spark, tables_dir)
@@ -375,13 +382,13 @@ WITH {sq.explained_hits_ctes()}
 SELECT resume_id, rank, id, shared, coverage, {sq.MATCHING_POINTS} AS matching_points FROM explained"""
 
 RECOMMENDATIONS_SQL = f"""
-WITH {sq.explained_hits_ctes(MODEL_DIMS)}
+WITH {sq.explained_hits_ctes(MODEL_DIMS, f'({MATCHING_RESUMES_SQL})')}
 SELECT resume_id, rank, id, companyName, title, location, salary, jobUrl, similarity_score,
        {sq.MATCHING_POINTS} AS matching_points
 FROM explained"""
 
 MATCH_REPORT_SQL = f"""
-WITH {sq.explained_hits_ctes(MODEL_DIMS)}
+WITH {sq.explained_hits_ctes(MODEL_DIMS, f'({MATCHING_RESUMES_SQL})')}
 SELECT resume_id, rank, companyName, title, round(similarity_score, 2) AS score, location, salary, jobUrl,
        {sq.MATCHING_POINTS} AS matching_points
 FROM explained"""
@@ -457,3 +464,25 @@ n AS (SELECT resume_id, count(id) AS matches, count(midpoint) AS salaried,
                               AND (wanted_max IS NULL OR midpoint <= wanted_max)) AS fitting
       FROM w LEFT JOIN rated USING (resume_id) GROUP BY resume_id)
 SELECT *, CASE WHEN matches > 0 THEN fitting / matches END AS share FROM n"""
+
+WISHED_TOP_K_SQL = f"""
+WITH {sq.LATEST_DAY_CTE},
+pv AS (SELECT job_id AS id, embedding FROM posting_vectors WHERE model = 'enc-v2' AND {sq.usable('embedding')}),
+rv AS (SELECT resume_id, embedding FROM resume_vectors WHERE model = 'enc-v2' AND {sq.usable('embedding')}),
+c AS (SELECT DISTINCT job_id AS id, employer_name, job_title, {sq.SALARY} AS salary, job_apply_link, {sq.LOCATION} AS location,
+             job_posted_at_datetime_utc, job_description AS description, search_title, job_salary_period,
+             CASE WHEN job_salary_period = 'YEAR'
+                  THEN CAST({sq.midpoint_decimal('job_min_salary', 'job_max_salary')} AS DOUBLE) END AS midpoint,
+             regexp_extract_all(lower(job_title), '[a-z]+') AS words
+      FROM job_postings_raw WHERE run_date = (SELECT day FROM latest) AND {sq.COMPLETE}),
+l AS (SELECT *, CASE WHEN list_has_any(words, ['senior', 'sr', 'lead', 'staff', 'principal']) THEN 'senior'
+                     WHEN list_has_any(words, ['junior', 'jr', 'associate', 'intern']) THEN 'junior' ELSE 'mid' END AS level FROM c),
+s AS (SELECT r.resume_id, l.id, l.description, l.level, l.midpoint, {sq.cosine_score('rv.embedding', 'pv.embedding')} AS similarity_score
+      FROM resumes r JOIN rv USING (resume_id) LEFT JOIN resume_wishes w ON w.resume_id = r.resume_id
+           JOIN l ON l.search_title = r.search_title AND (r.city IS NULL OR {sq.part('l.location', 0)} = r.city)
+           JOIN pv ON pv.id = l.id
+      WHERE len(rv.embedding) = len(pv.embedding) AND (wanted_min IS NULL OR midpoint >= wanted_min)
+            AND (wanted_max IS NULL OR midpoint <= wanted_max) AND (wanted_level IS NULL OR level = wanted_level)),
+o AS (SELECT *, CAST(row_number() OVER (PARTITION BY resume_id ORDER BY similarity_score DESC, id, description, level,
+                                        midpoint NULLS FIRST) AS INT) AS rank FROM s)
+SELECT resume_id, rank, id, similarity_score, level, midpoint FROM o WHERE rank <= 3"""

@@ -122,13 +122,17 @@ pairs AS (
 hits AS (
   SELECT * FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY resume_id
-                                      ORDER BY similarity_score DESC, id, description) AS INT) AS rank
+                                      ORDER BY similarity_score DESC, id, description, companyName, title,
+                                               location, salary, jobUrl) AS INT) AS rank
     FROM pairs WHERE similarity_score IS NOT NULL AND NOT isnan(similarity_score))
   WHERE rank <= {k})"""
 
 
-def explained_hits_ctes(dims: int | None = None) -> str:
-    """CTEs ending in ``explained``: hits with clean texts, shared words and coverage."""
+def explained_hits_ctes(dims: int | None = None, resumes: str = "resumes") -> str:
+    """CTEs ending in ``explained``: hits with clean texts, shared words and coverage.
+
+    ``resumes`` is the table or subquery with the resumes' texts.
+    """
     resume_words = f"list_distinct(coalesce({lemmatized(without_stop_words(tokens('r.resume_text')))}, []))"
     posting_words = f"list_distinct(regexp_extract_all({clean_text('h.description')}, '[a-z]+'))"
     return f"""{VOCABULARY_CTE},
@@ -136,7 +140,7 @@ def explained_hits_ctes(dims: int | None = None) -> str:
 words AS (
   SELECT h.*, r.resume_text, {clean_text('h.description')} AS clean_description,
          {resume_words} AS rw, {posting_words} AS jw
-  FROM hits h JOIN resumes r USING (resume_id), vocab),
+  FROM hits h JOIN {resumes} r USING (resume_id), vocab),
 explained AS (
   SELECT *, list_slice(list_sort(list_intersect(rw, jw)), 1, 10) AS shared,
          CASE WHEN len(jw) = 0 THEN 0

@@ -17,6 +17,28 @@ def test_text_resumes_are_read_whole(spark):
     assert [(r.resume_id, r.resume_text) for r in rows] == [("r17", "Jane Roe\nData analyst\n\nSQL, Spark\n")]
 
 
+def test_uploads_keep_every_file_name(spark, tmp_path):
+    from jobsift.plans.resumes import resumes_from_uploads
+
+    # made-up uploads and recognized pages
+    uploads = {
+        "1/my resume #2 100%.txt": "Jane\n\ntext ", "2/_hidden.txt": "under", "3/.dot": "dot", "4/scan.pdf": " \n", "5/scan.pdf": "",
+        "6/a=b&c+d é.txt": "é",
+    }
+    pages = {"4/10.json": "tenth", "4/9.json": "ninth", "5/1.json": " ", "7/1.json": "nobody's"}
+    for name, text in uploads.items():
+        (tmp_path / "up" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "up" / name).write_text(text)
+    for name, text in pages.items():
+        (tmp_path / "ocr" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "ocr" / name).write_text(json.dumps({"responses": [{"fullTextAnnotation": {"text": text}}]}))
+    found = sorted(tuple(r) for r in resumes_from_uploads(spark, str(tmp_path / "up"), f"file:{tmp_path}/ocr").collect())
+    assert found == [
+        (1, "Jane\n\ntext ", "text"), (2, "under", "text"), (3, "dot", "text"), (4, "ninth", "ocr"), (5, None, None), (6, "é", "text")
+    ]
+    assert files.scan_uploads(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_ocr_files_from_folders(spark):
     root = tempfile.mkdtemp(prefix="ocr-")
     for page, text in [(2, "second"), (10, "tenth")]:

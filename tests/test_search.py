@@ -209,3 +209,63 @@ def test_suggested_titles_follow_the_mean_of_distinct_postings(spark, fixture_ta
     asked = spark.createDataFrame([(1, [2.0, 2.0]), (2, [0.0, 3.0])], "resume_id long, __qvec array<double>")
     found = {tuple(r) for r in search.suggest_titles(resumes, asked, profiles).collect()}
     assert found == {(1, None, DS, 1.0), (2, "Unknown", DA, 1.0)}
+
+
+def test_matches_equal_in_description_rank_by_their_display_fields(spark, fixture_tables):
+    _, pv, queries = fixture_tables
+    same = {"job_id": "a", "job_description": "one text"}
+    postings = raw(spark, [
+        {**same, "employer_name": "Zeta"}, {**same, "job_title": "Analyst"}, {**same, "job_apply_link": "https://jobs.example/0"},
+        {**same, "job_min_salary": 5.0}, {**same, "job_city": "Aachen"},
+    ])
+    hits = search.top_k_per_resume(queries.where("resume_id = 1"), search.candidate_postings(postings), pv, 5).orderBy("rank").collect()
+    assert [(h.companyName[0], h.title, h.location[:2], h.salary[0], h.jobUrl[-1]) for h in hits] == [
+        ("A", "Analyst", "Au", "N", "1"), ("A", "Data Scientist", "Aa", "N", "1"), ("A", "Data Scientist", "Au", "5", "1"),
+        ("A", "Data Scientist", "Au", "N", "0"), ("Z", "Data Scientist", "Au", "N", "1"),
+    ]
+
+
+def test_wishes_are_met_before_ranking(spark, fixture_tables):
+    _, pv, queries = fixture_tables
+    yearly = {"job_salary_period": "YEAR", "job_min_salary": 90000.0, "job_max_salary": 110000.0}
+    postings = raw(spark, [
+        {"job_id": "a", "job_title": "Senior Data Scientist"}, {"job_id": "a", **yearly, "job_title": "Sr. Scientist"},
+        {"job_id": "b", **yearly, "job_max_salary": None}, {"job_id": "b", **yearly, "job_salary_period": "HOUR"},
+        {"job_id": "c", **yearly, "job_title": "Leading scientist, internal"}, {"job_id": "c", **yearly, "job_title": "Intern"},
+        {"job_id": "d", **yearly, "job_min_salary": 200000.0, "job_max_salary": 200000.01},
+    ])
+    wishes = spark.createDataFrame(
+        [(1, 100000.0, None, None), (2, 100000.0, 100000.0, "mid"), (4, None, None, None)],
+        "resume_id long, wanted_min double, wanted_max double, wanted_level string",
+    )
+    found = search.top_k_within_wishes(queries.unionByName(queries.where("resume_id = 1").withColumn("resume_id", F.lit(9).cast("long"))),
+                                       search.rated_postings(postings), pv, wishes)
+    rows = [tuple(r) for r in found.orderBy("resume_id", "rank").collect()]
+    assert rows == [
+        (1, 1, "a", 1.0, "senior", 100000.0), (1, 2, "c", 0.5, "junior", 100000.0), (1, 3, "c", 0.5, "mid", 100000.0),
+        (2, 1, "c", 0.5, "mid", 100000.0),
+        (9, 1, "a", 1.0, "senior", None), (9, 2, "a", 1.0, "senior", 100000.0), (9, 3, "b", 1.0, "mid", None),
+    ]
+
+
+def test_scanned_resumes_are_explained_by_their_recognized_text(spark, tmp_path):
+    from jobsift.plans.search import recommend_frame
+    from rows import vocabulary_tables
+
+    # made-up resumes: one typed, one scanned
+    stop_words, lexicon = vocabulary_tables(spark)
+    made = {
+        "job_postings_raw": raw(spark, [{"job_id": "a", "job_description": "Spark and SQL pipelines"}]),
+        "posting_vectors": spark.createDataFrame([("a", "enc-v2", [1.0] * 64)], "job_id string, model string, embedding array<float>"),
+        "resume_vectors": spark.createDataFrame([(i, "enc-v2", [1.0] * 64) for i in (1, 2)], "resume_id long, model string, embedding array<float>"),
+        "resumes": spark.createDataFrame([(1, "sql", DS, None), (2, None, DS, None)], "resume_id long, resume_text string, search_title string, city string"),
+        "ocr_pages": spark.createDataFrame(
+            [(2, 1, "store://b/2/output-1-to-1.json", [(("Built a pipeline in Spark",),)])],
+            "resume_id long, page int, uri string, responses array<struct<fullTextAnnotation: struct<text: string>>>",
+        ),
+        "stop_words": stop_words, "lexicon": lexicon,
+    }
+    for name, df in made.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    points = {r.resume_id: r.matching_points for r in recommend_frame(spark, str(tmp_path)).collect()}
+    assert points == {1: "- Shared keywords: sql\n- Coverage: 33% of posting terms", 2: "- Shared keywords: pipeline, spark\n- Coverage: 67% of posting terms"}
