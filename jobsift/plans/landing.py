@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.schemas import RAW_FIELD_NAMES
 from jobsift.session import work_dir
-from jobsift.sources import landing, tables
+from jobsift.sources import api, landing, tables
 from jobsift.sources.snapshots import read_snapshot, write_snapshot
 
 
@@ -24,8 +26,8 @@ def fetch_and_land(spark: SparkSession, responses: DataFrame, root: str) -> tupl
     postings, quarantine = landing.parse_api_responses(responses)
     quarantine_path = f"{root.rstrip('/')}/_quarantine"
     dates = [r.run_date for r in responses.select("run_date").distinct().collect()]
-    write_snapshot(quarantine, quarantine_path, dates)  # a date without bad responses loses its old ones
     landing.land_postings(postings, root, dates)
+    write_snapshot(quarantine, quarantine_path, dates)  # a date without bad responses loses its old ones
     landed = landing.scan_landed(spark, root).where(F.col("run_date").isin(dates))
     kept = read_snapshot(spark, quarantine_path, quarantine.drop("run_date").schema).select(quarantine.columns)
     return landed, kept
@@ -38,6 +40,27 @@ def fetch_and_land_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select(*RAW_FIELD_NAMES, "run_date", "search_title", "page")
 
 
+def fetch_search_plan(
+    spark: SparkSession, plan: DataFrame, run_dates: list[dt.date], root: str, transport: str = "http", **options: str
+) -> DataFrame:
+    """Run every active search of ``plan`` for each date, land what it brings and log every request.
+
+    Each request carries its search's own query, country and date range.
+    Answers are stored under ``root/responses`` before they are read, postings
+    land under ``root/postings``.  Returns one row per request, with the number of
+    answers, the outcome and the number of postings.
+    """
+    root = root.rstrip("/")
+    responses = api.fetch_to_table(api.fetch_postings(spark, plan, run_dates, transport, **options), f"{root}/responses")
+    fetch_and_land(spark, responses, f"{root}/postings")
+    days = F.explode(F.array(*[F.lit(day) for day in run_dates]))
+    active = plan.where("active AND num_pages >= 1")
+    requests = active.select(days.alias("run_date"), "*").select(
+        "run_date", "search_title", F.explode(F.sequence(F.lit(1), "num_pages")).alias("page"), "query", "country", "date_posted"
+    )
+    return landing.fetch_log(requests, responses)
+
+
 # Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
 
 LANDING_KEYS_SQL = """
@@ -62,3 +85,19 @@ e AS (SELECT run_date, search_title, page, unnest(json_extract(body, '$.data[*]'
 SELECT """ + ", ".join(
     (_NUMBER if f in ("job_min_salary", "job_max_salary") else _STRING).format(f=f) for f in RAW_FIELD_NAMES
 ) + ", run_date, search_title, page FROM e"
+
+FETCH_LOG_SQL = """
+WITH r AS (
+  SELECT run_date, search_title, unnest(range(1, num_pages + 1))::INT AS page, query, country, date_posted
+  FROM (SELECT DISTINCT run_date FROM api_responses), search_plan WHERE active),
+a AS (
+  SELECT *, http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.status') = 'VARCHAR'
+            AND json_extract_string(body, '$.status') = 'OK' AND json_type(body, '$.data') = 'ARRAY' AS good FROM api_responses),
+n AS (
+  SELECT run_date, search_title, page, count(*) AS attempts, count(*) FILTER (good) AS n_good,
+         arg_min(CASE WHEN good THEN json_array_length(body, '$.data') END, (fetched_at, request_id)) FILTER (good) AS postings
+  FROM a GROUP BY ALL)
+SELECT r.*, coalesce(attempts, 0) AS attempts,
+       CASE WHEN n_good > 0 THEN 'landed' WHEN attempts > 0 THEN 'failed' ELSE 'unanswered' END AS outcome,
+       coalesce(postings, 0)::BIGINT AS postings
+FROM r LEFT JOIN n USING (run_date, search_title, page)"""

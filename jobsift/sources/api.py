@@ -1,20 +1,21 @@
 """Fetching postings from a job-search API as a Spark data source.
 
-``spark.read.format("jobsearch")`` returns one row per API request, in the
-same shape as stored API responses, so :mod:`jobsift.sources.landing` parses
-and lands them.  Requests are spread over tasks: one input partition per
-(search title, page), so the fetch scales with the cluster and a failed
-request is retried as a task.  Each task waits ``pause_seconds`` before its
-request, which bounds the call rate by the number of concurrent tasks.
+``spark.read.format("jobsearch")`` returns one row per answer of the service, in
+the same shape as stored API responses, so :mod:`jobsift.sources.landing` parses
+and lands them.  Requests are spread over tasks: one input partition per run
+date and search, which carries that search's own settings and asks for its
+pages in turn.  Each task waits ``pause_seconds`` before a request, which bounds
+the call rate by the number of concurrent tasks.
 
 The transport is named by the ``transport`` option: a built-in name or
-``module:function``, imported on the executors.  It takes ``(query, page,
-options)`` and returns ``(http_status, body)``.  Two are built in:
+``module:function``, imported on the executors.  It takes a :class:`Request` and
+the options and returns the answers it got, an :class:`Answer` each; none if the
+service did not answer.  Two are built in:
 
 * ``http`` - an HTTPS GET against ``endpoint`` with the ``api_key_env``
-  header taken from the executor's environment;
-* ``replay`` - reads recorded bodies from ``<replay_dir>/<query>/<page>.json``,
-  for offline runs and tests.
+  header taken from the executor's environment, tried up to ``attempts`` times;
+* ``replay`` - recorded answers (Parquet files of stored API responses in
+  folders ``run_date=<date>`` under ``replay_dir``), for offline runs and tests.
 
 Because fetching has side effects that repeat on retry, write the fetched
 responses (for example with :func:`fetch_to_table`) before using them twice.
@@ -23,49 +24,100 @@ responses (for example with :func:`fetch_to_table`) before using them twice.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import importlib
 import json
 import os
 import time
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from jobsift.session import ship_package_code
+from jobsift.sources.files import open_folder
+
 RESPONSE_SCHEMA = (
     "request_id bigint, run_date date, search_title string, page int, fetched_at timestamp, "
     "http_status int, body string"
 )
+# What a search sends with each of its requests, beside the page.
+SETTINGS = ("search_title", "query", "country", "date_posted")
+
+
+@dataclass(frozen=True)
+class Request:
+    """One page of one search on one date, with the settings that are sent along."""
+
+    run_date: dt.date
+    search_title: str
+    query: str
+    country: str | None
+    date_posted: str | None
+    page: int
+
+
+@dataclass(frozen=True)
+class Answer:
+    """What came back; without an id or time, the reader numbers and dates the answer."""
 
+    http_status: int
+    body: str | None
+    request_id: int | None = None
+    fetched_at: dt.datetime | None = None
 
-def http_transport(query: str, page: int, options: dict) -> tuple[int, str | None]:
-    """HTTPS GET of one result page."""
+
+def http_transport(request: Request, options: dict) -> list[Answer]:
+    """HTTPS GET of one result page, repeated after a failure."""
     import urllib.error
     import urllib.parse
     import urllib.request
 
-    params = urllib.parse.urlencode(
-        {"query": query, "page": page, "num_pages": 1, "date_posted": options.get("date_posted", "month")}
-    )
-    request = urllib.request.Request(f"{options['endpoint']}?{params}")
+    settings = {"query": request.query, "country": request.country, "date_posted": request.date_posted, "page": request.page, "num_pages": 1}
+    params = urllib.parse.urlencode({name: value for name, value in settings.items() if value is not None})
+    call = urllib.request.Request(f"{options['endpoint']}?{params}")
     key_env = options.get("api_key_env")
     if key_env and os.environ.get(key_env):
-        request.add_header(options.get("api_key_header", "X-API-Key"), os.environ[key_env])
-    try:
-        with urllib.request.urlopen(request, timeout=float(options.get("timeout_seconds", "30"))) as response:
-            return response.status, response.read().decode("utf-8")
-    except urllib.error.HTTPError as error:
-        return error.code, None
-
-
-def replay_transport(query: str, page: int, options: dict) -> tuple[int, str | None]:
-    """A recorded body from ``<replay_dir>/<query>/<page>.json``; 404 when absent."""
-    path = os.path.join(options["replay_dir"], query, f"{page}.json")
-    if not os.path.exists(path):
-        return 404, None
-    with open(path, encoding="utf-8") as f:
-        return 200, f.read()
+        call.add_header(options.get("api_key_header", "X-API-Key"), os.environ[key_env])
+    answers: list[Answer] = []
+    for attempt in range(int(options.get("attempts", "3"))):
+        if attempt:
+            time.sleep(float(options.get("retry_seconds", "5")) * attempt)
+        try:
+            with urllib.request.urlopen(call, timeout=float(options.get("timeout_seconds", "30"))) as response:
+                return [*answers, Answer(response.status, response.read().decode("utf-8"))]
+        except urllib.error.HTTPError as error:
+            answers.append(Answer(error.code, None))
+        except OSError:  # no connection, or none in time
+            continue
+    return answers
+
+
+def replay_transport(request: Request, options: dict) -> list[Answer]:
+    """The recorded answers to a request."""
+    found = _recorded(options["replay_dir"], request.run_date.isoformat()).get((request.search_title, request.page), [])
+    return [Answer(r["http_status"], r["body"], r["request_id"], r["fetched_at"]) for r in found]
+
+
+@functools.lru_cache(maxsize=1)
+def _recorded(replay_dir: str, day: str) -> dict[tuple[str, int], list[dict]]:
+    """One date's recorded answers by search title and page; a worker reads them once for all its searches."""
+    system, root = open_folder(replay_dir)
+    answers: dict[tuple[str, int], list[dict]] = {}
+    for info in system.get_file_info(fs.FileSelector(f"{root}/run_date={day}", allow_not_found=True, recursive=True)):
+        if info.extension == "parquet":
+            for row in pq.read_table(info.path, filesystem=system, partitioning=None).to_pylist():
+                answers.setdefault((row["search_title"], row["page"]), []).append(row)
+    return answers
+
+
+def _in_utc(time: dt.datetime) -> dt.datetime:
+    """Times without a zone are in UTC, as Parquet files keep them."""
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
 
 
 def _resolve(name: str):
@@ -80,25 +132,25 @@ def _resolve(name: str):
 class JobSearchReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
-        self.searches = json.loads(self.options["searches"])
-        self.run_date = dt.date.fromisoformat(self.options["run_date"])
 
     def partitions(self) -> list[InputPartition]:
-        return [
-            InputPartition((s["search_title"], s["query"], page))
-            for s in self.searches
-            for page in range(1, int(s.get("num_pages", 1)) + 1)
-        ]
+        days = json.loads(self.options["run_dates"])
+        return [InputPartition((day, search)) for day in days for search in json.loads(self.options["searches"])]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        title, query, page = partition.value
-        pause = float(self.options.get("pause_seconds", "0"))
-        if pause > 0:
-            time.sleep(pause)
-        status, body = _resolve(self.options.get("transport", "http"))(query, page, self.options)
-        key = f"{self.run_date.isoformat()}|{title}|{page}".encode("utf-8")
-        request_id = int(hashlib.sha256(key).hexdigest()[:15], 16)
-        yield (request_id, self.run_date, title, page, dt.datetime.now(dt.timezone.utc), status, body)
+        day, search = partition.value
+        send = _resolve(self.options.get("transport", "http"))
+        pages = search.pop("num_pages")
+        for page in range(1, pages + 1):
+            request = Request(dt.date.fromisoformat(day), page=page, **search)
+            time.sleep(float(self.options.get("pause_seconds", "0")))
+            for attempt, answer in enumerate(send(request, self.options)):
+                key = f"{day}|{request.search_title}|{page}|{attempt}".encode()
+                yield (
+                    int(hashlib.sha256(key).hexdigest()[:15], 16) if answer.request_id is None else answer.request_id,
+                    request.run_date, request.search_title, page,
+                    _in_utc(answer.fetched_at or dt.datetime.now(dt.timezone.utc)), answer.http_status, answer.body,
+                )
 
 
 class JobSearchSource(DataSource):
@@ -116,29 +168,20 @@ class JobSearchSource(DataSource):
 
 
 def fetch_postings(
-    spark: SparkSession, plan: DataFrame, run_date: dt.date, transport: str, **options: str
+    spark: SparkSession, plan: DataFrame, run_dates: dt.date | list[dt.date], transport: str = "http", **options: str
 ) -> DataFrame:
-    """Fetch every page of every active search in ``plan`` (the search-plan table).
+    """The answers to every page of every active search in ``plan`` (the search-plan table), for one date or several.
 
     The plan is small (one row per search) and is read on the driver to
     define the input partitions.
     """
-    from jobsift.session import ship_package_code
-
     ship_package_code()
-    searches = [
-        {"search_title": r.search_title, "query": r.query, "num_pages": int(r.num_pages)}
-        for r in plan.where("active").select("search_title", "query", "num_pages").collect()
-    ]
+    days = run_dates if isinstance(run_dates, list) else [run_dates]
+    searches = [r.asDict() for r in plan.where("active").select(*SETTINGS, "num_pages").collect()]
     spark.dataSource.register(JobSearchSource)
-    reader = (
-        spark.read.format("jobsearch")
-        .option("searches", json.dumps(searches))
-        .option("run_date", run_date.isoformat())
-        .option("transport", transport)
+    reader = spark.read.format("jobsearch").options(
+        searches=json.dumps(searches), run_dates=json.dumps([day.isoformat() for day in days]), transport=transport, **options
     )
-    for key, value in options.items():
-        reader = reader.option(key, value)
     return reader.load()
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from jobsift.functions import postings as pf
 from jobsift.schemas import RAW_POSTING_FIELDS
-from jobsift.session import path_exists
+from jobsift.session import path_exists, work_dir
 from jobsift.sources.files import decoded
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
@@ -97,6 +97,25 @@ def unpack_postings(responses: DataFrame) -> DataFrame:
     return elements.select(*fields, "run_date", "search_title", "page")
 
 
+def fetch_log(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each of ``requests`` with its ``attempts``, ``outcome`` and the ``postings`` it brought.
+
+    ``requests`` are rows of ``run_date, search_title, page`` and the settings sent.
+    Attempts are the answers received.  A request has ``landed`` if one of them is
+    good (the earliest counts), ``failed`` if none is, and is ``unanswered`` without any.
+    """
+    key = ["run_date", "search_title", "page"]
+    checked = response_status(responses)
+    answers = checked.groupBy(*key).agg(F.count(F.lit(1)).alias("attempts"))
+    size = F.size(F.try_variant_get(F.col("__body"), "$.data", "array<variant>")).cast("long")
+    brought = first_good_responses(checked).select(*key, size.alias("postings"))
+    outcome = F.when(F.col("postings").isNotNull(), "landed").when(F.col("attempts").isNotNull(), "failed").otherwise("unanswered")
+    return requests.join(answers, key, "left").join(brought, key, "left").select(
+        *requests.columns,
+        F.coalesce("attempts", F.lit(0)).alias("attempts"), outcome.alias("outcome"), F.coalesce("postings", F.lit(0)).alias("postings"),
+    )
+
+
 def parse_api_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(postings, quarantine) of a table of API responses.
 
@@ -117,15 +136,21 @@ def land_postings(postings: DataFrame, root: str, run_dates: Iterable[dt.date] |
     data leaves no stale folder), other dates are untouched, and landing the
     same responses again changes nothing.  ``run_dates`` (default: the dates
     present) lists the dates to replace; a date without postings becomes
-    empty.  Dates are written as separate jobs, a few at a time.
+    empty.  Dates are written as separate jobs, a few at a time, from rows
+    that were parsed once and staged by date.
     """
+    spark = postings.sparkSession
+    staging = work_dir(spark, "landing_staging")
+    postings.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(staging)
+    schema = T.StructType([f for f in postings.schema if f.name != "run_date"] + [T.StructField("run_date", T.DateType())])
+    staged = spark.read.schema(schema).parquet(staging)
     dates = sorted(set(run_dates)) if run_dates is not None else sorted(
-        r.run_date for r in postings.select("run_date").distinct().collect() if r.run_date is not None
+        r.run_date for r in staged.select("run_date").distinct().collect() if r.run_date is not None
     )
 
     def write(day: dt.date) -> None:
         (
-            postings.where(F.col("run_date") == F.lit(day))
+            staged.where(F.col("run_date") == F.lit(day))
             .drop("run_date")
             .hint("rebalance", "search_title")
             .write.mode("overwrite")

@@ -51,21 +51,42 @@ def test_ocr_files_from_folders(spark):
     assert rows == [(41, 2, "second"), (41, 3, None), (41, 10, "tenth")]
 
 
-def test_api_source_replay(spark):
-    replay = tempfile.mkdtemp(prefix="replay-")
-    os.makedirs(f"{replay}/Data Scientist USA")
-    # made-up API response body
-    with open(f"{replay}/Data Scientist USA/1.json", "w") as f:
-        json.dump({"status": "OK", "data": [{"job_id": "x1", "job_title": "DS"}]}, f)
+def stubborn_service(request, options):
+    """A made-up service: it echoes the settings sent, fails once on page 2 and never answers page 3."""
+    sent = [request.query, request.country, request.date_posted, request.page]
+    good = api.Answer(200, json.dumps({"status": "OK", "data": [{"job_id": "|".join(map(str, sent))}] * request.page}))
+    return {1: [good, good], 2: [api.Answer(429, None), good], 3: [], 4: [api.Answer(500, None)]}[request.page]
+
+
+def test_each_request_carries_its_own_settings_and_is_logged(spark, tmp_path):
+    from jobsift.plans.landing import fetch_search_plan
+
+    plan = spark.createDataFrame(
+        [("DS", "data scientist", "US", "month", 4, True), ("DA", "data analyst", "CA", "week", 1, True), ("Old", "old", "US", "day", 2, False),
+         ("None yet", "none", "US", "day", 0, True)],
+        "search_title string, query string, country string, date_posted string, num_pages int, active boolean",
+    )
+    days = [dt.date(2026, 9, 5), dt.date(2026, 9, 6)]
+    spark.sparkContext.addPyFile(__file__)  # executors import the service from here
+    log = fetch_search_plan(spark, plan, days, str(tmp_path), f"{__name__}:stubborn_service").collect()
+    assert {tuple(r)[1:] for r in log} == {
+        ("DS", 1, "data scientist", "US", "month", 2, "landed", 1), ("DS", 2, "data scientist", "US", "month", 2, "landed", 2),
+        ("DS", 3, "data scientist", "US", "month", 0, "unanswered", 0), ("DS", 4, "data scientist", "US", "month", 1, "failed", 0),
+        ("DA", 1, "data analyst", "CA", "week", 2, "landed", 1),
+    }
+    assert len(log) == 10 and {r.run_date for r in log} == set(days)
+    landed = sorted(r.job_id for r in landing.scan_landed(spark, str(tmp_path / "postings"), days[0]).collect())
+    assert landed == ["data analyst|CA|week|1", "data scientist|US|month|1"] + ["data scientist|US|month|2"] * 2
+
+
+def test_recorded_answers_are_replayed(spark, tmp_path):
+    day, at = dt.date(2026, 9, 5), dt.datetime(2026, 9, 5, 3)
+    # made-up answers
+    recorded = [(7, day, "DS", 1, at, 503, None), (9, day, "DS", 1, at, 200, '{"status": "OK", "data": []}'), (8, day, "DA", 1, at, 200, "{}")]
+    spark.createDataFrame(recorded, api.RESPONSE_SCHEMA).write.partitionBy("run_date").parquet(str(tmp_path / "answers"))
     plan = spark.createDataFrame(
-        [("Data Scientist", "Data Scientist USA", 2, True), ("Old", "Old USA", 3, False)],
-        "search_title string, query string, num_pages int, active boolean",
+        [("DS", "ds", None, None, 2, True)],
+        "search_title string, query string, country string, date_posted string, num_pages int, active boolean",
     )
-    day = dt.date(2026, 9, 5)
-    fetched = api.fetch_postings(spark, plan, day, "replay", replay_dir=replay)
-    responses = api.fetch_to_table(fetched, f"{tempfile.mkdtemp(prefix='fetched-')}/t")
-    got = sorted((r.page, r.http_status) for r in responses.collect())
-    assert got == [(1, 200), (2, 404)]
-    postings, quarantine = landing.parse_api_responses(responses)
-    assert [(r.job_id, r.run_date) for r in postings.collect()] == [("x1", day)]
-    assert [r.problem for r in quarantine.collect()] == ["http_404"]
+    fetched = api.fetch_postings(spark, plan, day, "replay", replay_dir=str(tmp_path / "answers"))
+    assert sorted(tuple(r) for r in fetched.collect()) == recorded[:2]
