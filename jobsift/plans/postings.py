@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import postings as pf
 from jobsift.plans import sql_fragments as sq
-from jobsift.operators import cleaning
+from jobsift.operators import cleaning, salaries
 from jobsift.schemas import CLEAN_COLUMNS
-from jobsift.session import work_dir
+from jobsift.session import ensure_checkpoint_dir, work_dir
 from jobsift.sources import tables
 from jobsift.sources.snapshots import read_snapshot, write_snapshot
 
@@ -116,6 +116,12 @@ def clean_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, root, schema).select(*CLEAN_COLUMNS)
 
 
+def estimate_missing_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated yearly pay of postings that state none, and of some that do, to judge the estimates by."""
+    ensure_checkpoint_dir(spark)
+    return salaries.estimate_salaries(salaries.salary_postings(_raw(spark, tables_dir)).checkpoint())
+
+
 # Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
 
 INCOMPLETE_POSTINGS_DROPPED_SQL = f"SELECT * FROM job_postings_raw WHERE {sq.COMPLETE}"

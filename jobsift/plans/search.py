@@ -419,7 +419,7 @@ o AS (SELECT *, CAST(row_number() OVER (PARTITION BY resume_id ORDER BY postings
 SELECT resume_id, rank, skill, postings FROM o WHERE rank <= 5"""
 
 
-_WORD_COUNTS = (
+WORD_COUNTS_SQL = (
     f"list_transform(range({MODEL_DIMS}), lambda i: len(list_filter(regexp_extract_all(text, '[a-z]+'), "
     f"lambda w: ('0x' || substr(md5(w), 1, 8))::BIGINT % {MODEL_DIMS} = i)))"
 )
@@ -429,8 +429,8 @@ WITH {sq.VOCABULARY_CTE}, {sq.LATEST_DAY_CTE}, {sq.candidates_cte('(SELECT day F
 c AS (SELECT cand.*, {sq.clean_text('description')} AS text FROM cand, vocab),
 r AS (SELECT l.*, {sq.clean_text('resume_text')} AS text FROM ({MATCHING_RESUMES_SQL}) l, vocab
       WHERE resume_text IS NOT NULL),
-cv AS (SELECT text, {_WORD_COUNTS} AS v FROM (SELECT DISTINCT text FROM c WHERE text <> '')),
-rv AS (SELECT resume_id, searchTitle, city, text, {_WORD_COUNTS} AS v FROM r WHERE text <> ''),
+cv AS (SELECT text, {WORD_COUNTS_SQL} AS v FROM (SELECT DISTINCT text FROM c WHERE text <> '')),
+rv AS (SELECT resume_id, searchTitle, city, text, {WORD_COUNTS_SQL} AS v FROM r WHERE text <> ''),
 pairs AS (
   SELECT rv.resume_id, c.id, c.description, {sq.cosine_score('rv.v', 'cv.v')} AS similarity_score,
          list_distinct(string_split(rv.text, ' ')) AS rw, list_distinct(string_split(c.text, ' ')) AS jw

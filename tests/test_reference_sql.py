@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from jobsift.plans import landing, postings, refresh, resumes, search, statistics, text, vectors
+from jobsift.plans import digest, landing, postings, refresh, resumes, search, statistics, text, vectors
 
 CASES = {
     "drop_incomplete_postings": (postings.drop_incomplete_postings, postings.INCOMPLETE_POSTINGS_DROPPED_SQL),
@@ -67,6 +67,7 @@ CASES = {
     "posting_lifetime": (statistics.posting_lifetime, statistics.POSTING_LIFETIME_SQL),
     "posting_history": (statistics.posting_history, statistics.POSTING_HISTORY_SQL),
     "recommend_from_text": (search.recommend_from_text, search.TEXT_RECOMMENDATIONS_SQL),
+    "daily_job_digest": (digest.daily_job_digest, digest.DIGESTS_SQL),
     "recommend_within_wishes": (search.recommend_within_wishes, search.WISHED_TOP_K_SQL),
     "salary_fit": (search.salary_fit, search.SALARY_FIT_SQL),
     "resume_skill_gaps": (search.resume_skill_gaps, search.RESUME_SKILL_GAPS_SQL),
