@@ -95,13 +95,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     results.  ``n_removed_lines`` counts lines that went whole.  Null stays null.
     """
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_key"))
-    windows = (
-        map_values(docs.select("text", row.alias("row")), "text", _windows, WINDOWS, ["row"])
-        .select("row", F.explode(F.arrays_zip("high", "low", "first", "last")).alias("w"))
-        .select("row", "w.*")
-    )
+    by_text = stored(map_values(docs.select("text", row.alias("row")), "text", _windows, WINDOWS, ["row"]))
+    windows = by_text.select("row", F.explode(F.arrays_zip("high", "low", "first", "last")).alias("w")).select("row", "w.*")
     # Most windows occur once; half a digest tells them, so that only the others are stored with their places.
-    frequent = stored(windows.groupBy("high").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("high"))
+    halves = by_text.select(F.explode("high").alias("high"))
+    frequent = stored(halves.groupBy("high").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("high"))
     windows = stored(windows.join(frequent, "high", "left_semi"))
     place = F.struct("row", "first")
     firsts = stored(
