@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsift.session import ensure_checkpoint_dir
+from jobsift.session import ensure_checkpoint_dir, work_dir
 
 #: Words of a text: runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +27,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """As :func:`stored`, but in columns: less than half the space for many short rows."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     """Hint a stored table of short rows for broadcasting if it has few; else Spark shuffles and splits skew."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

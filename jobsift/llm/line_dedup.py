@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.frames import map_values, read, stored, with_text
+from jobsift.llm.frames import map_values, read, stored, with_text, written
 
 MIN_WORDS = 50
 MIN_LINES = 3
@@ -100,7 +100,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Most windows occur once; half a digest tells them, so that only the others are stored with their places.
     halves = by_text.select(F.explode("high").alias("high"))
     frequent = stored(halves.groupBy("high").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("high"))
-    windows = stored(windows.join(frequent, "high", "left_semi"))
+    windows = written(windows.join(frequent, "high", "left_semi"), "frequent-windows")
     place = F.struct("row", "first")
     firsts = stored(
         windows.groupBy("high", "low")
