@@ -31,9 +31,13 @@ ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time u var wbr".split())
 #: Their content is not markup.
-RAW = {"script", "style", "textarea"}
+RAW = {"script", "style", "textarea", "title"}
+#: What a head may hold; any other element ends it, as its end tag is optional.
+IN_HEAD = set("title meta link script style base noscript template".split())
+#: They stand or fall with what follows them.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt"}
 #: Elements that are never main text.
-CHROME = set("head script style noscript template textarea nav footer button select iframe svg canvas object menu".split())
+CHROME = set("head title script style noscript template textarea nav footer button select iframe svg canvas object menu".split())
 #: Elements that are not main text unless they are wrapped around it.
 WRAPPERS = {"aside", "form", "dialog"}
 #: Words in classes, ids and roles of elements that are not main text unless they are wrapped around it.
@@ -80,6 +84,8 @@ class Page:
                         del open_elements[depth:]
                         break
                 continue
+            if self.names[open_elements[-1]] == "head" and name not in IN_HEAD:
+                open_elements.pop()
             if name in REPEATING and self.names[open_elements[-1]] == name:
                 open_elements.pop()
             if name in VOID:
@@ -150,17 +156,24 @@ class Page:
         return " ".join("".join(kept).split())
 
     def _template(self, importance: dict[int, tuple[float, int]]) -> list[bool]:
-        """Whether each element stands in a branch whose elements all have a low composite importance."""
+        """Whether each element stands in a branch whose elements all have a low composite importance.
+
+        A heading is as important as the element behind it: "Ingredients" on every recipe is no template.
+        """
         below, children = [0.0] * len(self.names), [0] * len(self.names)
-        composite = [1.0] * len(self.names)
+        composite, following = [1.0] * len(self.names), [0] * len(self.names)
         for element in range(len(self.names) - 1, -1, -1):  # children come after their parents
             own, looks = importance.get(self.paths[element], (1.0, 1))
             own += MAIN_EVIDENCE * self.main[element]
             if children[element]:
                 weight = DAMPING**looks
                 own = (1 - weight) * own + weight * below[element] / children[element]
+            parent = self.parents[element]
+            if self.names[element] in HEADINGS:
+                own = max(own, composite[following[parent]] if following[parent] else importance.get(self.paths[parent], (1.0, 1))[0])
             composite[element] = own
             if element:
+                following[parent] = element
                 below[self.parents[element]] += own
                 children[self.parents[element]] += 1
         low = [value < THRESHOLD for value in composite]
@@ -172,12 +185,15 @@ class Page:
 def node_importance(pages: DataFrame) -> DataFrame:
     """``site, page_key, nodes``: importance of each page's nodes that its site shares, for ``pages`` of ``site, page_key, html``.
 
-    A list holds nodes of its own page only, however many the site has.
+    A list holds nodes of its own page only, however many the site has.  Equal
+    pages of a site count as one, so copies do not make their text a template.
     """
     parsed = stored(map_values(pages, "html", _page_nodes, "path array<long>, look array<long>", ["site", "page_key"]))
     nodes = parsed.select("site", "page_key", F.explode(F.arrays_zip("path", "look")).alias("n")).select("site", "page_key", "n.*")
-    looks = nodes.groupBy("site", "path", "look").agg(F.count(F.lit(1)).alias("n"))
+    copies = stored(parsed.groupBy("site", "page_key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    shared = nodes.join(broadcast_if_small(copies), ["site", "page_key"], "left")
     n = F.col("n")
+    looks = shared.groupBy("site", "path", "look").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1))), 3).alias("n"))
     # Entropy of the looks in units of that of pages which all differ.
     entropy = F.greatest(F.lit(0.0), 1 - F.col("repeats") / (F.col("pages") * F.log("pages")))
     judged = stored(
@@ -202,12 +218,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` (``url, html`` and others) with ``text``, the main text of the whole page, instead of ``html``.
 
     Null and empty pages have an empty text.  Pages without a host in their
-    URL count as one site.  Repeated pages count each time.
+    URL count as one site.  Repeated pages keep their text, each in its row.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    hosted = pages.withColumns({"site": F.xxhash64(host), "page_key": F.xxhash64("html")})
+    kept = [c for c in pages.columns if c not in ("html", "text")]
+    row = F.struct(F.lit(0).alias("__"), *kept).alias("row")
+    hosted = pages.select(F.xxhash64(host).alias("site"), F.xxhash64("html").alias("page_key"), "html", row)
     importance = node_importance(hosted.select("site", "page_key", "html"))
-    joined = hosted.join(importance, ["site", "page_key"], "left").withColumn("page", F.struct("html", "nodes"))
+    joined = hosted.join(importance, ["site", "page_key"], "left").select("row", F.struct("html", "nodes").alias("page"))
 
     def make():
         def compute(rows):
@@ -217,8 +235,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
         return compute
 
-    kept = [c for c in pages.columns if c not in ("html", "text")]
-    return map_values(joined, "page", make, "text string", kept)
+    return map_values(joined, "page", make, "text string", ["row"]).select(*[F.col("row")[c].alias(c) for c in kept], "text")
 
 
 def page_text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
