@@ -166,7 +166,7 @@ def exact_top_k(vectors: DataFrame, k: int) -> DataFrame:
 
         return compute
 
-    placed = map_values(whole.withColumn("values", F.col("vector")), "values", place, "pivot int, distance double", ["id", "vector", "is_query"])
+    placed = map_values(whole.withColumn("values", F.col("vector")), "values", place, "pivot int, distance double", ["id", "vector", "is_query"])
     index = _pack(placed.withColumn("bound", F.lit(0.0)), size)
 
     def unpack(batch: pa.RecordBatch, row: int, prefix: str = "") -> tuple[np.ndarray, ...]:

@@ -29,7 +29,7 @@ TOKEN = re.compile(
 )
 ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time u var wbr".split())
+INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time u var wbr".split())
 #: Their content is not markup.
 RAW = {"script", "style", "textarea", "title"}
 #: What a head may hold; any other element ends it, as its end tag is optional.
@@ -37,7 +37,7 @@ IN_HEAD = set("title meta link script style base noscript template".split())
 #: They stand or fall with what follows them.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt"}
 #: Elements that are never main text.
-CHROME = set("head title script style noscript template textarea nav footer button select iframe svg canvas object menu".split())
+CHROME = set("head title script style noscript template textarea nav footer button select iframe svg canvas object menu".split())
 #: Elements that are not main text unless they are wrapped around it.
 WRAPPERS = {"aside", "form", "dialog"}
 #: Words in classes, ids and roles of elements that are not main text unless they are wrapped around it.

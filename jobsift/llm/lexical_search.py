@@ -108,7 +108,7 @@ def _search_block(docs: DataFrame, queries: list[Row], k: int) -> DataFrame | No
     counted = stored(
         map_values(docs.select("doc_id", F.col("text").cast("binary")), "text", count, "n long, terms array<int>, times array<int>", ["doc_id"])
         .where("n > 0")
-    )
+    )
     n_docs, n_terms = counted.agg(F.count(F.lit(1)), F.sum("n")).first()
     if not n_docs:
         return None
@@ -172,7 +172,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame:
     types = {"item": queries.schema["item_id"].dataType, "doc": docs.schema["doc_id"].dataType}
     schema = T.StructType(
         [T.StructField("item_id", types["item"]), T.StructField("rank", T.IntegerType()), T.StructField("doc_id", types["doc"]), T.StructField("score", T.LongType())]
-    )
+    )
     results = docs.sparkSession.createDataFrame([], schema)
     best_first = [F.desc("score"), F.asc_nulls_last("doc_id")]
     for block in _blocks(queries.select("item_id", "text").distinct()):

@@ -219,7 +219,7 @@ def _gnu() -> list[str]:
     lines = []
     for label, name, versions in (
         ("gpl", "general", ("1", "2", "3")), ("lgpl", "(lesser|library) general", ("2", "2 1", "3")), ("agpl", "affero general", ("1", "3")),
-    ):
+    ):
         for version in versions:
             number = version.replace(" ", ".") if " " in version else f"{version}.0"
             point = "" if " " in version else "( 0)?"

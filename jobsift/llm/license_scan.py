@@ -55,7 +55,7 @@ def parse_rules(lines: list[str], level: int, phrase: bool = False) -> list[Rule
 #: Phrases stand with the names of licenses.
 RULES = tuple(
     rule for level, (lines, _) in enumerate(LEVELS) for rule in parse_rules(lines, level)
-) + tuple(parse_rules(PHRASES.strip().split("\n"), 3, phrase=True))
+) + tuple(parse_rules(PHRASES.strip().split("\n"), 3, phrase=True))
 
 
 def joined_words(text: Column) -> Column:
@@ -72,7 +72,7 @@ def _detections(words: Column, rules: tuple[Rule, ...]) -> Column:
     """Per rule and match in order: the words passed since the match before it, and the match's own."""
     table = F.array(
         *[F.struct(F.lit(i).alias("rule"), F.lit(r.keyword).alias("keyword"), F.lit(rf"\G(?s:.*?)(?<= )({r.pattern})(?= )").alias("pattern")) for i, r in enumerate(rules)]
-    )
+    )
 
     def matches(rule: Column) -> Column:
         def every(group: int) -> Column:
@@ -84,7 +84,7 @@ def _detections(words: Column, rules: tuple[Rule, ...]) -> Column:
                 rule["rule"].alias("rule"), i.alias("number"),
                 _n_spaces(m["through"]).alias("passed"), (_n_spaces(m["match"]) + 1).alias("length"),
             ),
-        )
+        )
 
     found = F.flatten(F.transform(F.filter(table, lambda rule: F.contains(words, rule["keyword"])), matches))
     likely = reduce(Column.__or__, [F.contains(words, F.lit(stem)) for stem in sorted({rule.stem for rule in rules})])
@@ -103,14 +103,14 @@ def scan(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -
             F.monotonically_increasing_id().alias("row"), "doc", (_n_spaces(F.col("words")) - 1).alias("n_words"),
             _detections(F.col("words"), rules).alias("found"),
         )
-    )
+    )
     levels, phrases = (F.array(*[F.lit(getattr(rule, field)) for rule in rules])[F.col("rule")] for field in ("level", "phrase"))
     in_text = Window.partitionBy("row", "rule").orderBy("number")
     placed = (
         rows.select("row", F.explode("found").alias("m")).select("row", "m.*").repartition("row")
         .withColumn("end", F.sum("passed").over(in_text))
         .select("row", "rule", (F.col("end") - F.col("length")).alias("start"), "end", levels.alias("level"), phrases.alias("phrase"))
-    )
+    )
     # Detections before a row in this order start no later; if one ends no earlier, it covers the row.
     before = Window.partitionBy("row").orderBy("start", F.desc("end"), "level", "rule").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.array(*[F.max(F.when(F.col("level") <= level, F.col("end"))).over(before) for level in range(len(LEVELS))])
@@ -145,4 +145,4 @@ def license_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc.doc_id", F.col("n_words").cast("long"), F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
-    )
+    )

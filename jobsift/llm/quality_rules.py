@@ -29,7 +29,7 @@ SEPARATORS = "|»›•·"
 BOILERPLATE = (
     "licensed under", "all rights reserved", "copyright ©", "©", "terms of use", "terms of service",
     "privacy policy", "uses cookies", "accept cookies", "enable javascript", "click here", "sign up for",
-)
+)
 #: Longest line, in words, that a boilerplate phrase can condemn.
 BOILERPLATE_WORDS = 30
 #: Lines of this many words need a sentence mark.

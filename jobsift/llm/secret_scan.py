@@ -67,7 +67,7 @@ def _matches(text: Column, kind: Kind, order: int) -> Column:
             F.xxhash64(m["value"]).alias("value_hash"),
         ),
     )
-    nothing = F.slice(F.array(F.struct(*[F.lit(0).alias(n) for n in ("order", "number", "advance", "length", "value_length")], F.lit(0).cast("long").alias("value_hash"))), 1, 0)
+    nothing = F.slice(F.array(F.struct(*[F.lit(0).alias(n) for n in ("order", "number", "advance", "length", "value_length")], F.lit(0).cast("long").alias("value_hash"))), 1, 0)
     return F.when(text.rlike(kind.pattern), found).otherwise(nothing)
 
 
@@ -102,7 +102,7 @@ def scan(docs: DataFrame, text: str, owner: str, repository: str) -> tuple[DataF
         spans.select("value_hash", "owner", "repository").distinct()
         .groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value_hash").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_repositories"))
-    )
+    )
     secrets = (
         spans.join(spread, "value_hash")
         .withColumn("live", F.col("n_owners") <= MAX_OWNERS)

@@ -71,7 +71,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
     return (
         counted.groupBy("lang", "source", F.col("term").cast("string").alias("term"))
         .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
-    )
+    )
 
 
 def _halved(held: np.ndarray) -> list[np.ndarray]:
@@ -187,7 +187,7 @@ def compare_sources(docs: DataFrame, min_docs: int = MIN_DOCS, n_terms: int = TO
             "lang", "source", F.row_number().over(Window.partitionBy("lang").orderBy("source")).alias("place"),
             F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("kept", F.lit(0)).alias("kept"),
         )
-    )
+    )
     whole = languages.select("lang", F.lit(None).cast("string").alias("source"), F.lit(0).alias("place"), F.col("in_lang").alias("total"), "kept")
     rows = stored(groups.unionByName(whole).withColumn("blank", _share(F.lit(0))))
 
@@ -199,7 +199,7 @@ def compare_sources(docs: DataFrame, min_docs: int = MIN_DOCS, n_terms: int = TO
     ).select("lang", F.pmod(F.xxhash64("term"), tiles).alias("tile"), "place", "term", _share(F.col("n")).alias("share"))
     blanks = rows.where("kept > 0").select(
         "lang", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("tile"), "place", F.lit(None).cast("string").alias("term"), F.col("blank").alias("share")
-    )
+    )
     # A block of sources meets every block, itself included, once.
     last = rows.groupBy("lang").agg(F.floor(F.max("place") / TILE_SOURCES).cast("int").alias("last"))
     block = F.floor(F.col("place") / TILE_SOURCES).cast("int")
@@ -207,7 +207,7 @@ def compare_sources(docs: DataFrame, min_docs: int = MIN_DOCS, n_terms: int = TO
         shares.unionByName(blanks).join(last, "lang")
         .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
         .select("lang", "tile", F.least(block, "other").alias("block_a"), F.greatest(block, "other").alias("block_b"), "place", "term", "share")
-    )
+    )
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return compare_tile(rows, n_terms).assign(lang=key[0])
@@ -236,7 +236,7 @@ def _pairs(rows: DataFrame, compared: DataFrame) -> DataFrame:
         .withColumns({"a": F.least("place", "item_place").cast("long"), "b": F.greatest("place", "item_place").cast("long")})
         .join(sums, ["lang", "a", "b"], "left")
         .select("lang", "source", "item", F.coalesce(F.coalesce("value", F.lit(0)) + unused * price, F.lit(0)).alias("value"))
-    )
+    )
     return _ranked(pairs, "pair")
 
 

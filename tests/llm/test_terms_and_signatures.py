@@ -82,7 +82,7 @@ def test_bounds_settle_on_exact_scores_in_small_steps(monkeypatch):
         table = pa.table({
             "doc_id": list(range(size)), "length": [100] * size,
             "terms": [np.flatnonzero(row) for row in counts], "times": [row[row > 0] for row in counts],
-        })
+        })
         weights = rng.integers(0, 3000, 12)
         scores = (weights * (1_000_000_000 * counts // (1000 * counts + 2000)))[:, [1, 4, 5, 9]].sum(axis=1)
         best = [i for i in np.argsort(-scores, kind="stable")[:k] if scores[i]]
@@ -97,7 +97,7 @@ NOTICES = [
     "Intro words. Licensed under CC BY-NC 4.0.", "This work is licensed under the GNU General Public License, version 3.", "All rights\nreserved, all rights reserved.",
     "Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "accby bycc by licences", "CC BY CC BY cc-by-sa 4.0 General Public Licenses",
     "Nothing here about terms.", "Kall rights reserved   all rights reserved\x00", "reserved all rights general public  license " * 300,
-]
+]
 
 
 def test_phrases_are_counted_as_by_hand(spark, documents, table_folder):
