@@ -117,7 +117,7 @@ def snapshot_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = cleaning.clean_postings(raw.where(F.col("run_date").isin(dates)), vocab)
     root = work_dir(spark, "snapshots")
     write_snapshot(clean, root, dates)
-    write_snapshot(clean, root, [max(dates)])
+    write_snapshot(clean, root, dates[:1])
     back = read_snapshot(spark, root, clean.drop("run_date").schema, exclude=("clean_description",))
     return back.select(*[c for c in CLEAN_COLUMNS if c != "clean_description"])
 
