@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.operators.api_fields import field_changes
 from jobsift.schemas import RAW_FIELD_NAMES
 from jobsift.session import work_dir
 from jobsift.sources import api, landing, tables
@@ -61,6 +62,11 @@ def fetch_search_plan(
     return landing.fetch_log(requests, responses)
 
 
+def api_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting fields that the API added, dropped or retyped from one fetch date to the next."""
+    return field_changes(tables.read_table(spark, tables_dir, tables.API_RESPONSES))
+
+
 # Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
 
 LANDING_KEYS_SQL = """
@@ -74,13 +80,15 @@ _NUMBER = (
     "THEN CAST(json_extract(e, '$.{f}') AS DOUBLE) END AS {f}"
 )
 
-LANDED_POSTINGS_SQL = """
-WITH ok AS (
+_GOOD_RESPONSES_CTE = """ok AS (
   SELECT *, row_number() OVER (PARTITION BY run_date, search_title, page ORDER BY fetched_at, request_id) AS n
   FROM api_responses
   WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
     AND json_type(body, '$.status') = 'VARCHAR' AND json_extract_string(body, '$.status') = 'OK'
-    AND json_type(body, '$.data') = 'ARRAY'),
+    AND json_type(body, '$.data') = 'ARRAY')"""
+
+LANDED_POSTINGS_SQL = f"""
+WITH {_GOOD_RESPONSES_CTE},
 e AS (SELECT run_date, search_title, page, unnest(json_extract(body, '$.data[*]')) AS e FROM ok WHERE n = 1)
 SELECT """ + ", ".join(
     (_NUMBER if f in ("job_min_salary", "job_max_salary") else _STRING).format(f=f) for f in RAW_FIELD_NAMES
@@ -101,3 +109,19 @@ SELECT r.*, coalesce(attempts, 0) AS attempts,
        CASE WHEN n_good > 0 THEN 'landed' WHEN attempts > 0 THEN 'failed' ELSE 'unanswered' END AS outcome,
        coalesce(postings, 0)::BIGINT AS postings
 FROM r LEFT JOIN n USING (run_date, search_title, page)"""
+
+FIELD_CHANGES_SQL = f"""
+WITH {_GOOD_RESPONSES_CTE},
+p AS (SELECT run_date, e FROM (SELECT run_date, unnest(json_extract(body, '$.data[*]')) AS e FROM ok WHERE n = 1) WHERE json_type(e) = 'OBJECT'),
+f AS (SELECT run_date, e, unnest(json_keys(e)) AS field FROM p),
+t AS (SELECT run_date, field, CASE json_type(e, '$."' || field || '"')
+             WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+             WHEN 'DOUBLE' THEN 'decimal' WHEN 'NULL' THEN NULL ELSE 'integer' END AS type FROM f),
+s AS (SELECT run_date, field, count(*) AS postings, count(*) FILTER (type IS NULL) AS nulls,
+             coalesce(list_sort(list(DISTINCT type) FILTER (type IS NOT NULL)), []) AS types FROM t GROUP BY ALL),
+d AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous FROM (SELECT DISTINCT run_date FROM p)),
+b AS (SELECT d.run_date, s.field, s.types AS old_types FROM d JOIN s ON s.run_date = d.previous)
+SELECT run_date, field, coalesce(postings, 0) AS postings, coalesce(nulls, 0) AS nulls, coalesce(types, []) AS types,
+       CASE WHEN types IS NULL THEN 'removed' WHEN old_types IS NULL THEN 'added'
+            WHEN len(types) > 0 AND len(old_types) > 0 AND types <> old_types THEN 'retyped' ELSE 'same' END AS change
+FROM s FULL JOIN b USING (run_date, field)"""

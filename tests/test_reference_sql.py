@@ -34,6 +34,7 @@ CASES = {
     "summary_statistics": (statistics.summary_statistics, statistics.SUMMARY_STATISTICS_SQL),
     "landing_paths": (landing.landing_paths, landing.LANDING_KEYS_SQL),
     "fetch_and_land_postings": (landing.fetch_and_land_postings, landing.LANDED_POSTINGS_SQL),
+    "api_field_changes": (landing.api_field_changes, landing.FIELD_CHANGES_SQL),
     "normalize_descriptions": (text.normalize_descriptions, text.NORMALIZED_DESCRIPTIONS_SQL),
     "tokenize_descriptions": (text.tokenize_descriptions, text.DESCRIPTION_TOKENS_SQL),
     "remove_stop_words": (text.remove_stop_words, text.STOP_WORD_FREE_TOKENS_SQL),
