@@ -99,7 +99,7 @@ def search_queries(resumes: DataFrame, resume_vectors: DataFrame) -> DataFrame:
     )
 
 
-def _query_side_is_small(queries: DataFrame, limit: int = BROADCAST_QUERY_ROWS) -> bool:
+def query_side_is_small(queries: DataFrame, limit: int = BROADCAST_QUERY_ROWS) -> bool:
     return queries.limit(limit + 1).count() <= limit
 
 
@@ -132,7 +132,7 @@ def scored_pairs(
     (``searchTitle, id, cell``) the queries carry a ``cell`` column and only
     postings of that cell are scored.
     """
-    small = _query_side_is_small(queries)
+    small = query_side_is_small(queries)
     keyed = candidates.select("searchTitle", "id", first_location_part(F.col("location")).alias("__city"))
     by_city = keyed.distinct().join(posting_vectors, "id")
     by_title = keyed.select("searchTitle", "id").distinct().join(posting_vectors, "id")
@@ -238,7 +238,7 @@ def top_k_within_wishes(
     rows whenever k postings qualify.
     """
     asked = queries.join(wishes, "resume_id", "left")
-    small = _query_side_is_small(queries)
+    small = query_side_is_small(queries)
     kind = ["searchTitle", "id", "level", "midpoint"]
     rows = rated.withColumn("__city", first_location_part(F.col("location")))
     by_city = rows.select(*kind, "__city").distinct().join(posting_vectors, "id")
@@ -319,7 +319,7 @@ def filter_candidates(resumes: DataFrame, candidates: DataFrame) -> DataFrame:
     q = resumes.where(F.col("search_title").isNotNull()).select(
         "resume_id", F.col("search_title").alias("searchTitle"), "city"
     )
-    small = _query_side_is_small(q)
+    small = query_side_is_small(q)
     rows = candidates.select("id", "searchTitle", "location").withColumn(
         "__city", first_location_part(F.col("location"))
     )
@@ -338,7 +338,7 @@ def high_similarity_pairs(
 
     ``title_ids`` holds distinct ``(id, searchTitle)`` keys; each pair appears once.
     """
-    small = _query_side_is_small(queries)
+    small = query_side_is_small(queries)
     keyed = title_ids.select("searchTitle", "id").distinct().join(posting_vectors, "id")
     pairs = join_on_keys(queries.drop("city"), keyed, ["searchTitle"], small)
     return (

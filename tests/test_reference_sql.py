@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from jobsift.plans import digest, landing, postings, refresh, resumes, search, statistics, text, vectors
+from jobsift.plans import digest, landing, matching, postings, refresh, resumes, search, statistics, text, vectors
 
 CASES = {
     "drop_incomplete_postings": (postings.drop_incomplete_postings, postings.INCOMPLETE_POSTINGS_DROPPED_SQL),
@@ -71,6 +71,7 @@ CASES = {
     "daily_job_digest": (digest.daily_job_digest, digest.DIGESTS_SQL),
     "recommend_within_wishes": (search.recommend_within_wishes, search.WISHED_TOP_K_SQL),
     "salary_fit": (search.salary_fit, search.SALARY_FIT_SQL),
+    "compare_encoders": (matching.compare_encoders, matching.ENCODER_RATINGS_SQL),
     "resume_skill_gaps": (search.resume_skill_gaps, search.RESUME_SKILL_GAPS_SQL),
 }
 
