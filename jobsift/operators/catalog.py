@@ -7,10 +7,11 @@ titles.  Merging is an aggregate of mergeable parts (minimum, set union),
 so merging a date twice changes nothing, dates can be merged in any batch
 sizes, and the result equals one merge over all dates.
 
-Storage: every merge writes a new catalog version folder and then appends a
-commit record naming the version and the source row count merged per date.
-Readers use the latest committed version, so a merge stopped part-way is
-invisible and is simply run again.  A date whose source row count grew since
+Storage: a merge writes only the parts of its own dates, to a new folder, and then
+appends a commit record that names the folders making up the catalog and the
+source row count merged per date.  Readers combine the folders of the latest
+commit, so a merge stopped part-way is invisible and is simply run again.  Once
+there are ``MAX_FOLDERS``, the next merge writes all parts combined to one folder.  A date whose source row count grew since
 it was merged (late rows) is merged again on the next run.
 """
 
@@ -27,6 +28,8 @@ from jobsift.operators.cleaning import is_complete
 from jobsift.session import path_exists
 
 VERSIONS = "_commits"
+# Folders that a reader combines at most.
+MAX_FOLDERS = 16
 LATEST_FIELDS = [
     "employer_name",
     "job_title",
@@ -62,7 +65,7 @@ PARTS_SCHEMA = T.StructType(
 )
 _COMMIT = T.StructType(
     [
-        T.StructField("version", T.StringType()),
+        T.StructField("folders", T.ArrayType(T.StringType())),
         T.StructField("merged", T.MapType(T.StringType(), T.LongType())),
         T.StructField("committed_at", T.TimestampType()),
     ]
@@ -134,7 +137,7 @@ class PostingCatalog:
             if "PATH_NOT_FOUND" in str(exc):
                 return []
             raise
-        return sorted(rows, key=lambda r: (r.committed_at, r.version))
+        return sorted(rows, key=lambda r: r.committed_at)
 
     def merged_counts(self) -> dict[dt.date, int]:
         """Source rows merged so far, per run date."""
@@ -142,11 +145,13 @@ class PostingCatalog:
         merged = dict(commits[-1].merged) if commits else {}
         return {dt.date.fromisoformat(k): v for k, v in merged.items()}
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(PARTS_SCHEMA).parquet(*[f"{self.root}/{folder}" for folder in folders])
+
     def parts(self) -> DataFrame | None:
+        """The catalog's parts, one per job_id."""
         commits = self._commits()
-        if not commits:
-            return None
-        return self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self.root}/version={commits[-1].version}")
+        return combine(self._read(commits[-1].folders)) if commits else None
 
     def pending(self, source_counts: dict[dt.date, int]) -> list[dt.date]:
         """Dates not merged yet, or with more source rows than when merged (late rows)."""
@@ -154,18 +159,20 @@ class PostingCatalog:
         return sorted(d for d, n in source_counts.items() if done.get(d, -1) < n)
 
     def merge(self, raw: DataFrame, dates: list[dt.date], source_counts: dict[dt.date, int]) -> None:
-        """Upsert the rows of ``dates`` and commit a new version."""
+        """Upsert the rows of ``dates`` and commit."""
         if not dates:
             return
-        incoming = day_parts(raw.where(F.col("run_date").isin(dates)))
-        current = self.parts()
-        parts = incoming if current is None else combine(current.unionByName(incoming))
-        version = uuid.uuid4().hex
-        parts.repartition("job_id").write.mode("overwrite").parquet(f"{self.root}/version={version}")
-        merged = {d.isoformat(): n for d, n in self.merged_counts().items()}
-        merged.update({d.isoformat(): source_counts[d] for d in dates})
+        commits = self._commits()
+        folders = commits[-1].folders if commits else []
+        parts = day_parts(raw.where(F.col("run_date").isin(dates)))
+        if len(folders) >= MAX_FOLDERS:
+            parts, folders = combine(self._read(folders).unionByName(parts)), []
+        written = f"parts={uuid.uuid4().hex}"
+        parts.write.parquet(f"{self.root}/{written}")
+        merged = dict(commits[-1].merged) if commits else {}
+        merged |= {d.isoformat(): source_counts[d] for d in dates}
         commit = self.spark.createDataFrame(
-            [(version, merged, dt.datetime.now(dt.timezone.utc))], _COMMIT
+            [([*folders, written], merged, dt.datetime.now(dt.timezone.utc))], _COMMIT
         ).coalesce(1)
         commit.write.mode("append").json(f"{self.root}/{VERSIONS}")
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions import postings as pf
@@ -331,18 +331,43 @@ def filter_candidates(resumes: DataFrame, candidates: DataFrame) -> DataFrame:
     return with_city.select(*cols).unionByName(without_city.select(*cols))
 
 
+def _split_in_half(rows: DataFrame, prefix: str) -> DataFrame:
+    """Adds the first half of each vector, ``<prefix>head``, and the norm of the rest, ``<prefix>rest``."""
+    vector = F.col(f"{prefix}vec")
+    half = F.floor(F.size(vector) / 2).cast("int")
+    return rows.withColumn(f"{prefix}head", F.slice(vector, F.lit(1), half)).withColumn(
+        f"{prefix}rest", vf.norm(F.slice(vector, half + 1, F.size(vector)))
+    )
+
+
 def high_similarity_pairs(
-    queries: DataFrame, title_ids: DataFrame, posting_vectors: DataFrame, threshold: float = 0.85
+    queries: DataFrame,
+    title_ids: DataFrame,
+    posting_vectors: DataFrame,
+    threshold: float = 0.85,
+    report: Observation | None = None,
 ) -> DataFrame:
     """All (resume, posting id) pairs of the same title scoring at least ``threshold``.
 
     ``title_ids`` holds distinct ``(id, searchTitle)`` keys; each pair appears once.
+
+    The dot product of the first halves plus the product of the other halves'
+    norms is never below the whole dot product (Cauchy-Schwarz).  Pairs whose
+    bound is too low for ``threshold`` are dropped before they are scored.
+    ``report`` then observes how many ``pairs`` were compared and ``scored``.
     """
     small = query_side_is_small(queries)
-    keyed = title_ids.select("searchTitle", "id").distinct().join(posting_vectors, "id")
-    pairs = join_on_keys(queries.drop("city"), keyed, ["searchTitle"], small)
+    keyed = title_ids.select("searchTitle", "id").distinct().join(_split_in_half(posting_vectors, "__p"), "id")
+    pairs = join_on_keys(_split_in_half(queries.drop("city"), "__q"), keyed, ["searchTitle"], small)
+    bound = vf.dot(F.col("__qhead"), F.col("__phead")) + F.col("__qrest") * F.col("__prest")
+    # Scores are rounded to six places, so a cosine slightly below can still reach the threshold.
+    lowest = 2 * (threshold - 1e-6) - 1
+    reachable = (F.size("__qvec") == F.size("__pvec")) & (bound >= lowest * F.col("__qnorm") * F.col("__pnorm"))
+    if report is not None:
+        pairs = pairs.observe(report, F.count(F.lit(1)).alias("pairs"), F.count_if(reachable).alias("scored"))
     return (
-        pairs.select("resume_id", "id", _score().alias("score"))
+        pairs.where(reachable)
+        .select("resume_id", "id", _score().alias("score"))
         .where(F.col("score") >= threshold)
         .dropDuplicates(["resume_id", "id"])
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsift.schemas import CLEAN_COLUMNS
+from jobsift.schemas import CLEAN_POSTINGS
 from jobsift.sources.snapshots import read_snapshot, write_snapshot
 
 VECTORS = T.StructType(
@@ -70,8 +70,8 @@ class VectorStore:
 
     def postings(self) -> DataFrame:
         """The clean postings of all dates added so far, with ``text_key`` and ``embedding``."""
-        text = [T.StructField(c, T.StringType()) for c in ["text_key", *CLEAN_COLUMNS] if c != "run_date"]
-        return read_snapshot(self.spark, self._folder("postings"), T.StructType([*text, VECTORS["embedding"]]))
+        schema = T.StructType([VECTORS["text_key"], *CLEAN_POSTINGS, VECTORS["embedding"]])
+        return read_snapshot(self.spark, self._folder("postings"), schema)
 
     def texts_in_use(self) -> DataFrame:
         """Every stored text with the first and last date whose postings have it.

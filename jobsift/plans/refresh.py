@@ -123,11 +123,11 @@ def snapshot_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_posting_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the dates' postings into the catalog in date order, a week of
-    dates per commit, then merge once more (a no-op) and read the catalog."""
+    """Upsert each date's postings into the catalog in date order, then merge once
+    more (a no-op) and read the catalog."""
     raw = tables.read_table(spark, tables_dir, tables.RAW_POSTINGS)
     catalog = cat.PostingCatalog(spark, work_dir(spark, "catalog"))
-    cat.refresh_catalog(catalog, raw, batch_dates=7)
+    cat.refresh_catalog(catalog, raw, batch_dates=1)
     cat.refresh_catalog(catalog, raw)
     return catalog.read()
 

@@ -58,6 +58,8 @@ CLEAN_COLUMNS = [
     "run_date",
 ]
 
+CLEAN_POSTINGS = T.StructType([T.StructField(c, T.DateType() if c == "run_date" else T.StringType()) for c in CLEAN_COLUMNS])
+
 # The four fields a posting must carry to be usable.
 REQUIRED_RAW_FIELDS = ["employer_name", "job_title", "job_apply_link", "job_description"]
 

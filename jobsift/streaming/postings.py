@@ -4,8 +4,8 @@ Every job reads a folder of arriving files (``readStream`` with a declared
 schema), keeps its progress in a checkpoint folder and can be stopped and
 restarted at any time:
 
-* :func:`start_clean_postings` - stateless cleaning into a file sink, whose
-  commit log writes each input row's output exactly once.
+* :func:`start_clean_postings` - stateless cleaning with a vocabulary of any
+  size; each input row's output is written exactly once.
 * :func:`start_title_counts` - hourly counts per search title, a stateful
   aggregation in update mode; no watermark, so late rows are never dropped
   (its state is one row per hour and title).
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobsift.functions import vectors as vf
 from jobsift.operators import cleaning, search, statistics
 from jobsift.operators.text import Vocabulary
-from jobsift.schemas import RAW_POSTINGS
+from jobsift.schemas import CLEAN_POSTINGS, RAW_POSTINGS
 from jobsift.session import path_exists
 from jobsift.sources import landing
 
@@ -84,16 +84,28 @@ def start_clean_postings(
     available_now: bool = True,
     files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Clean arriving raw posting files into a Parquet table partitioned by run_date.
+    """Clean arriving raw posting files into Parquet folders; read them with :func:`read_clean_postings`.
 
-    The step is a pure projection with no state, so the vocabulary has to be
-    held in the plan, which takes up to a million words.
+    With the vocabulary held in the plan the step is a pure projection into a
+    file sink.  A larger vocabulary is joined to each batch's words instead, and
+    each batch has a folder of its own.
     """
-    if not vocabulary.inline:
-        raise ValueError("streaming cleaning needs a vocabulary small enough to inline")
-    clean = cleaning.clean_postings(read_arrivals(spark, source, RAW_POSTINGS, files_per_batch), vocabulary)
-    writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("run_date")
-    return _trigger(writer, available_now).start(sink)
+    arrivals = read_arrivals(spark, source, RAW_POSTINGS, files_per_batch)
+    if vocabulary.inline:
+        clean = cleaning.clean_postings(arrivals, vocabulary)
+        writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("run_date")
+        return _trigger(writer, available_now).start(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        clean = cleaning.clean_postings(batch, vocabulary)
+        clean.write.mode("overwrite").partitionBy("run_date").parquet(_batch_folder(sink, batch_id))
+
+    return _trigger(arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now).start()
+
+
+def read_clean_postings(spark: SparkSession, sink: str) -> DataFrame:
+    """The clean postings that :func:`start_clean_postings` has written so far."""
+    return spark.read.schema(CLEAN_POSTINGS).parquet(sink).select(*CLEAN_POSTINGS.names)
 
 
 # ---------------------------------------------------------------- counts

@@ -74,6 +74,20 @@ def test_catalog_merge_is_idempotent_and_order_free(spark):
     assert rows["b"].search_titles == ["Data Analyst"] and "c" not in rows
 
 
+def test_catalog_combines_its_folders_now_and_then(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cat, "MAX_FOLDERS", 2)
+    days = [D1 + dt.timedelta(days=i) for i in range(4)]
+    df = raw(spark, [{"job_id": i, "run_date": day} for day in days for i in ("a", str(day))])
+    catalog = cat.PostingCatalog(spark, str(tmp_path))
+    held = []
+    for day in days:
+        cat.refresh_catalog(catalog, df.where(F.col("run_date") <= day))
+        held.append(len(catalog._commits()[-1].folders))
+        seen = {r.job_id: r.days_seen for r in catalog.read().collect()}
+        assert seen == {"a": len(held)} | {str(d): 1 for d in days[: len(held)]}
+    assert held == [1, 2, 1, 2]
+
+
 def test_catalog_merges_late_rows(spark):
     df = _raw(spark)
     catalog = cat.PostingCatalog(spark, tempfile.mkdtemp(prefix="cat-"))

@@ -1,6 +1,10 @@
 """Similarity search: scores, ties, filters, join strategies and the cell index."""
 
+import math
+import random
+
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from jobsift.operators import index, search
@@ -89,6 +93,28 @@ def test_high_similarity_pairs(spark, fixture_tables):
     assert sorted((r.resume_id, r.id) for r in pairs) == [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "a"), (3, "b")]
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.85])
+def test_pairs_out_of_reach_are_not_scored(spark, threshold):
+    # made-up vectors of odd length, some of them longer than others
+    rng = random.Random(3)
+    made = [[rng.gauss(0, 1) * (1 + i % 3) for _ in range(15)] for i in range(60)]
+    resumes, postings = made[:20], [*made[20:], [2 * x for x in made[0]], made[1][:14]]
+
+    def score(a, b):
+        return round((1 + sum(x * y for x, y in zip(a, b)) / math.hypot(*a) / math.hypot(*b)) / 2, 6)
+
+    expected = {(i, f"p{j}") for i, a in enumerate(resumes) for j, b in enumerate(postings) if len(a) == len(b) and score(a, b) >= threshold}
+    queries = spark.createDataFrame([(i, DS, None, v, math.hypot(*v)) for i, v in enumerate(resumes)], "resume_id long, searchTitle string, city string, __qvec array<double>, __qnorm double")
+    vectors = spark.createDataFrame([(f"p{j}", v, math.hypot(*v)) for j, v in enumerate(postings)], "id string, __pvec array<double>, __pnorm double")
+    report = Observation()
+    found = search.high_similarity_pairs(queries, vectors.select("id", F.lit(DS).alias("searchTitle")), vectors, threshold, report)
+    assert {(r.resume_id, r.id) for r in found.collect()} == expected
+    assert report.get["pairs"] == 20 * 42
+    assert len(expected) <= report.get["scored"] < 20 * 41
+    if threshold == 0.85:
+        assert report.get["scored"] < 20 * 42 / 3
+
+
 def test_indexed_search_with_all_cells_equals_exact(spark):
     # made-up 3-d vectors spread over two titles
     import random

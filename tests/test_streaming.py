@@ -7,6 +7,7 @@ import os
 import tempfile
 import time
 
+import pytest
 
 from jobsift.operators import cleaning
 from jobsift.operators.text import Vocabulary
@@ -33,8 +34,10 @@ def folders():
     return f"{base}/in", f"{base}/out", f"{base}/checkpoint"
 
 
-def test_clean_stream_restarts_without_duplicates(spark):
-    vocab = Vocabulary.from_tables(*vocabulary_tables(spark))
+@pytest.mark.parametrize("inline", [1_000_000, 0])
+def test_clean_stream_restarts_without_duplicates(spark, inline):
+    vocab = Vocabulary.from_tables(*vocabulary_tables(spark), inline_stop_words=inline)
+    assert vocab.inline == bool(inline)
     first = raw(spark, [{"job_id": "a"}, {"job_id": "b", "job_title": " "}, {"job_id": "a"}])
     second = raw(spark, [{"job_id": "c", "job_description": "The models"}])
     source, sink, checkpoint = folders()
@@ -43,7 +46,7 @@ def test_clean_stream_restarts_without_duplicates(spark):
     streams.start_clean_postings(spark, source, sink, checkpoint, vocab).awaitTermination()
     arrive(second, source)
     streams.start_clean_postings(spark, source, sink, checkpoint, vocab).awaitTermination()
-    got = sorted((r.id, r.clean_description) for r in spark.read.parquet(sink).collect())
+    got = sorted((r.id, r.clean_description) for r in streams.read_clean_postings(spark, sink).collect())
     want = sorted((r.id, r.clean_description) for r in cleaning.clean_postings(first.union(second), vocab).collect())
     assert got == want == [("a", "build model"), ("a", "build model"), ("c", "model")]
 
