@@ -122,10 +122,10 @@ def _score() -> Column:
     return vf.similarity(F.col("__qvec"), F.col("__qnorm"), F.col("__pvec"), F.col("__pnorm"))
 
 
-def scored_pairs(
+def vector_pairs(
     queries: DataFrame, candidates: DataFrame, posting_vectors: DataFrame, posting_cells: DataFrame | None = None
 ) -> DataFrame:
-    """Every scorable (resume, posting id) pair with its score and the resume's city.
+    """Every (resume, posting id) pair that may match, with the columns of both sides' vectors.
 
     Resumes with a city join on (title, first location part); the others on
     title alone, against distinct (title, id) keys.  With ``posting_cells``
@@ -144,10 +144,18 @@ def scored_pairs(
     q_city = queries.where(F.col("city").isNotNull()).withColumn("__city", F.col("city"))
     q_any = queries.where(F.col("city").isNull())
     pairs_city = join_on_keys(q_city, by_city, ["searchTitle", "__city", *extra], small).drop("__city")
-    pairs_any = join_on_keys(q_any, by_title, ["searchTitle", *extra], small)
-    cols = ["resume_id", "searchTitle", "city", "id", _score().alias("similarity_score")]
-    pairs = pairs_city.select(*cols).unionByName(pairs_any.select(*cols))
-    return pairs.where(F.col("similarity_score").isNotNull())
+    return pairs_city.unionByName(join_on_keys(q_any, by_title, ["searchTitle", *extra], small))
+
+
+def score_pairs(pairs: DataFrame) -> DataFrame:
+    """``resume_id, searchTitle, city, id, similarity_score`` of the :func:`vector_pairs` that can be scored."""
+    scored = pairs.select("resume_id", "searchTitle", "city", "id", _score().alias("similarity_score"))
+    return scored.where(F.col("similarity_score").isNotNull())
+
+
+def scored_pairs(queries: DataFrame, candidates: DataFrame, posting_vectors: DataFrame) -> DataFrame:
+    """Every scorable (resume, posting id) pair with its score and the resume's city."""
+    return score_pairs(vector_pairs(queries, candidates, posting_vectors))
 
 
 def _ranked(df: DataFrame, k: int, *order: Column | str, by: str = "resume_id") -> DataFrame:
@@ -160,7 +168,6 @@ def top_k_per_resume(
     candidates: DataFrame,
     posting_vectors: DataFrame,
     k: int = 3,
-    posting_cells: DataFrame | None = None,
     ties: tuple[str, ...] = TIES,
 ) -> DataFrame:
     """Each resume's k best candidate rows: ``(resume_id, rank, similarity_score, <posting fields>)``.
@@ -168,7 +175,11 @@ def top_k_per_resume(
     Order: score descending, then id, then ``ties`` ascending.  A posting
     id with several distinct rows can fill several ranks.
     """
-    pairs = scored_pairs(queries, candidates, posting_vectors, posting_cells)
+    return best_rows(scored_pairs(queries, candidates, posting_vectors), candidates, k, ties)
+
+
+def best_rows(pairs: DataFrame, candidates: DataFrame, k: int, ties: tuple[str, ...] = TIES) -> DataFrame:
+    """The rows of :func:`top_k_per_resume` from scored pairs."""
     best_ids = _ranked(pairs, k, F.desc("similarity_score"), F.asc("id")).drop("rank")
     rows = candidates.withColumn("__city", first_location_part(F.col("location")))
     hits = best_ids.join(rows, ["searchTitle", "id"]).where(

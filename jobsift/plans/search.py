@@ -274,21 +274,24 @@ def indexed_top_k(spark: SparkSession, tables_dir: str, n_probe: int = 4) -> Dat
 
 
 def indexed_search_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean recall of the indexed search against exact top-3, per probe count."""
+    """Recall of the indexed search against exact top-3 and the share of pairs it scores, per probe count."""
     inputs = search_inputs(spark, tables_dir)
     centroids = index.train_centroids(index.posting_points(inputs.candidates, inputs.posting_vectors))
     ensure_checkpoint_dir(spark)
     exact = _hits(inputs).select("resume_id", "id").checkpoint()
+    n_pairs = search.vector_pairs(inputs.queries, inputs.candidates, inputs.posting_vectors).count()
     results = []
     for n_probe in (1, 2, 4, index.MAX_CELLS):
         approx = index.indexed_top_k(inputs.queries, inputs.candidates, inputs.posting_vectors, centroids, n_probe)
         recall = index.recall_at(approx.select("resume_id", "id"), exact)
+        n_scored = index.close_pairs(inputs.queries, inputs.candidates, inputs.posting_vectors, centroids, n_probe).count()
         results.append(
             recall.agg(
                 F.lit(n_probe).alias("n_probe"),
                 F.count(F.lit(1)).alias("resumes"),
                 F.avg("recall").alias("mean_recall"),
                 F.min("recall").alias("min_recall"),
+                F.lit(n_scored / max(1, n_pairs)).alias("scored_share"),
             )
         )
     out = results[0]

@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from jobsift.operators import index, search
+from jobsift.plans import search as plans
+from jobsift.sources import tables as tables_of
 from rows import raw
 
 DS, DA = "Data Scientist", "Data Analyst"
@@ -143,7 +146,7 @@ def test_indexed_search_with_all_cells_equals_exact(spark):
     centroids = index.train_centroids(index.posting_points(cand, pv), cells=4, iterations=3)
     assert centroids.groupBy("searchTitle").count().collect()[0]["count"] == 4
     exact = _top(search.top_k_per_resume(queries, cand, pv, 3))
-    everything = _top(index.indexed_top_k(queries, cand, pv, centroids, n_probe=4, k=3))
+    everything = _top(index.indexed_top_k(queries, cand, pv, centroids, n_probe=4, k=3, share=1.0))
     assert everything == exact
     partial = index.indexed_top_k(queries, cand, pv, centroids, n_probe=1, k=3)
     exact_scores = {(r[0], r[2]): r[3] for r in exact}
@@ -154,6 +157,20 @@ def test_indexed_search_with_all_cells_equals_exact(spark):
     assert all(0.0 <= r.recall <= 1.0 for r in recall.collect())
 
 
+def test_codes_find_the_nearest_of_all_dates(spark):
+    """Most true neighbours are found while a third of the pairs or less is scored."""
+    tables = data_dir("sf0.1")
+    inputs = plans.search_inputs(spark, tables)
+    everything = tables_of.read_table(spark, tables, tables_of.RAW_POSTINGS).withColumn("run_date", F.lit(inputs.run_date))
+    candidates = search.candidate_postings(everything).checkpoint()
+    sides = inputs.queries.where(F.col("city").isNull()), candidates, inputs.posting_vectors
+    centroids = index.train_centroids(index.posting_points(*sides[1:]))
+    found = index.indexed_top_k(*sides, centroids)
+    recall = index.recall_at(found, search.top_k_per_resume(*sides)).agg(F.avg("recall")).first()[0]
+    share = index.close_pairs(*sides, centroids).count() / search.vector_pairs(*sides).count()
+    assert recall >= 0.9 and share <= 0.33
+
+
 def _plan_text(df) -> str:
     import contextlib
     import io
