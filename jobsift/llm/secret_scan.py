@@ -2,8 +2,9 @@
 
 Patterns find candidates and their places.  Each candidate value is then
 counted over the whole corpus by distinct owners and repositories: a value that
-many owners share is a documentation example, one that stays with its owner
-looks live.  Only hashes of values are shuffled.
+many owners share, or that one owner has copied to many repositories, is a
+documentation example; one that stays with its owner in a few places looks live.
+Only hashes of values are shuffled.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ KINDS = (
 )
 #: A value seen with more owners than this is an example that people copy.
 MAX_OWNERS = 2
+#: So is one seen in more repositories than this, whoever owns them.
+MAX_REPOSITORIES = 20
 
 
 def _matches(text: Column, kind: Kind, order: int) -> Column:
@@ -77,6 +80,7 @@ def scan(docs: DataFrame, text: str, owner: str, repository: str) -> tuple[DataF
     Secrets: ``row, order`` (of the kind in ``KINDS``), ``start, end`` (code points,
     end excluded), ``n_owners, n_repositories`` that hold the value, and ``live``.
     Null texts hold none.  A null owner or repository counts as one of its own.
+    Repeated rows each have their secrets, and count as one repository.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     found = F.concat(*[_matches(whole, kind, order) for order, kind in enumerate(KINDS)])
@@ -105,7 +109,7 @@ def scan(docs: DataFrame, text: str, owner: str, repository: str) -> tuple[DataF
     )
     secrets = (
         spans.join(spread, "value_hash")
-        .withColumn("live", F.col("n_owners") <= MAX_OWNERS)
+        .withColumn("live", (F.col("n_owners") <= MAX_OWNERS) & (F.col("n_repositories") <= MAX_REPOSITORIES))
         .where(F.col("live") | _by_order("certain"))
         .select("row", "order", "start", "end", "n_owners", "n_repositories", "live")
     )
