@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from jobsift.plans import landing, postings, refresh, resumes, search, statistics, text, vectors
+from jobsift.plans import digest, landing, matching, postings, refresh, resumes, search, statistics, text, vectors
 
-MODULES = (postings, statistics, text, resumes, vectors, search, landing, refresh)
+MODULES = (postings, statistics, text, resumes, vectors, search, matching, landing, refresh, digest)
 
 
 def jobs() -> dict:
