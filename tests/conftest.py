@@ -4,9 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from rows import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,12 @@ from jobsift.schemas import RAW_POSTINGS
 
 DAY = dt.date(2026, 9, 1)
 
+
+def data_dir(sf: str) -> str:
+    """The folder of the given tables of one size."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
 RAW_DEFAULTS = {
     "job_id": "job-1",
     "employer_name": "Acme Analytics",

@@ -7,11 +7,10 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from jobsift.operators import index, search
 from jobsift.plans import search as plans
 from jobsift.sources import tables as tables_of
-from rows import raw
+from rows import data_dir, raw
 
 DS, DA = "Data Scientist", "Data Analyst"
 

@@ -11,8 +11,7 @@ from jobsift.operators.text import Vocabulary
 from jobsift.operators.vector_store import VectorStore
 from jobsift.plans import vectors
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from conftest import data_dir
-from rows import raw
+from rows import data_dir, raw
 
 DAYS = [dt.date(2026, 9, d) for d in (1, 2, 3)]
 
