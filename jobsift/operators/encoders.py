@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions import vectors as vf
-from jobsift.operators import search
+from jobsift.operators.blocks import compare_in_blocks
 
 
 def with_each_encoder(rows: DataFrame, vectors: dict[str, str], prefix: str) -> DataFrame:
@@ -34,14 +34,14 @@ def rate_encoders(resumes: DataFrame, postings: DataFrame, titles: DataFrame, k:
     mean share of such postings among the nearest, ``mrr`` the mean of 1 / rank of
     the first one; both count 0 for a resume without any.
     """
-    small = search.query_side_is_small(resumes)
-    pairs = search.join_on_keys(resumes, postings, ["encoder"], small)
-    score = vf.similarity(F.col("__qvec"), F.col("__qnorm"), F.col("__pvec"), F.col("__pnorm"))
-    scored = pairs.select("encoder", "resume_id", "searchTitle", "id", "clean_description", score.alias("score"))
-    nearest = Window.partitionBy("encoder", "resume_id").orderBy(F.desc("score"), "id", "clean_description")
-    hits = scored.where(F.col("score").isNotNull()).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    version = F.row_number().over(Window.partitionBy("encoder", "id").orderBy("clean_description"))
+    pairs = compare_in_blocks(
+        resumes, postings.withColumn("version", version), ["encoder"], ["encoder", "resume_id", "searchTitle"], ["id", "version"], k
+    )
+    nearest = Window.partitionBy("encoder", "resume_id").orderBy(F.desc("similarity_score"), "id", "version")
+    hits = pairs.where(F.col("similarity_score").isNotNull()).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     found = titles.distinct().withColumn("relevant", F.lit(True))
-    rated = hits.drop("clean_description").join(found, ["id", "searchTitle"], "left").groupBy("encoder", "resume_id").agg(
+    rated = hits.join(found, ["id", "searchTitle"], "left").groupBy("encoder", "resume_id").agg(
         (F.count("relevant") / F.count(F.lit(1))).alias("share"),
         (1 / F.min(F.when(F.col("relevant"), F.col("rank")))).alias("reciprocal"),
     )

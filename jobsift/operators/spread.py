@@ -10,7 +10,9 @@ chooses the best pair left, and in practice a large share of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.session import ensure_checkpoint_dir
@@ -53,17 +55,23 @@ def choose_pairs(pairs: DataFrame, per_resume: int, per_posting: int) -> DataFra
     return chosen
 
 
-def spread_matches(pairs: DataFrame, per_resume: int = 3, per_posting: int = 2, first_depth: int = FIRST_DEPTH) -> DataFrame:
+def spread_matches(
+    pairs: DataFrame | Callable[[int], DataFrame], per_resume: int = 3, per_posting: int = 2, first_depth: int = FIRST_DEPTH
+) -> DataFrame:
     """``resume_id, rank, id, similarity_score`` of the chosen pairs, ranked per resume.
 
+    ``pairs`` are all pairs, or a function that gives at least each resume's best ones,
+    as many as it is asked for.
+
     Only the best pairs of each resume are looked at first.  Pairs behind them
     cannot be chosen when the resume gets all its matches from those before, so the
     result is final once that holds for every resume whose list was cut; until
     then, longer lists are taken.
     """
     depth = first_depth
+    ensure_checkpoint_dir(SparkSession.active())
     while True:
-        ahead = _numbered(pairs, "resume_id", depth + 1)
+        ahead = _numbered(pairs(depth + 1) if callable(pairs) else pairs, "resume_id", depth + 1).checkpoint()
         chosen = choose_pairs(ahead.where(F.col("rank") <= depth), per_resume, per_posting)
         cut = ahead.where(F.col("rank") > depth).select("resume_id")
         filled = _counted(chosen, "resume_id").where(F.col("taken") >= per_resume)

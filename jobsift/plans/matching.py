@@ -12,14 +12,18 @@ from jobsift.operators import search, spread
 from jobsift.plans import sql_fragments as sq
 from jobsift.plans.resumes import MATCHING_RESUMES_SQL, load_resumes_frame
 from jobsift.plans.search import DEFAULT_MODEL, MODEL_DIMS, WORD_COUNTS_SQL, search_inputs, word_counts
+from jobsift.session import ensure_checkpoint_dir
 from jobsift.sources import tables
 
 
 def spread_matches(spark: SparkSession, tables_dir: str, per_resume: int = 3, per_posting: int = 2) -> DataFrame:
     """The latest postings shared out: up to 3 for each resume, none to more than 2 resumes, best pairs first."""
     inputs = search_inputs(spark, tables_dir)
-    pairs = search.scored_pairs(inputs.queries, inputs.candidates, inputs.posting_vectors)
-    return spread.spread_matches(pairs, per_resume, per_posting)
+
+    def best(depth: int) -> DataFrame:
+        return search.best_pairs(inputs.queries, inputs.candidates, inputs.posting_vectors, depth)
+
+    return spread.spread_matches(best, per_resume, per_posting)
 
 
 def compare_encoders(
@@ -30,6 +34,7 @@ def compare_encoders(
     Rates the stored vectors, the default word-count encoder and any ``encoders``
     of cleaned text that the caller adds by name.
     """
+    ensure_checkpoint_dir(spark)
     of_text = {"words": word_counts, **(encoders or {})}
     vectors = {DEFAULT_MODEL: "__stored"} | {name: f"__of_text_{i}" for i, name in enumerate(of_text)}
     raw = tables.read_table(spark, tables_dir, tables.RAW_POSTINGS)
@@ -41,7 +46,8 @@ def compare_encoders(
         stored = tables.read_table(spark, tables_dir, table).where((F.col("model") == DEFAULT_MODEL) & (F.size("embedding") == MODEL_DIMS))
         stored = stored.groupBy(F.col(key).alias(owner)).agg(F.min("embedding").alias("__stored"))
         added = {vectors[name]: encode(F.col(text)) for name, encode in of_text.items()}
-        return en.with_each_encoder(rows.join(stored, owner).withColumns(added), vectors, prefix)
+        encoded_once = rows.join(stored, owner).withColumns(added).checkpoint()
+        return en.with_each_encoder(encoded_once, vectors, prefix)
 
     postings = vocab.with_clean_text(latest.select("id", "description").distinct(), "description", "clean_description")
     postings = postings.select("id", "clean_description").distinct()
