@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from jobsift.functions import vectors as vf
 from jobsift.operators import cleaning, search, statistics
+from jobsift.operators.blocks import compare_in_blocks
 from jobsift.operators.text import Vocabulary
 from jobsift.schemas import CLEAN_POSTINGS, RAW_POSTINGS
 from jobsift.session import path_exists
@@ -198,29 +198,24 @@ def start_job_alerts(
 
     ``queries`` are resumes with usable vectors (``resume_id, searchTitle,
     __qvec, __qnorm``); ``posting_vectors`` are ``(id, __pvec, __pnorm)``.
-    Postings join both sides as stream-static joins.  Per batch, the earliest
-    qualifying row of each (resume, posting) pair is kept and pairs alerted
-    by earlier batches are dropped.
+    Each batch's postings are compared with all resumes of their title.  The
+    earliest row of each posting counts, and pairs alerted by earlier batches are
+    dropped.
     """
     arrivals = read_arrivals(spark, source, RAW_POSTINGS, files_per_batch).where(cleaning.is_complete())
-    postings = arrivals.select(
-        F.col("job_id").alias("id"), F.col("search_title").alias("searchTitle"), "fetched_at"
-    ).join(posting_vectors, "id")
-    pairs = postings.join(queries.drop("city"), "searchTitle")
-    score = vf.similarity(F.col("__qvec"), F.col("__qnorm"), F.col("__pvec"), F.col("__pnorm"))
-    scored = pairs.select("resume_id", F.col("id").alias("job_id"), score.alias("score"), "fetched_at").where(
-        F.col("score") >= threshold
-    )
+    arrived = arrivals.select(F.col("job_id").alias("id"), F.col("search_title").alias("searchTitle"), "fetched_at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("resume_id", "job_id").agg(
-            F.max("score").alias("score"), F.min("fetched_at").alias("alerted_at")
+        postings = batch.groupBy("id", "searchTitle").agg(F.min("fetched_at").alias("fetched_at")).join(posting_vectors, "id")
+        pairs = compare_in_blocks(queries, postings, ["searchTitle"], ["resume_id"], ["id", "fetched_at"], at_least=threshold)
+        first = pairs.where(F.col("similarity_score").isNotNull()).groupBy("resume_id", F.col("id").alias("job_id")).agg(
+            F.max("similarity_score").alias("score"), F.min("fetched_at").alias("alerted_at")
         )
         sent = _earlier_batches(batch.sparkSession, sink, ALERTS, batch_id).select("resume_id", "job_id")
         new = first.join(sent, ["resume_id", "job_id"], "left_anti")
         new.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
 
-    writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = arrived.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
 
 
