@@ -311,3 +311,13 @@ def test_scanned_resumes_are_explained_by_their_recognized_text(spark, tmp_path)
         df.write.parquet(str(tmp_path / f"{name}.parquet"))
     points = {r.resume_id: r.matching_points for r in recommend_frame(spark, str(tmp_path)).collect()}
     assert points == {1: "- Shared keywords: sql\n- Coverage: 33% of posting terms", 2: "- Shared keywords: pipeline, spark\n- Coverage: 67% of posting terms"}
+
+
+def test_indexed_search_makes_no_row_per_pair(spark, fixture_tables):
+    cand, pv, queries = fixture_tables
+    centroids = index.train_centroids(index.posting_points(cand, pv), cells=1, iterations=1)
+    pairs = index.search_cells(queries, cand, pv, centroids, k=1)
+    compared, scored = pairs.agg(F.sum("compared"), F.sum("scored")).first()
+    assert compared == search.count_pairs(queries, cand, pv) == search.vector_pairs(queries, cand, pv).count()
+    per_cell = queries.join(cand.select("searchTitle").distinct(), "searchTitle").count()
+    assert index.scored_pairs(pairs).count() <= per_cell < scored <= compared
