@@ -1,5 +1,7 @@
 """Text cleaning: normalization, tokens, stop words, lemmas, both vocabulary paths."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,27 @@ def test_blank_detection(spark):
     got = [r[0] for r in df.select(tx.is_blank(F.col("v"))).collect()]
     # U+200B (zero width space) is not whitespace in Python, so it counts as text
     assert got == [True, True, True, True, True, True, False, False]
+
+
+def test_normalizing_deletes_all_but_letters_and_whitespace(spark):
+    every = [chr(i) for i in range(1, 0x10000) if not 0xD800 <= i < 0xE000] + ["\U0001f600", "\U0001d41a"]
+    df = spark.createDataFrame([(f"a{c}b",) for c in every], "t string").select("t", F.lower("t").alias("low"))
+    kept = f"[^a-z{tx.WHITESPACE_CLASS}]"
+    same = tx.normalize_text(F.col("t")).eqNullSafe(F.regexp_replace("low", kept, ""))
+    assert df.where(~same).count() == 0
+
+
+def test_normalizing_costs_little_more_than_telling_letters(spark):
+    text = F.concat(F.lit("experience with large tables and models "), F.col("id").cast("string"))
+    df = spark.range(4000).select(F.repeat(text, 20).alias("t")).cache()
+    df.count()
+
+    def seconds(column):
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            df.select(column.alias("n")).write.format("noop").mode("overwrite").save()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(tx.normalize_text(F.col("t"))) < 3 * seconds(F.regexp_replace(F.lower("t"), "[^a-z ]", ""))
