@@ -59,9 +59,9 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_term_frequencies(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """Per title, the 20 terms found in the most distinct postings, with their share."""
     clean = _clean(spark, tables_dir).select("searchTitle", "id", "clean_description")
-    terms = clean.select(
-        "searchTitle", "id", F.explode(F.array_distinct(tx.words_of(F.col("clean_description")))).alias("term")
-    ).distinct()
+    # A posting's texts meet before they are taken apart, so its terms are never shuffled one by one.
+    texts = clean.groupBy("searchTitle", "id").agg(F.array_join(F.collect_set("clean_description"), " ").alias("__texts"))
+    terms = texts.select("searchTitle", F.explode(F.array_distinct(tx.words_of(F.col("__texts")))).alias("term"))
     per_term = terms.groupBy("searchTitle", "term").agg(F.count(F.lit(1)).alias("postings"))
     per_title = clean.where(F.col("id").isNotNull()).groupBy("searchTitle").agg(F.count_distinct("id").alias("__ids"))
     w = Window.partitionBy("searchTitle").orderBy(F.desc("postings"), F.asc("term"))

@@ -3,13 +3,14 @@
 import contextlib
 import datetime as dt
 import io
+import re
 import tempfile
 
 from jobsift.operators import cleaning, statistics
 from jobsift.operators.text import Vocabulary
-from jobsift.plans import search
+from jobsift.plans import search, text
 from jobsift.sources import landing, tables
-from rows import vocabulary_tables
+from rows import raw, vocabulary_tables
 
 
 def plan_of(df, mode="formatted") -> str:
@@ -57,3 +58,13 @@ def test_top_k_columns_are_pruned(spark, sf001):
     plan = plan_of(hits)
     assert "fetched_at" not in plan
     assert inputs.queries.columns[:3] == ["resume_id", "searchTitle", "city"]
+
+
+def test_terms_are_counted_once_per_posting_and_not_shuffled_one_by_one(spark, tmp_path):
+    rows = [("a", "fast models"), ("a", "models models"), ("a", "fast models"), ("b", "models")]
+    raw(spark, [{"job_id": i, "job_description": words} for i, words in rows]).write.parquet(f"{tmp_path}/job_postings_raw.parquet")
+    for name, table in zip(("stop_words", "lexicon"), vocabulary_tables(spark)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = text.title_term_frequencies(spark, str(tmp_path))
+    assert [(r.term, r.postings, r.share) for r in found.orderBy("rank").collect()] == [("model", 2, 1.0), ("fast", 1, 0.5)]
+    assert not re.search(r"hashpartitioning\(searchTitle#\d+, id#\d+, term#", plan_of(found, "simple"))
