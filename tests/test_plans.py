@@ -68,3 +68,18 @@ def test_terms_are_counted_once_per_posting_and_not_shuffled_one_by_one(spark, t
     found = text.title_term_frequencies(spark, str(tmp_path))
     assert [(r.term, r.postings, r.share) for r in found.orderBy("rank").collect()] == [("model", 2, 1.0), ("fast", 1, 0.5)]
     assert not re.search(r"hashpartitioning\(searchTitle#\d+, id#\d+, term#", plan_of(found, "simple"))
+
+
+def test_matches_are_searched_once_to_be_explained(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    hits = spark.createDataFrame([(1, "models"), (2, "pipelines")], "resume_id long, description string")
+    hits = hits.mapInPandas(counted, hits.schema)
+    resumes = spark.createDataFrame([(1, "models"), (2, "pipelines")], "resume_id long, resume_text string")
+    explained = search._explain(hits, resumes, Vocabulary.from_tables(*vocabulary_tables(spark)))
+    assert [r.coverage for r in explained.collect()] == [100, 100] and seen.value == 2
