@@ -19,11 +19,8 @@ from jobsift.sources import tables
 def spread_matches(spark: SparkSession, tables_dir: str, per_resume: int = 3, per_posting: int = 2) -> DataFrame:
     """The latest postings shared out: up to 3 for each resume, none to more than 2 resumes, best pairs first."""
     inputs = search_inputs(spark, tables_dir)
-
-    def best(depth: int) -> DataFrame:
-        return search.best_pairs(inputs.queries, inputs.candidates, inputs.posting_vectors, depth)
-
-    return spread.spread_matches(best, per_resume, per_posting)
+    sides = search.sides(inputs.queries, inputs.candidates, inputs.posting_vectors)
+    return spread.spread_matches(spread.offers_of_vectors(*sides), per_resume, per_posting)
 
 
 def compare_encoders(

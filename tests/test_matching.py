@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.operators import encoders, spread
+from jobsift.functions import vectors
+from jobsift.operators import blocks, encoders, spread
 
 
 def one_by_one(pairs, per_resume, per_posting):
@@ -29,6 +30,41 @@ def test_spread_equals_going_through_all_pairs(spark, per_resume, per_posting, d
     assert sorted(tuple(r) for r in got.collect()) == one_by_one(pairs, per_resume, per_posting)
 
 
+def test_only_resumes_short_of_matches_ask_again(spark):
+    # 40 copies of a resume: all of them like the same postings best
+    pairs = [(r, f"p{p:02}", 1 - p / 100) for r in range(40) for p in range(80)]
+    pairs += [(r, f"q{r}-{i}", 0.9) for r in range(100, 160) for i in range(3)]
+    offers = spread.offers_of_pairs(spark.createDataFrame(pairs, spread.PAIRS))
+    asked = []
+
+    def counted(full, taken, depth):
+        found = offers(full, taken, depth)
+        asked.append(found.select("resume_id").distinct().count())
+        return found
+
+    got = spread.spread_matches(counted, 3, 2, 8)
+    assert sorted(tuple(r) for r in got.collect()) == one_by_one(pairs, 3, 2)
+    assert asked[0] == 100 and max(asked[1:]) < 40 and len(asked) <= 6
+
+
+def test_spread_by_vectors_equals_going_through_all_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+
+    def side(prefix, ids):  # few distinct vectors, so that many pairs tie
+        rows = [(x, "DS", "anywhere", [float(rng.randrange(1, 4)) for _ in range(3)]) for x in ids]
+        name = "resume_id long" if prefix == "__q" else "id string"
+        df = spark.createDataFrame(rows, f"{name}, searchTitle string, __place string, {prefix}vec array<double>")
+        return df.withColumn(f"{prefix}norm", vectors.norm(F.col(f"{prefix}vec")))
+
+    asked, offered = side("__q", range(30)), side("__p", [f"p{i}" for i in range(40)])
+    score = vectors.similarity(*(F.col(c) for c in ("__qvec", "__qnorm", "__pvec", "__pnorm")))
+    pairs = [tuple(r) for r in asked.join(offered, "searchTitle").select("resume_id", "id", score).collect()]
+    monkeypatch.setattr(blocks, "BEST_BLOCK", 16)
+    monkeypatch.setattr(spread, "TASK_PAIRS", 50)
+    got = spread.spread_matches(spread.offers_of_vectors(asked, offered), 3, 2, 4)
+    assert sorted(tuple(r) for r in got.collect()) == one_by_one(pairs, 3, 2)
+
+
 def test_spread_of_nothing(spark):
     empty = spark.createDataFrame([], "resume_id long, id string, similarity_score double")
     assert spread.spread_matches(empty).collect() == []
