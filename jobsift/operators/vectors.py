@@ -58,9 +58,11 @@ def hashed_vector(tokens: Column, dims: int = 64) -> Column:
 
     def scale(counts: Column) -> Column:
         length = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda a, c: a + c.cast("double") * c.cast("double")))
+        # As the element of an array, the length is computed once and not again for every slot.
         return F.transform(
-            counts, lambda c: F.coalesce(F.try_divide(c.cast("double"), length), F.lit(0.0)).cast("float")
-        )
+            F.array(length),
+            lambda n: F.transform(counts, lambda c: F.coalesce(F.try_divide(c.cast("double"), n), F.lit(0.0)).cast("float")),
+        )[0]
 
     return hashed_counts(tokens, dims, scale)
 

@@ -40,11 +40,12 @@ def hashed_text_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
     )
     postings = vocab.with_clean_text(postings, "__text", "text").select(F.lit("posting").alias("kind"), "owner", "text")
-    resumes = tables.read_table(spark, tables_dir, tables.RESUMES).select(
+    # Only null texts give null, and telling them before cleaning keeps Spark from cleaning twice.
+    resumes = tables.read_table(spark, tables_dir, tables.RESUMES).where(F.col("resume_text").isNotNull()).select(
         F.col("resume_id").cast("string").alias("owner"), F.col("resume_text").alias("__text")
     )
     resumes = vocab.with_clean_text(resumes, "__text", "text").select(F.lit("resume").alias("kind"), "owner", "text")
-    texts = postings.unionByName(resumes).where(F.col("text").isNotNull()).distinct()
+    texts = postings.unionByName(resumes).distinct()
     return texts.withColumn("embedding", vx.hashed_vector(tx.words_of(F.col("text")), HASH_DIMS))
 
 

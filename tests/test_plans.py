@@ -8,7 +8,7 @@ import tempfile
 
 from jobsift.operators import cleaning, statistics
 from jobsift.operators.text import Vocabulary
-from jobsift.plans import search, text
+from jobsift.plans import search, text, vectors
 from jobsift.sources import landing, tables
 from rows import raw, vocabulary_tables
 
@@ -83,3 +83,9 @@ def test_matches_are_searched_once_to_be_explained(spark):
     resumes = spark.createDataFrame([(1, "models"), (2, "pipelines")], "resume_id long, resume_text string")
     explained = search._explain(hits, resumes, Vocabulary.from_tables(*vocabulary_tables(spark)))
     assert [r.coverage for r in explained.collect()] == [100, 100] and seen.value == 2
+
+
+def test_texts_are_not_cleaned_once_more_to_be_filtered(spark, sf001):
+    plan = plan_of(vectors.hashed_text_vectors(spark, sf001), mode="simple")
+    filters = [line for line in plan.splitlines() if re.search(r"^\W*(\(\d+\) )?Filter ", line)]
+    assert filters and not [line for line in filters if "array_join" in line or "regexp_extract_all" in line]
