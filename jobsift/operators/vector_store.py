@@ -62,6 +62,8 @@ class VectorStore:
         stored = self.vectors()
         texts = day.where(F.col("text_key").isNotNull()).select("text_key", "clean_description").dropDuplicates(["text_key"])
         unseen = texts.join(stored.select("text_key"), "text_key", "left_anti")
+        # Encoding is long work on few bytes, and Spark would put a day's texts into few tasks by their size.
+        unseen = unseen.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         encoded = unseen.withColumn("embedding", self.encode(F.col("clean_description")).cast("array<float>"))
         earlier = stored.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
         write_snapshot(earlier.unionByName(encoded).withColumn("run_date", F.lit(run_date)), self._folder("vectors"), [run_date])

@@ -34,23 +34,21 @@ def hashed_counts(tokens: Column, dims: int = 64, finish: Callable[[Column], Col
     """How many tokens fall into each slot, passed through ``finish``.
 
     Each token is hashed once.  The slots, plus one of each slot number as a
-    sentinel, are sorted natively; a slot's count is then the gap between the
-    first positions of it and the next slot number, less the sentinel.  The
-    sorted array is the starting value of an ``aggregate`` over the slot
-    numbers, so it is built once per row and only ``dims`` small lambda steps
-    run, whatever the text length.
+    sentinel, are sorted and joined into one text of equally long numbers, in
+    which each slot is a run of its own number; the run's length, less the
+    sentinel, is the count.  So the work follows the length of the text and does
+    not multiply it by ``dims``.  Null tokens give null counts.
     """
-    slots = F.transform(tokens, lambda t: hash_slot(t, dims).cast("int"))
-    ordered = F.array_sort(F.concat(slots, F.sequence(F.lit(0), F.lit(dims - 1))))
-    start = F.struct(ordered.alias("s"), F.array().cast("array<int>").alias("c"))
-
-    def count_slot(acc: Column, i: Column) -> Column:
-        here = F.array_position(acc["s"], i)
-        following = F.when(i == dims - 1, F.size(acc["s"]) + 1).otherwise(F.array_position(acc["s"], i + 1))
-        return F.struct(acc["s"].alias("s"), F.concat(acc["c"], F.array((following - here - 1).cast("int"))).alias("c"))
-
-    done = finish or (lambda counts: counts)
-    return F.aggregate(F.sequence(F.lit(0), F.lit(dims - 1)), start, count_slot, lambda acc: done(acc["c"]))
+    first = 10 ** len(str(dims))  # added to slots, so that all have as many digits
+    digits = len(str(first))
+    slots = F.transform(tokens, lambda t: (hash_slot(t, dims) + first).cast("int"))
+    ordered = F.sort_array(F.concat(slots, F.sequence(F.lit(first), F.lit(first + dims - 1))))
+    runs = F.regexp_extract_all(F.array_join(ordered.cast("array<string>"), ""), F.lit(rf"([0-9]{{{digits}}})\1*"), 0)
+    counts = F.transform(runs, lambda run: (F.length(run) / digits - 1).cast("int"))
+    counts = F.coalesce(counts, F.array_repeat(F.lit(None).cast("int"), dims))
+    if finish is None:
+        return counts
+    return F.transform(F.array(counts), finish)[0]  # as the element of an array, the counts are made once
 
 
 def hashed_vector(tokens: Column, dims: int = 64) -> Column:

@@ -59,6 +59,14 @@ def test_each_text_is_encoded_once(spark, tmp_path, counting):
     assert in_use(store) == expected
 
 
+def test_texts_are_encoded_in_many_tasks(spark, tmp_path):
+    words = [chr(97 + i) * 3 for i in range(26)]
+    store = VectorStore(spark, str(tmp_path), "task", lambda text: F.array(F.spark_partition_id().cast("float")))
+    store.add_date(postings(spark, *[(w, DAYS[0], w) for w in words]), DAYS[0])
+    assert store.vectors().count() == len(words)
+    assert store.vectors().select("embedding").distinct().count() > 1
+
+
 def test_late_rows_lost_texts_and_other_encoders(spark, tmp_path, counting):
     encode, sent = counting
     store = VectorStore(spark, str(tmp_path), "length", encode)

@@ -1,5 +1,6 @@
 """Encoders and vector checks."""
 
+import hashlib
 import math
 
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ def test_numpy_encoder_equals_spark_hashing(spark):
         assert math.isclose(sum(x * x for x in r.v), 1.0, abs_tol=1e-5) or r.t == ""
 
 
+def test_counts_of_any_number_of_slots(spark):
+    texts = ["a b a c a", "", "word " * 30_000, None]  # made-up texts
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    for dims in (1, 7, 10, 100):
+        got = df.select("i", vx.hashed_counts(tx.words_of(F.col("t")), dims).alias("n")).orderBy("i").collect()
+        for text, row in zip(texts, got):
+            want = [None] * dims if text is None else [0] * dims
+            for word in (text or "").split():
+                want[int(hashlib.md5(word.encode()).hexdigest()[:8], 16) % dims] += 1
+            assert row.n == want
+
+
 def test_vector_status(spark):
     vectors = spark.createDataFrame(
         [
